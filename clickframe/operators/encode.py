@@ -70,42 +70,61 @@ def _tokens(df: DataFrame, s: SequenceColumn) -> Column:
     return tail(toks, s.max_len) if s.padding == "pre" else head(toks, s.max_len)
 
 
-def encode_sequences(df: DataFrame, vocab: Vocabulary, key: str, specs: Sequence[SequenceColumn]) -> DataFrame:
-    """Encode sequence columns to fixed-length id arrays.
+def _field_is(i: int):
+    return lambda x: x["f"] == F.lit(i)
 
-    Per token: '' gives PAD 0, a token not in the vocabulary gives OOV.
+
+def encode_sequences(df: DataFrame, vocab: Vocabulary, key: str, specs: Sequence[SequenceColumn],
+                     scalars: Mapping[str, str] | None = None) -> DataFrame:
+    """Encode sequence columns to fixed-length id arrays, and optionally scalar
+    categorical columns to ids, with one long-form join and one regroup.
+
+    Sequence tokens: '' gives PAD 0, a token not in the vocabulary gives OOV.
     ``pre`` keeps the tail and left-pads with 0; ``post`` keeps the head and
-    right-pads. ``key`` must determine the sequence values of a row (rows that
-    share a key are copies), because sequences are encoded once per key.
+    right-pads. Scalar tokens (``scalars`` maps column to vocabulary): null,
+    '' and unseen give OOV. ``key`` must determine the encoded values of a row
+    (rows that share a key are copies), because values are encoded once per key.
     """
-    if not specs:
+    scalars = dict(scalars or {})
+    if not specs and not scalars:
         return df
-    base = df.select(key, *[s.column for s in specs]).dropDuplicates([key])
+    names = [s.column for s in specs] + [c for c in scalars if c not in {s.column for s in specs}]
+    base = df.select(key, *names).dropDuplicates([key])
+    vocab_of = [s.vocab for s in specs] + list(scalars.values())
     parts = [F.struct(F.lit(i).alias("f"), _tokens(df, s).alias("toks")) for i, s in enumerate(specs)]
+    n_seq = len(specs)
+    for j, c in enumerate(scalars):
+        tok = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        parts.append(F.struct(F.lit(n_seq + j).alias("f"), F.array(tok).alias("toks")))
     long = (base.select(key, F.explode(F.array(*parts)).alias("_p"))
             .select(key, F.col("_p.f").alias("f"), F.posexplode("_p.toks").alias("pos", "token")))
-    vname = F.element_at(F.create_map(*[x for i, s in enumerate(specs) for x in (F.lit(i), F.lit(s.vocab))]), F.col("f"))
-    oov = F.element_at(F.create_map(*[x for i, s in enumerate(specs) for x in (F.lit(i), F.lit(vocab.oov[s.vocab]))]),
+    vname = F.element_at(F.create_map(*[x for i, v in enumerate(vocab_of) for x in (F.lit(i), F.lit(v))]), F.col("f"))
+    oov = F.element_at(F.create_map(*[x for i, v in enumerate(vocab_of) for x in (F.lit(i), F.lit(vocab.oov[v]))]),
                        F.col("f"))
-    pads = long.where(F.col("token") == "").select(key, "f", "pos", F.lit(0).cast("long").alias("id"))
+    empty_id = F.when(F.col("f") < F.lit(n_seq), F.lit(0).cast("long")).otherwise(oov.cast("long"))
+    pads = long.where(F.col("token") == "").select(key, "f", "pos", empty_id.alias("id"))
     real = long.where(F.col("token") != "").withColumn("_v", vname)
-    names = sorted({s.vocab for s in specs})
-    vt = vocab.table.where(F.col("vocab").isin(names)).select(F.col("vocab").alias("_v"), "token", F.col("id").alias("_id"))
+    vt = vocab.table.where(F.col("vocab").isin(sorted(set(vocab_of)))).select(
+        F.col("vocab").alias("_v"), "token", F.col("id").alias("_id"))
     real = (real.join(vt, ["_v", "token"], "left")
             .select(key, "f", "pos", F.coalesce(F.col("_id"), oov).cast("long").alias("id")))
     grouped = pads.unionByName(real).groupBy(key).agg(
         F.collect_list(F.struct("f", "pos", "id")).alias("_l"))
     cols = []
     for i, s in enumerate(specs):
-        ids = F.transform(F.array_sort(F.filter("_l", lambda x, i=i: x["f"] == F.lit(i))), lambda x: x["id"])
+        ids = F.transform(F.array_sort(F.filter("_l", _field_is(i))), lambda x: x["id"])
         fitted = fit_pre(ids, s.max_len, F.lit(0).cast("long")) if s.padding == "pre" else \
             fit_post(ids, s.max_len, F.lit(0).cast("long"))
         cols.append(fitted.alias(f"_enc{i}"))
+    for j, c in enumerate(scalars):
+        cols.append(F.element_at(F.filter("_l", _field_is(n_seq + j)), 1)["id"].alias(f"_sc{j}"))
     enc = grouped.select(key, *cols)
     out = df.join(enc, key, "left")
     for i, s in enumerate(specs):
         zeros = F.array_repeat(F.lit(0).cast("long"), s.max_len)
         out = out.withColumn(s.output or s.column, F.coalesce(F.col(f"_enc{i}"), zeros)).drop(f"_enc{i}")
+    for j, (c, v) in enumerate(scalars.items()):
+        out = out.withColumn(c, F.coalesce(F.col(f"_sc{j}"), F.lit(vocab.oov[v])).cast("long")).drop(f"_sc{j}")
     return out
 
 

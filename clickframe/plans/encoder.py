@@ -36,8 +36,13 @@ def fill_missing(df: DataFrame, columns=None) -> DataFrame:
     return df.select(*cols)
 
 
-def _token_expr(df: DataFrame, name: str):
-    return F.col(name).cast("string")
+def _apply_fill(df: DataFrame, feats, labels) -> DataFrame:
+    """Type-default fills, except features with an explicit ``fill_na`` token."""
+    explicit = [f for f in feats if f.fill_na is not None and f.type in (CATEGORICAL, SEQUENCE)]
+    out = fill_missing(df, [f.name for f in feats if f.type != META and f not in explicit] + labels)
+    for f in explicit:
+        out = out.withColumn(f.name, F.coalesce(F.col(f.name).cast("string"), F.lit(str(f.fill_na))))
+    return out
 
 
 @dataclass
@@ -56,19 +61,21 @@ class EncoderModel:
         """Encode every active feature by its type; vectors pass through."""
         spec = self.spec
         feats = spec.active()
-        filled = fill_missing(df, [f.name for f in feats if f.type != META] + list(spec.labels))
+        filled = _apply_fill(df, feats, list(spec.labels))
         cats = [f for f in feats if f.type == CATEGORICAL and f.remap]
         ident = [f for f in feats if f.type == CATEGORICAL and not f.remap]
         seqs = [f for f in feats if f.type == SEQUENCE]
-        out = encode_categorical(filled, self.vocab, {f.name: self.vocab_name(f) for f in cats},
-                                 tokens={f.name: (F.lower(F.col(f.name).cast("string")) if f.lower
-                                                  else F.col(f.name).cast("string")) for f in cats})
+        out = filled
+        for f in cats:
+            if f.lower:
+                out = out.withColumn(f.name, F.lower(F.col(f.name).cast("string")))
         for f in ident:
             oov = self.vocab.oov[self.vocab_name(f)]
             x = F.col(f.name).cast("long")
             out = out.withColumn(f.name, F.when(x.isNotNull() & (x < F.lit(oov)), x).otherwise(F.lit(oov)))
         out = encode_sequences(out, self.vocab, spec.key, [
-            SequenceColumn(f.name, self.vocab_name(f), f.max_len, f.padding, f.splitter) for f in seqs])
+            SequenceColumn(f.name, self.vocab_name(f), f.max_len, f.padding, f.splitter) for f in seqs],
+            scalars={f.name: self.vocab_name(f) for f in cats})
         for f in feats:
             if f.type == NUMERIC and f.normalizer:
                 shift, div = self.scalers[f.name]
@@ -152,7 +159,7 @@ class Encoder:
     def fit(self, train: DataFrame) -> EncoderModel:
         spec = self.spec
         feats = spec.active()
-        filled = fill_missing(train, [f.name for f in feats if f.type != META])
+        filled = _apply_fill(train, feats, [])
         cats = [f for f in feats if f.type == CATEGORICAL and f.remap]
         seqs = [f for f in feats if f.type == SEQUENCE]
         lowered = filled
