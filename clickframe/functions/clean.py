@@ -33,11 +33,11 @@ def clean_id(c, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return F.coalesce(c.cast("string"), F.lit("0"))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(finite(c), F.try_cast(c, "long").cast("string")).otherwise(F.lit("0"))
+        return F.when(finite(c), (c).try_cast("long").cast("string")).otherwise(F.lit("0"))
     as_long = F.try_cast(F.trim(c.cast("string")), "long")
     as_double = F.try_cast(F.trim(c.cast("string")), "double")
     return F.coalesce(as_long.cast("string"),
-                      F.when(finite(as_double), F.try_cast(as_double, "long").cast("string")),
+                      F.when(finite(as_double), (as_double).try_cast("long").cast("string")),
                       F.lit("0"))
 
 

@@ -195,9 +195,13 @@ def pool_positional(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
 
 
 def attend_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Softmax over scaled dot scores of each sample's history, as grouped aggregates."""
     h = _hist_vectors(spark, folder)
-    att, ssum = E.softmax_attend(F.col("H"), F.col("t"), DIM, E.attention_scale(DIM))
-    return h.select("sample_id", att.alias("attended"), F.coalesce(ssum, F.lit(0.0)).alias("score_sum"))
+    ex = h.select("sample_id", "t", F.explode("H").alias("_x")).select("sample_id", "t", F.col("_x.vec").alias("vec"))
+    att = E.attend_rows(ex, KEY, "t", "vec", DIM, E.attention_scale(DIM))
+    out = h.select(KEY).join(att, KEY, "left")
+    return out.select(KEY, F.coalesce("attended", V.zeros(DIM)).alias("attended"),
+                      F.coalesce("score_sum", F.lit(0.0)).alias("score_sum"))
 
 
 def attend_pair_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,12 +278,13 @@ def retrieve_multi(spark: SparkSession, folder: str, k: int = 50, recent: int =
         *[F.avg(F.when(is_recent, V.elem("vec", d))).alias(f"_r{d}") for d in range(DIM)])
     overall = F.array(*[F.col(f"_o{d}") for d in range(DIM)])
     rec = F.array(*[F.col(f"_r{d}") for d in range(DIM)])
-    q = base.select(KEY, "tsig").join(means, KEY, "left").select(
+    q = base.select(KEY, "t").join(means, KEY, "left").select(
         KEY, F.explode(F.array(
-            F.struct(F.lit("target").alias("query"), F.col("tsig").alias("qsig")),
-            F.struct(F.lit("recent").alias("query"), R.signature(F.coalesce(rec, V.zeros(DIM)), PLANES).alias("qsig")),
-            F.struct(F.lit("overall").alias("query"), R.signature(F.coalesce(overall, V.zeros(DIM)), PLANES).alias("qsig")))
-        ).alias("_q")).select(KEY, "_q.query", "_q.qsig")
+            F.struct(F.lit("target").alias("query"), V.as_double("t", DIM).alias("qv")),
+            F.struct(F.lit("recent").alias("query"), F.coalesce(rec, V.zeros(DIM)).alias("qv")),
+            F.struct(F.lit("overall").alias("query"), F.coalesce(overall, V.zeros(DIM)).alias("qv")))
+        ).alias("_q")).select(KEY, "_q.query", "_q.qv")
+    q = q.select(KEY, "query", R.signature("qv", PLANES).alias("qsig"))
     d = exn.join(q, KEY).withColumn("dist", F.bit_count(F.col("sig").bitwiseXOR(F.col("qsig"))))
     top = R.top_k(d, [KEY, "query"], [F.col("dist").asc(), F.col("pos").desc()], k)
     g = top.groupBy(KEY, "query").agg(F.array_sort(F.collect_list(F.struct("pos", "id", "_n"))).alias("_t"))

@@ -6,7 +6,7 @@ import io
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -68,9 +68,8 @@ def read_embeddings(df: DataFrame, key_type: str = "bigint", dim: int = 16) -> E
     """
     trimmed = F.regexp_replace(F.col("key").cast("string"), r"^\s+|\s+$", "")
     base = df.select(trimmed.alias("_k"), F.col("key").alias("raw_key"), "value")
-    dup = base.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = base.join(dup, base["_k"].eqNullSafe(dup["_k"]), "left").select(base["_k"], "raw_key", "value", "_n")
-    key_ok = F.col("_k").rlike(r"^-?[0-9]+$") & F.try_cast(F.col("_k"), key_type).isNotNull()
+    tagged = base.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_k")))
+    key_ok = F.col("_k").rlike(r"^-?[0-9]+$") & (F.col("_k")).try_cast(key_type).isNotNull()
     reason = (F.when(~key_ok | F.col("_k").isNull(), "bad_key")
               .when(F.col("value").isNull(), "null_value")
               .when(F.size("value") != dim, "wrong_width")
