@@ -216,7 +216,7 @@ def attend_pair_features(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- long-history search
 
 
-def _long(spark: SparkSession, folder: str, signatures: bool = False):
+def _long(spark: SparkSession, folder: str, signatures: bool = False, with_vectors: bool = True):
     """(samples with target, exploded P rows): P = prefix with zeros dropped, indexed 0..|P|-1."""
     vec = vectors(spark, folder)
     lookup = E.vector_lookup(vec)
@@ -226,7 +226,7 @@ def _long(spark: SparkSession, folder: str, signatures: bool = False):
     if signatures:
         sig = checked_broadcast(lsh_table(vec))
         base = base.withColumn("tsig", R.signature("t", PLANES))
-    ex = R.explode_history(base, KEY, "P", lookup, DIM, sig)
+    ex = R.explode_history(base, KEY, "P", lookup if with_vectors else None, DIM, sig)
     return base, ex
 
 
@@ -248,7 +248,7 @@ def retrieve_dot(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
 
 
 def retrieve_hamming(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
-    base, ex = _long(spark, folder, signatures=True)
+    base, ex = _long(spark, folder, signatures=True, with_vectors=False)
     r = R.retrieve_hamming(ex, base, KEY, k)
     out = base.select(KEY).join(r, KEY, "left")
     return out.select(KEY, F.coalesce("topk_items", F.array().cast("array<bigint>")).alias("topk_items"),

@@ -22,7 +22,8 @@ def read_samples(spark: SparkSession, path: str, columns: Mapping[str, str], fmt
     """
     try:
         if fmt == "csv":
-            raw = spark.read.csv(path, header=True, sep=sep, inferSchema=False)
+            raw = spark.read.csv(path, header=True, sep=sep, inferSchema=False, ignoreLeadingWhiteSpace=False,
+                                 ignoreTrailingWhiteSpace=False)
         elif fmt == "parquet":
             raw = spark.read.parquet(path)
         else:
