@@ -428,6 +428,23 @@ def score_lr(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("sample_id", logit.alias("logit")).withColumn("pred", V.sigmoid("logit"))
 
 
+_FIELD_TOKENS = " UNION ALL ".join(
+    f"SELECT sample_id, '{f}' AS field, CAST({f} AS VARCHAR) AS token FROM (SELECT DISTINCT sample_id, {f} FROM ad_impressions)"
+    for f in PARAM_FIELDS)
+
+SCORE_LR_SQL = f"""
+WITH ft AS ({_FIELD_TOKENS}),
+lin AS (SELECT ft.sample_id, SUM(COALESCE(p.weight, 0.0)) AS w FROM ft LEFT JOIN feature_params p
+        ON p.field = ft.field AND p.token = ft.token GROUP BY ft.sample_id),
+seq AS (SELECT sample_id, UNNEST(STRING_SPLIT(click_sequence, '^')) AS token
+        FROM (SELECT DISTINCT sample_id, click_sequence FROM ad_impressions) WHERE click_sequence IS NOT NULL),
+sw AS (SELECT seq.sample_id, SUM(p.weight) AS w FROM seq JOIN feature_params p ON p.field = 'adgroup_id' AND p.token = seq.token
+       WHERE seq.token <> '' GROUP BY seq.sample_id)
+SELECT a.sample_id, lin.w + COALESCE(sw.w, 0.0) AS logit, 1.0 / (1.0 + EXP(-(lin.w + COALESCE(sw.w, 0.0)))) AS pred
+FROM ad_impressions a JOIN lin USING (sample_id) LEFT JOIN sw USING (sample_id)
+"""
+
+
 def _fm_frame(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
     df, _, _ = _scored_base(spark, folder, rows=rows)
     bi, pair = scoring.fm_terms(len(PARAM_FIELDS), FACTOR_DIM)

@@ -107,6 +107,13 @@ def history_recent(spark: SparkSession, folder: str) -> DataFrame:
     return with_prefix(spark, folder).select("sample_id", r.alias("recent"), d.alias("distance"))
 
 
+HISTORY_RECENT_SQL = "WITH " + _PREFIX_SQL + """,
+q AS (SELECT sample_id, LIST_FILTER(p, lambda x: x <> 0) AS p FROM p),
+r AS (SELECT sample_id, p[GREATEST(LEN(p) - 15, 1):] AS recent FROM q)
+SELECT sample_id, recent, LIST_TRANSFORM(RANGE(LEN(recent)), lambda i: CAST(LEN(recent) - 1 - i AS INTEGER)) AS distance FROM r
+"""
+
+
 def history_time_mask(spark: SparkSession, folder: str, seed: int = 7, max_window_ms: int = 7 * 24 * 3600 * 1000) -> DataFrame:
     """Training augmentation: per sample a seeded window in [0, max_window_ms);
     history actions younger than it (sample ts minus action time) become padding."""

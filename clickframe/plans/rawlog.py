@@ -102,6 +102,13 @@ def paired_align_62(spark: SparkSession, folder: str) -> DataFrame:
     return raw_log(spark, folder).select("log_id", ids.alias("ids"), vals.alias("values"), gap.alias("length_gap"))
 
 
+PAIRED_ALIGN_SQL = """
+WITH t AS (SELECT log_id, COALESCE(user_int_feats_62, []) AS i, COALESCE(user_dense_feats_62, []) AS v FROM impression_log),
+k AS (SELECT *, LEAST(LEN(i), LEN(v)) AS k FROM t)
+SELECT log_id, i[LEN(i) - k + 1:] AS ids, v[LEN(v) - k + 1:] AS "values", CAST(LEN(i) - LEN(v) AS INTEGER) AS length_gap FROM k
+"""
+
+
 def audit_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return profile.audit_pairs(raw_log(spark, folder), [("user_int_feats_62", "user_dense_feats_62"),
                                                         ("user_int_feats_89", "user_dense_feats_89")])

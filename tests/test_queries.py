@@ -24,6 +24,9 @@ CASES = [
     (ads.vocab_build_brand, ads.VOCAB_BUILD_SQL),
     (ads.token_counts_ads, ads.TOKEN_COUNTS_SQL),
     (ads.entity_lookup_heavy_user, ads.ENTITY_LOOKUP_SQL),
+    (ads.score_lr, ads.SCORE_LR_SQL),
+    (longhist.history_recent, longhist.HISTORY_RECENT_SQL),
+    (rawlog.paired_align_62, rawlog.PAIRED_ALIGN_SQL),
     (rawlog.label_distribution, rawlog.LABEL_DISTRIBUTION_SQL),
     (rawlog.binarize_labels, rawlog.BINARIZE_LABEL_SQL),
     (rawlog.clean_ids, rawlog.CLEAN_ID_SQL),
