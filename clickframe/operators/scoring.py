@@ -147,5 +147,21 @@ def cross_pairs(n_fields: int, dim: int) -> Column:
     return F.array(*items)
 
 
+def cross_pair_rows(df: DataFrame, key: str, n_fields: int, dim: int) -> DataFrame:
+    """One row per key and field pair i<j (1-based): inner product and element-wise product.
+
+    Pairs are exploded first, so each row evaluates one small product instead
+    of all pairs in one very large expression.
+    """
+    stacked = F.array(*[F.col(f"_e{i}") for i in range(n_fields)])
+    pairs = F.array(*[F.struct(F.lit(i + 1).alias("field_i"), F.lit(j + 1).alias("field_j"))
+                      for i in range(n_fields) for j in range(i + 1, n_fields)])
+    rows = df.select(key, stacked.alias("_st"), F.explode(pairs).alias("_p"))
+    rows = rows.select(key, F.col("_p.field_i").cast("int").alias("field_i"), F.col("_p.field_j").cast("int").alias("field_j"),
+                       F.get("_st", F.col("_p.field_i") - 1).alias("_u"), F.get("_st", F.col("_p.field_j") - 1).alias("_v"))
+    return rows.select(key, "field_i", "field_j", V.dot("_u", "_v", dim).alias("inner"),
+                       V.mul("_u", "_v", dim).alias("hadamard"))
+
+
 def two_tower(u, v, dim: int) -> Column:
     return V.dot(u, v, dim)

@@ -263,6 +263,60 @@ def encode_click_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("sample_id", "seq_pre", "seq_post")
 
 
+ENCODE_SEQUENCE_SQL = "WITH " + VOCAB_CTE.format(min_freq=1) + """,
+s AS (SELECT DISTINCT sample_id, CASE WHEN click_sequence IS NULL OR click_sequence = '' THEN []
+                                      ELSE STRING_SPLIT(click_sequence, '^') END AS t FROM ad_impressions),
+e AS (SELECT sample_id, UNNEST(t) AS tok, GENERATE_SUBSCRIPTS(t, 1) AS pos, LEN(t) AS n FROM s),
+m AS (SELECT e.sample_id, e.pos, e.n, CASE WHEN e.tok = '' THEN 0 ELSE COALESCE(v.id, o.oov) END AS id
+      FROM e CROSS JOIN o LEFT JOIN v ON v.token = e.tok),
+g AS (SELECT sample_id, LIST(CAST(id AS BIGINT) ORDER BY pos) FILTER (WHERE pos > n - 50) AS pre,
+             LIST(CAST(id AS BIGINT) ORDER BY pos) FILTER (WHERE pos <= 50) AS post FROM m GROUP BY sample_id)
+SELECT a.sample_id,
+       LIST_CONCAT(LIST_TRANSFORM(RANGE(50 - LEN(COALESCE(g.pre, []))), lambda x: CAST(0 AS BIGINT)), COALESCE(g.pre, [])) AS seq_pre,
+       LIST_CONCAT(COALESCE(g.post, []), LIST_TRANSFORM(RANGE(50 - LEN(COALESCE(g.post, []))), lambda x: CAST(0 AS BIGINT))) AS seq_post
+FROM ad_impressions a LEFT JOIN g USING (sample_id)
+"""
+
+_SPLIT_CTE = """r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY sample_id) AS pos, COUNT(*) OVER () AS n FROM ad_impressions),
+sp AS (SELECT *, CASE WHEN pos > n - FLOOR(0.1 * n) THEN 'test' WHEN pos > n - 2 * FLOOR(0.1 * n) THEN 'valid'
+                      ELSE 'train' END AS split FROM r)"""
+
+ENCODE_META_SQL = "WITH " + _SPLIT_CTE + """,
+c AS (SELECT split, userid AS token, COUNT(*) AS n FROM sp WHERE userid IS NOT NULL GROUP BY split, userid),
+v1 AS (SELECT token, ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id FROM c WHERE split = 'train'),
+v2 AS (SELECT token, (SELECT COUNT(*) FROM v1) + ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id
+       FROM c WHERE split = 'valid' AND token NOT IN (SELECT token FROM v1)),
+v12 AS (SELECT * FROM v1 UNION ALL SELECT * FROM v2),
+v3 AS (SELECT token, (SELECT COUNT(*) FROM v12) + ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id
+       FROM c WHERE split = 'test' AND token NOT IN (SELECT token FROM v12)),
+v AS (SELECT * FROM v12 UNION ALL SELECT * FROM v3)
+SELECT sp.sample_id, CAST(COALESCE(v.id, (SELECT COUNT(*) + 1 FROM v)) AS BIGINT) AS user_code
+FROM sp LEFT JOIN v ON v.token = sp.userid
+"""
+
+VOCAB_EXTEND_SQL = "WITH " + _SPLIT_CTE + """,
+tc AS (SELECT COALESCE(cate_id, '') AS token, COUNT(*) AS n FROM sp WHERE split = 'train' GROUP BY 1),
+v AS (SELECT token, ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id FROM tc WHERE token <> ''),
+nw AS (SELECT DISTINCT cate_id AS token FROM sp WHERE split <> 'train' AND cate_id IS NOT NULL AND cate_id <> ''
+       AND cate_id NOT IN (SELECT token FROM v)),
+a AS (SELECT token, (SELECT COUNT(*) FROM v) + ROW_NUMBER() OVER (ORDER BY token) AS id FROM nw),
+al AS (SELECT token, id, FALSE AS is_new FROM v UNION ALL SELECT token, id, TRUE FROM a)
+SELECT token, CAST(id AS BIGINT) AS id, is_new, CAST((SELECT MAX(id) + 1 FROM al) AS BIGINT) AS oov_id FROM al
+"""
+
+VOCAB_SHARE_SQL = """
+WITH oc AS (SELECT COALESCE(adgroup_id, '') AS token, COUNT(*) AS n FROM ad_impressions GROUP BY 1),
+ov AS (SELECT token, ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id FROM oc WHERE n >= 2 AND token <> ''),
+st AS (SELECT UNNEST(CASE WHEN click_sequence IS NULL THEN [''] ELSE STRING_SPLIT(click_sequence, '^') END) AS token
+       FROM ad_impressions),
+sc AS (SELECT token, COUNT(*) AS n FROM st GROUP BY token),
+sv AS (SELECT token, n FROM sc WHERE n >= 2 AND token <> '' AND token NOT IN (SELECT token FROM ov)),
+sa AS (SELECT token, (SELECT COUNT(*) FROM ov) + ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id FROM sv),
+al AS (SELECT token, id, 'adgroup_id' AS source_field FROM ov UNION ALL SELECT token, id, 'click_sequence' FROM sa)
+SELECT token, CAST(id AS BIGINT) AS id, source_field, CAST((SELECT MAX(id) + 1 FROM al) AS BIGINT) AS oov_id FROM al
+"""
+
+
 def encode_user_meta(spark: SparkSession, folder: str) -> DataFrame:
     """Dense userid ids over every split: train vocabulary, then valid's and test's new keys."""
     df = ad_splits(spark, folder)
@@ -445,6 +499,48 @@ FROM ad_impressions a JOIN lin USING (sample_id) LEFT JOIN sw USING (sample_id)
 """
 
 
+_FIELD_VECTORS = """fi AS (SELECT * FROM (VALUES ('adgroup_id', 1), ('cate_id', 2), ('brand', 3), ('pid', 4), ('gender', 5),
+                                          ('age_level', 6), ('shopping_level', 7)) t(field, fi)),
+ft AS ({tokens}),
+fv AS (SELECT ft.sample_id, fi.fi, COALESCE(p.weight, 0.0) AS w,
+              LIST_TRANSFORM(COALESCE(p.factor, [0, 0, 0, 0, 0, 0, 0, 0]), lambda x: CAST(x AS DOUBLE)) AS e
+       FROM ft JOIN fi USING (field) LEFT JOIN feature_params p ON p.field = ft.field AND p.token = ft.token),
+lin AS (SELECT sample_id, SUM(w) AS w FROM fv GROUP BY sample_id),
+pr AS (SELECT a.sample_id, a.fi AS i, b.fi AS j, a.e AS u, b.e AS v, LIST_INNER_PRODUCT(a.e, b.e) AS uv
+       FROM fv a JOIN fv b ON a.sample_id = b.sample_id AND a.fi < b.fi)""".format(tokens=_FIELD_TOKENS)
+
+SCORE_FM_SQL = "WITH " + _FIELD_VECTORS + """,
+dims AS (SELECT sample_id, d, SUM(e[d]) AS s, SUM(e[d] * e[d]) AS q FROM fv, RANGE(1, 9) t(d) GROUP BY sample_id, d),
+bi AS (SELECT sample_id, LIST(0.5 * (s * s - q) ORDER BY d) AS bi, SUM(0.5 * (s * s - q)) AS pair FROM dims GROUP BY sample_id)
+SELECT a.sample_id, bi.bi AS bi_interaction, lin.w + bi.pair AS logit, 1.0 / (1.0 + EXP(-(lin.w + bi.pair))) AS pred
+FROM ad_impressions a JOIN lin USING (sample_id) JOIN bi USING (sample_id)
+"""
+
+SCORE_FIELD_WEIGHTED_SQL = "WITH " + _FIELD_VECTORS + """,
+pw AS (SELECT sample_id, SUM(uv / (i + j)) AS pair FROM pr GROUP BY sample_id)
+SELECT a.sample_id, lin.w + pw.pair AS logit, 1.0 / (1.0 + EXP(-(lin.w + pw.pair))) AS pred
+FROM ad_impressions a JOIN lin USING (sample_id) JOIN pw USING (sample_id)
+"""
+
+SCORE_LORENTZ_SQL = "WITH " + _FIELD_VECTORS + """,
+lz AS (SELECT sample_id, SUM(1 + (1 - uv - SQRT(1 + LIST_INNER_PRODUCT(u, u)) - SQRT(1 + LIST_INNER_PRODUCT(v, v)))
+                               / (SQRT(1 + LIST_INNER_PRODUCT(u, u)) * SQRT(1 + LIST_INNER_PRODUCT(v, v)))) AS logit
+       FROM pr GROUP BY sample_id)
+SELECT a.sample_id, lz.logit, 1.0 / (1.0 + EXP(-lz.logit)) AS pred FROM ad_impressions a JOIN lz USING (sample_id)
+"""
+
+CROSS_FIELDS_SQL = "WITH " + _FIELD_VECTORS + """
+SELECT a.sample_id, CAST(pr.i AS INTEGER) AS field_i, CAST(pr.j AS INTEGER) AS field_j, pr.uv AS inner,
+       LIST_TRANSFORM(LIST_ZIP(pr.u, pr.v), lambda z: z[1] * z[2]) AS hadamard
+FROM ad_impressions a JOIN pr USING (sample_id)
+"""
+
+EMBED_ASSEMBLE_SQL = "WITH " + _FIELD_VECTORS + """,
+st AS (SELECT sample_id, LIST(LIST_TRANSFORM(e, lambda x: CAST(x AS FLOAT)) ORDER BY fi) AS stacked FROM fv GROUP BY sample_id)
+SELECT a.sample_id, st.stacked, FLATTEN(st.stacked) AS flat FROM ad_impressions a JOIN st USING (sample_id)
+"""
+
+
 def _fm_frame(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
     df, _, _ = _scored_base(spark, folder, rows=rows)
     bi, pair = scoring.fm_terms(len(PARAM_FIELDS), FACTOR_DIM)
@@ -482,9 +578,7 @@ def score_lorentz(spark: SparkSession, folder: str) -> DataFrame:
 def cross_fields(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sample and field pair i<j: inner product and element-wise product."""
     df, _, _ = _scored_base(spark, folder)
-    return (df.select("sample_id", F.explode(scoring.cross_pairs(len(PARAM_FIELDS), FACTOR_DIM)).alias("_c"))
-            .select("sample_id", F.col("_c.field_i").cast("int").alias("field_i"),
-                    F.col("_c.field_j").cast("int").alias("field_j"), "_c.inner", "_c.hadamard"))
+    return scoring.cross_pair_rows(df, "sample_id", len(PARAM_FIELDS), FACTOR_DIM)
 
 
 def embed_assemble(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,17 @@ def clean_float_lists(spark: SparkSession, folder: str) -> DataFrame:
                      clean_floats("user_dense_feats_61", pad_dim=32).alias("user_dense_feats_61"))
 
 
+_CLEAN_ELEM = "lambda x: CAST(CASE WHEN x IS NULL OR ISNAN(x) OR ISINF(x) THEN 0.0 ELSE x END AS FLOAT)"
+CLEAN_FLOAT_LIST_SQL = f"""
+WITH c AS (SELECT log_id, LIST_TRANSFORM(user_dense_feats_62, {_CLEAN_ELEM}) AS a,
+                  LIST_TRANSFORM(user_dense_feats_61, {_CLEAN_ELEM}) AS b FROM impression_log)
+SELECT log_id, COALESCE(a[GREATEST(LEN(a) - 49, 1):], []) AS user_dense_feats_62,
+       CASE WHEN b IS NULL OR LEN(b) = 0 THEN LIST_TRANSFORM(RANGE(32), lambda x: CAST(0.0 AS FLOAT))
+            ELSE LIST_CONCAT(b, LIST_TRANSFORM(RANGE(32), lambda x: CAST(0.0 AS FLOAT)))[1:32] END AS user_dense_feats_61
+FROM c
+"""
+
+
 def dense_seq_pad(spark: SparkSession, folder: str) -> DataFrame:
     values, mask = dense_pad("user_dense_feats_62", MAX_LEN)
     return raw_log(spark, folder).select("log_id", values.alias("values"), mask.alias("mask"))
@@ -97,6 +108,26 @@ def dense_seq_stats(spark: SparkSession, folder: str) -> DataFrame:
     return raw_log(spark, folder).select("log_id", m.alias("mean_v"), last.alias("last_v"), cnt.alias("log_count"))
 
 
+DENSE_SEQ_PAD_SQL = """
+WITH t AS (SELECT log_id, COALESCE(user_dense_feats_62, [])[GREATEST(LEN(COALESCE(user_dense_feats_62, [])) - 49, 1):] AS v
+           FROM impression_log),
+p AS (SELECT log_id, LIST_CONCAT(LIST_TRANSFORM(RANGE(50 - LEN(v)), lambda x: CAST('NaN' AS FLOAT)), v) AS v FROM t)
+SELECT log_id, v AS "values", LIST_TRANSFORM(v, lambda x: x IS NOT NULL AND NOT ISNAN(x)) AS mask FROM p
+"""
+
+DENSE_SEQ_STATS_SQL = """
+WITH t AS (SELECT log_id, LIST_TRANSFORM(user_dense_feats_62, lambda x: CAST(x AS DOUBLE)) AS v FROM impression_log),
+u AS (SELECT log_id, v, LIST_FILTER(v, lambda x: x IS NOT NULL AND NOT ISNAN(x)) AS ok FROM t)
+SELECT log_id,
+       CASE WHEN COALESCE(LEN(ok), 0) = 0 THEN 0.0
+            ELSE LIST_SUM(LIST_TRANSFORM(ok, lambda x: SIGN(x) * LN(1 + ABS(x)))) / LEN(ok) END AS mean_v,
+       CASE WHEN v IS NULL OR LEN(v) = 0 OR v[-1] IS NULL OR ISNAN(v[-1]) THEN 0.0
+            ELSE SIGN(v[-1]) * LN(1 + ABS(v[-1])) END AS last_v,
+       LN(1 + COALESCE(LEN(ok), 0)) AS log_count
+FROM u
+"""
+
+
 def paired_align_62(spark: SparkSession, folder: str) -> DataFrame:
     ids, vals, gap = paired_align("user_int_feats_62", "user_dense_feats_62")
     return raw_log(spark, folder).select("log_id", ids.alias("ids"), vals.alias("values"), gap.alias("length_gap"))
@@ -293,3 +324,26 @@ def build_flat_dataset(spark: SparkSession, folder: str) -> DataFrame:
     dense_order = [c for c in ["user_dense_feats_62", "user_dense_feats_89", "user_dense_feats_61"] if c in dense]
     dense_order += [c for c in dense if c not in dense_order]
     return df.select("log_id", "split", "label", *cats, *seqs, *dense_order)
+
+
+def sequence_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Delimited-string and list sequences in one token-list form, tagged by source column."""
+    from clickframe.functions.clean import as_tokens
+    from clickframe.plans.ads import ads
+    a = ads(spark, folder)
+    r = raw_log(spark, folder)
+    s1 = a.select(F.lit("click_sequence").alias("source_column"), F.col("sample_id").alias("row_id"),
+                  as_tokens("click_sequence", a.schema["click_sequence"].dataType).alias("tokens"))
+    s2 = r.select(F.lit("domain_b_seq_67").alias("source_column"), F.col("log_id").alias("row_id"),
+                  as_tokens("domain_b_seq_67", r.schema["domain_b_seq_67"].dataType).alias("tokens"))
+    return s1.unionByName(s2)
+
+
+SEQUENCE_NORMALIZE_SQL = """
+SELECT 'click_sequence' AS source_column, sample_id AS row_id,
+       CASE WHEN click_sequence IS NULL OR click_sequence = '' THEN [] ELSE STRING_SPLIT(click_sequence, '^') END AS tokens
+FROM ad_impressions
+UNION ALL
+SELECT 'domain_b_seq_67', log_id, COALESCE(LIST_TRANSFORM(domain_b_seq_67, lambda x: COALESCE(CAST(x AS VARCHAR), '')), [])
+FROM impression_log
+"""

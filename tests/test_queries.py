@@ -27,6 +27,19 @@ CASES = [
     (ads.score_lr, ads.SCORE_LR_SQL),
     (longhist.history_recent, longhist.HISTORY_RECENT_SQL),
     (rawlog.paired_align_62, rawlog.PAIRED_ALIGN_SQL),
+    (rawlog.sequence_normalize, rawlog.SEQUENCE_NORMALIZE_SQL),
+    (ads.encode_click_sequences, ads.ENCODE_SEQUENCE_SQL),
+    (ads.encode_user_meta, ads.ENCODE_META_SQL),
+    (ads.vocab_extend_categories, ads.VOCAB_EXTEND_SQL),
+    (ads.vocab_share_clicks, ads.VOCAB_SHARE_SQL),
+    (rawlog.clean_float_lists, rawlog.CLEAN_FLOAT_LIST_SQL),
+    (rawlog.dense_seq_pad, rawlog.DENSE_SEQ_PAD_SQL),
+    (rawlog.dense_seq_stats, rawlog.DENSE_SEQ_STATS_SQL),
+    (ads.score_fm, ads.SCORE_FM_SQL),
+    (ads.score_field_weighted, ads.SCORE_FIELD_WEIGHTED_SQL),
+    (ads.score_lorentz, ads.SCORE_LORENTZ_SQL),
+    (ads.cross_fields, ads.CROSS_FIELDS_SQL),
+    (ads.embed_assemble, ads.EMBED_ASSEMBLE_SQL),
     (rawlog.label_distribution, rawlog.LABEL_DISTRIBUTION_SQL),
     (rawlog.binarize_labels, rawlog.BINARIZE_LABEL_SQL),
     (rawlog.clean_ids, rawlog.CLEAN_ID_SQL),
