@@ -588,6 +588,23 @@ def embed_assemble(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("sample_id", F.array(*vecs).alias("stacked"), F.concat(*vecs).alias("flat"))
 
 
+FM_SCORE_EVALUATE_SQL = "WITH " + _SPLIT_CTE + """,
+ts AS (SELECT sample_id, userid, COALESCE(click, 0.0) AS y FROM sp WHERE split = 'test'),
+fm AS (""" + SCORE_FM_SQL.replace("SELECT a.sample_id, bi.bi", "SELECT DISTINCT a.sample_id, bi.bi").strip() + """),
+t AS (SELECT ts.userid, ts.y, ROUND(fm.pred, 12) AS p FROM ts JOIN fm USING (sample_id)),
+d AS (SELECT p, SUM(CASE WHEN y > 0.5 THEN 1 ELSE 0 END) AS pc, SUM(CASE WHEN y > 0.5 THEN 0 ELSE 1 END) AS nc FROM t GROUP BY p),
+dc AS (SELECT *, COALESCE(SUM(nc) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM d),
+gd AS (SELECT userid, p, SUM(CASE WHEN y > 0.5 THEN 1 ELSE 0 END) AS pc, SUM(CASE WHEN y > 0.5 THEN 0 ELSE 1 END) AS nc
+       FROM t GROUP BY userid, p),
+gdc AS (SELECT *, COALESCE(SUM(nc) OVER (PARTITION BY userid ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM gd),
+g AS (SELECT userid, SUM(pc) AS pp, SUM(nc) AS nn, SUM(pc * (below + 0.5 * nc)) AS num FROM gdc GROUP BY userid)
+SELECT CAST((SELECT COUNT(*) FROM t) AS BIGINT) AS n_test,
+       (SELECT AVG(-(y * LN(LEAST(GREATEST(p, 1e-7), 1 - 1e-7)) + (1 - y) * LN(1 - LEAST(GREATEST(p, 1e-7), 1 - 1e-7)))) FROM t) AS logloss,
+       (SELECT CASE WHEN SUM(pc) > 0 AND SUM(nc) > 0 THEN SUM(pc * (below + 0.5 * nc)) / (SUM(pc) * SUM(nc)) END FROM dc) AS auc,
+       (SELECT SUM(num / (pp * nn) * (pp + nn)) / SUM(pp + nn) FROM g WHERE pp > 0 AND nn > 0) AS gauc
+"""
+
+
 def fm_score_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """FM predictions on the ad test split, written out, and their logloss, AUC and gAUC."""
     test = ad_splits(spark, folder).where(F.col("split") == "test")

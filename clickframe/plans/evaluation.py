@@ -174,6 +174,18 @@ def objective_value(spark: SparkSession, folder: str, emb_reg: float = 1e-5, net
     return loss.crossJoin(pen).select("model_id", "loss", "penalty", (F.col("loss") + F.col("penalty")).alias("objective"))
 
 
+OBJECTIVE_VALUE_SQL = f"""
+WITH l AS (SELECT model_id, task,
+                  AVG(-(y_true * LN(LEAST(GREATEST(y_pred, 1e-7), 1 - 1e-7)) + (1 - y_true) * LN(1 - LEAST(GREATEST(y_pred, 1e-7), 1 - 1e-7)))) AS ll
+           FROM {_USABLE} GROUP BY model_id, task),
+m AS (SELECT model_id, SUM(ll) AS loss FROM l GROUP BY model_id),
+f AS (SELECT UNNEST(factor) AS x FROM feature_params),
+pen AS (SELECT 1e-5 / 2 * (SELECT SUM(CASE WHEN x IS NULL OR ISNAN(x) THEN 0.0 ELSE CAST(x AS DOUBLE) * x END) FROM f)
+               + 1e-4 * (SELECT SUM(ABS(weight)) FROM feature_params) AS penalty)
+SELECT model_id, loss, penalty, loss + penalty AS objective FROM m, pen
+"""
+
+
 def parameter_counts(spark: SparkSession, folder: str) -> DataFrame:
     p = parameter_table(spark, folder)
     a = p.agg(F.sum(F.coalesce(F.size("factor"), F.lit(0))).cast("long").alias("embedding_params"),

@@ -344,6 +344,168 @@ WHERE REGEXP_MATCHES(t.k, '^-?[0-9]+$') AND t.value IS NOT NULL AND LEN(t.value)
 """
 
 
+_VEC_SQL = """t0 AS (SELECT REGEXP_REPLACE(key, '^\\s+|\\s+$', '', 'g') AS k, value FROM pretrained_vectors),
+c0 AS (SELECT k, COUNT(*) AS n FROM t0 GROUP BY k),
+vec AS (SELECT CAST(t0.k AS BIGINT) AS key, LIST_TRANSFORM(t0.value, lambda x: CAST(x AS DOUBLE)) AS value
+        FROM t0 JOIN c0 USING (k)
+        WHERE REGEXP_MATCHES(t0.k, '^-?[0-9]+$') AND t0.value IS NOT NULL AND LEN(t0.value) = 16 AND c0.n = 1),
+z AS (SELECT LIST_TRANSFORM(RANGE(16), lambda x: CAST(0.0 AS DOUBLE)) AS zeros)"""
+
+_HIST_SQL = "WITH " + _PREFIX_SQL + ", " + _VEC_SQL + """,
+hp AS (SELECT sample_id, item_index, user_index, p[GREATEST(LEN(p) - 49, 1):] AS h FROM p),
+x AS (SELECT sample_id, UNNEST(h) AS id, GENERATE_SUBSCRIPTS(h, 1) AS pos FROM hp),
+xv AS (SELECT x.sample_id, x.pos, x.id, COALESCE(vec.value, z.zeros) AS v FROM x CROSS JOIN z
+       LEFT JOIN vec ON vec.key = x.id WHERE x.id <> 0),
+dims AS (SELECT sample_id, d, SUM(v[d]) AS s FROM xv, RANGE(1, 17) t(d) GROUP BY ALL),
+sv AS (SELECT sample_id, LIST(s ORDER BY d) AS s, (SELECT COUNT(*) FROM xv WHERE xv.sample_id = dims.sample_id) AS c
+       FROM dims GROUP BY sample_id),
+tv AS (SELECT hp.sample_id, COALESCE(vec.value, z.zeros) AS t FROM hp CROSS JOIN z
+       LEFT JOIN vec ON vec.key = hp.item_index AND hp.item_index <> 0)"""
+
+POOL_SUM_SQL = _HIST_SQL + """
+SELECT tv.sample_id, COALESCE(sv.s, z.zeros) AS sum_vec,
+       LIST_TRANSFORM(LIST_ZIP(tv.t, COALESCE(sv.s, z.zeros)), lambda q: q[1] * q[2]) AS target_sum
+FROM tv CROSS JOIN z LEFT JOIN sv USING (sample_id)
+"""
+
+POOL_MEAN_SQL = _HIST_SQL + """
+SELECT tv.sample_id, CASE WHEN sv.s IS NULL THEN z.zeros ELSE LIST_TRANSFORM(sv.s, lambda q: q / (sv.c + 1e-12)) END AS mean_vec
+FROM tv CROSS JOIN z LEFT JOIN sv USING (sample_id)
+"""
+
+EMBED_LOOKUP_SQL = _HIST_SQL + """,
+h50 AS (SELECT sample_id, LIST_CONCAT(LIST_TRANSFORM(RANGE(50 - LEN(h)), lambda q: CAST(0 AS BIGINT)), h) AS h FROM hp),
+y AS (SELECT sample_id, UNNEST(h) AS id, GENERATE_SUBSCRIPTS(h, 1) AS pos FROM h50),
+yv AS (SELECT y.sample_id, LIST(LIST_TRANSFORM(COALESCE(CASE WHEN y.id <> 0 THEN vec.value END, z.zeros), lambda q: CAST(q AS FLOAT))
+                               ORDER BY y.pos) AS hist_vecs
+       FROM y CROSS JOIN z LEFT JOIN vec ON vec.key = y.id GROUP BY y.sample_id)
+SELECT tv.sample_id, LIST_TRANSFORM(tv.t, lambda q: CAST(q AS FLOAT)) AS target_vec, yv.hist_vecs FROM tv JOIN yv USING (sample_id)
+"""
+
+_ENRICH_SQL = "WITH " + _PREFIX_SQL + """,
+hp AS (SELECT sample_id, item_index, label, p[GREATEST(LEN(p) - 49, 1):] AS h FROM p),
+h51 AS (SELECT sample_id, label, LIST_CONCAT(LIST_TRANSFORM(RANGE(50 - LEN(h)), lambda q: CAST(0 AS BIGINT)), h, [item_index]) AS a
+        FROM hp),
+y AS (SELECT sample_id, label, a, UNNEST(a) AS item, GENERATE_SUBSCRIPTS(a, 1) - 1 AS pos FROM h51),
+e AS (SELECT y.sample_id, y.label, y.a, CAST(y.pos AS INTEGER) AS pos, y.item,
+             CAST(COALESCE(CASE WHEN y.item <> 0 THEN i.cate_id END, 0) AS BIGINT) AS cate_id,
+             CAST(COALESCE(CASE WHEN y.item <> 0 THEN i.brand_id END, 0) AS BIGINT) AS brand_id,
+             CAST(COALESCE(CASE WHEN y.item <> 0 THEN i.shop_id END, 0) AS BIGINT) AS shop_id,
+             CAST(CASE WHEN y.item <> 0 THEN i.price_level END AS BIGINT) AS price_level
+      FROM y LEFT JOIN item_info i ON i.item_index = y.item)"""
+
+HISTORY_ENRICH_SQL = _ENRICH_SQL + """
+SELECT sample_id, pos, item, cate_id, brand_id, shop_id, price_level FROM e
+"""
+
+LONG_HISTORY_INPUTS_SQL = _ENRICH_SQL + """
+SELECT sample_id, a[1:50] AS hist_items,
+       LIST_TRANSFORM(a[1:50], lambda q: CAST(CASE WHEN q > 0 THEN 1 ELSE 0 END AS INTEGER)) AS hist_mask,
+       LIST(cate_id ORDER BY pos) AS hist_cate_id, LIST(brand_id ORDER BY pos) AS hist_brand_id,
+       LIST(shop_id ORDER BY pos) AS hist_shop_id, label
+FROM e GROUP BY sample_id, a, label
+"""
+
+EMBED_ALIGN_SQL = "WITH " + _VEC_SQL + """,
+tc AS (SELECT CAST(item_index AS VARCHAR) AS token, COUNT(*) AS n FROM long_samples GROUP BY 1),
+v AS (SELECT token, ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id FROM tc),
+ids AS (SELECT UNNEST(RANGE(0, (SELECT COUNT(*) + 2 FROM v))) AS id)
+SELECT CAST(ids.id AS BIGINT) AS id, LIST_TRANSFORM(COALESCE(vec.value, z.zeros), lambda q: CAST(q AS FLOAT)) AS vec
+FROM ids CROSS JOIN z LEFT JOIN v ON v.id = ids.id LEFT JOIN vec ON CAST(vec.key AS VARCHAR) = v.token
+"""
+
+SCORE_TWO_TOWER_SQL = "WITH " + _VEC_SQL + """,
+ui AS (SELECT user_index, UNNEST(full_item_seq) AS id FROM user_sequences),
+uv AS (SELECT ui.user_index, d, AVG(COALESCE(vec.value, z.zeros)[d]) AS m FROM ui CROSS JOIN z
+       LEFT JOIN vec ON vec.key = ui.id, RANGE(1, 17) t(d) WHERE ui.id <> 0 GROUP BY ALL),
+u AS (SELECT user_index, LIST(m ORDER BY d) AS u FROM uv GROUP BY user_index)
+SELECT s.sample_id, LIST_INNER_PRODUCT(COALESCE(u.u, z.zeros), COALESCE(CASE WHEN s.item_index <> 0 THEN vec.value END, z.zeros)) AS score
+FROM long_samples s CROSS JOIN z LEFT JOIN u USING (user_index) LEFT JOIN vec ON vec.key = s.item_index
+"""
+
+
+_SIG_SQL = """pl AS (SELECT i, LIST_TRANSFORM(RANGE(16), lambda d: SIN(1 + 16 * i + d)) AS w FROM RANGE(32) t(i)),
+sg AS (SELECT vec.key, SUM(CASE WHEN NOT ISNAN(LIST_INNER_PRODUCT(vec.value, pl.w)) AND LIST_INNER_PRODUCT(vec.value, pl.w) > 0
+                               THEN CAST(POW(2, pl.i) AS BIGINT) ELSE 0 END) AS signature FROM vec, pl GROUP BY vec.key)"""
+
+LSH_SIGNATURE_SQL = "WITH " + _VEC_SQL + ", " + _SIG_SQL + """
+SELECT key, CAST(signature AS BIGINT) AS signature FROM sg
+"""
+
+_LONG_SQL = "WITH " + _PREFIX_SQL + ", " + _VEC_SQL + ", " + _SIG_SQL + """,
+pp AS (SELECT sample_id, item_index, LIST_FILTER(p, lambda q: q <> 0) AS pl FROM p),
+x AS (SELECT sample_id, UNNEST(pl) AS id, GENERATE_SUBSCRIPTS(pl, 1) AS pos FROM pp),
+xv AS (SELECT x.sample_id, x.pos, x.id, COALESCE(vec.value, z.zeros) AS v, COALESCE(sg.signature, 0) AS sig
+       FROM x CROSS JOIN z LEFT JOIN vec ON vec.key = x.id LEFT JOIN sg ON sg.key = x.id),
+tv AS (SELECT pp.sample_id, COALESCE(CASE WHEN pp.item_index <> 0 THEN vec.value END, z.zeros) AS t,
+              COALESCE(CASE WHEN pp.item_index <> 0 THEN sg.signature END, 0) AS tsig
+       FROM pp CROSS JOIN z LEFT JOIN vec ON vec.key = pp.item_index LEFT JOIN sg ON sg.key = pp.item_index)"""
+
+RETRIEVE_DOT_SQL = _LONG_SQL + """,
+sc AS (SELECT xv.*, LIST_INNER_PRODUCT(tv.t, xv.v) AS s FROM xv JOIN tv USING (sample_id)),
+rk AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY sample_id ORDER BY s DESC, pos DESC) AS r FROM sc),
+tk AS (SELECT sample_id, LIST(id ORDER BY r) AS items, LIST(s ORDER BY r) AS scores FROM rk WHERE r <= 50 GROUP BY sample_id),
+wd AS (SELECT sample_id, d, SUM(s * v[d]) AS w FROM sc, RANGE(1, 17) t(d) GROUP BY ALL),
+ws AS (SELECT sample_id, LIST(w ORDER BY d) AS weighted FROM wd GROUP BY sample_id)
+SELECT tv.sample_id, COALESCE(tk.items, []) AS topk_items, COALESCE(tk.scores, []) AS topk_scores,
+       COALESCE(ws.weighted, z.zeros) AS weighted
+FROM tv CROSS JOIN z LEFT JOIN tk USING (sample_id) LEFT JOIN ws USING (sample_id)
+"""
+
+RETRIEVE_HAMMING_SQL = _LONG_SQL + """,
+dd AS (SELECT xv.*, CAST(BIT_COUNT(XOR(xv.sig, tv.tsig)) AS INTEGER) AS dist FROM xv JOIN tv USING (sample_id)),
+rk AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY sample_id ORDER BY dist, pos DESC) AS r FROM dd),
+tk AS (SELECT sample_id, LIST(id ORDER BY r) AS items, LIST(dist ORDER BY r) AS dists FROM rk WHERE r <= 50 GROUP BY sample_id)
+SELECT tv.sample_id, COALESCE(tk.items, []) AS topk_items, COALESCE(tk.dists, []) AS topk_distances
+FROM tv LEFT JOIN tk USING (sample_id)
+"""
+
+POOL_COLLISIONS_SQL = _LONG_SQL + """,
+hs AS (SELECT UNNEST([0, 1]) AS j),
+m AS (SELECT xv.sample_id, xv.v FROM xv JOIN tv USING (sample_id), hs
+      WHERE ((xv.sig >> (4 * hs.j)) & 15) = ((tv.tsig >> (4 * hs.j)) & 15)),
+md AS (SELECT sample_id, d, SUM(v[d]) / 2 AS s FROM m, RANGE(1, 17) t(d) GROUP BY ALL),
+ms AS (SELECT sample_id, LIST(s ORDER BY d) AS pooled FROM md GROUP BY sample_id)
+SELECT tv.sample_id, COALESCE(ms.pooled, z.zeros) AS pooled FROM tv CROSS JOIN z LEFT JOIN ms USING (sample_id)
+"""
+
+
+ATTEND_TARGET_SQL = _HIST_SQL + """,
+sc AS (SELECT xv.sample_id, xv.v, LIST_INNER_PRODUCT(tv.t, xv.v) / 4.0 AS s FROM xv JOIN tv USING (sample_id)),
+mx AS (SELECT sample_id, MAX(s) AS m, SUM(s) AS ssum FROM sc GROUP BY sample_id),
+ex AS (SELECT sc.sample_id, sc.v, EXP(sc.s - mx.m) AS e FROM sc JOIN mx USING (sample_id)),
+ad AS (SELECT sample_id, d, SUM(e * v[d]) / SUM(e) AS a FROM ex, RANGE(1, 17) t(d) GROUP BY ALL),
+av AS (SELECT sample_id, LIST(a ORDER BY d) AS attended FROM ad GROUP BY sample_id)
+SELECT tv.sample_id, COALESCE(av.attended, z.zeros) AS attended, COALESCE(mx.ssum, 0.0) AS score_sum
+FROM tv CROSS JOIN z LEFT JOIN av USING (sample_id) LEFT JOIN mx USING (sample_id)
+"""
+
+POOL_POSITIONAL_SQL = _HIST_SQL + """,
+ordd AS (SELECT sample_id, LIST(LIST_TRANSFORM(v, lambda q: CAST(q AS FLOAT)) ORDER BY pos) AS vs FROM xv GROUP BY sample_id),
+fz AS (SELECT LIST_TRANSFORM(RANGE(16), lambda q: CAST(0.0 AS FLOAT)) AS fz)
+SELECT tv.sample_id,
+       CASE WHEN o.vs IS NULL THEN fz.fz ELSE o.vs[-1] END AS last_vec,
+       FLATTEN(LIST_CONCAT(LIST_TRANSFORM(RANGE(4 - LEAST(COALESCE(LEN(o.vs), 0), 4)), lambda q: fz.fz),
+                           COALESCE(o.vs[GREATEST(LEN(o.vs) - 3, 1):], []))) AS last_k
+FROM tv CROSS JOIN fz LEFT JOIN ordd o USING (sample_id)
+"""
+
+BUILD_LONG_DATASET_SQL = """
+WITH r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY ts, sample_id) AS pos, COUNT(*) OVER () AS n FROM long_samples),
+s AS (SELECT *, CASE WHEN pos <= FLOOR(0.8 * n) THEN 'train' WHEN pos <= FLOOR(0.9 * n) THEN 'valid' ELSE 'test' END AS split FROM r),
+pc AS (SELECT COALESCE(CAST(pid AS VARCHAR), '') AS token, COUNT(*) AS n FROM s WHERE split = 'train' GROUP BY 1),
+pv AS (SELECT token, ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id FROM pc WHERE token <> ''),
+hc AS (SELECT CAST(hour AS VARCHAR) AS token, COUNT(*) AS n FROM s WHERE split = 'train' GROUP BY 1),
+hv AS (SELECT token, ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id FROM hc WHERE token <> ''),
+io AS (SELECT MAX(item_index) + 1 AS oov FROM s WHERE split = 'train')
+SELECT s.sample_id, s.split, s.user_index,
+       CAST(CASE WHEN s.item_index < io.oov THEN s.item_index ELSE io.oov END AS BIGINT) AS item_index,
+       CAST(COALESCE(pv.id, (SELECT COUNT(*) + 1 FROM pv)) AS BIGINT) AS pid,
+       CAST(COALESCE(hv.id, (SELECT COUNT(*) + 1 FROM hv)) AS BIGINT) AS hour, s.seq_len, s.label
+FROM s CROSS JOIN io LEFT JOIN pv ON pv.token = COALESCE(CAST(s.pid AS VARCHAR), '') LEFT JOIN hv ON hv.token = CAST(s.hour AS VARCHAR)
+"""
+
+
 def _item_vocab(spark: SparkSession, folder: str):
     counts = samples(spark, folder).groupBy(F.col("item_index").cast("string").alias("token")).agg(F.count(F.lit(1)).alias("n"))
     return fit_vocab(counts.select(F.lit("item_index").alias("field"), "token", "n"), 1)

@@ -40,6 +40,22 @@ CASES = [
     (ads.score_lorentz, ads.SCORE_LORENTZ_SQL),
     (ads.cross_fields, ads.CROSS_FIELDS_SQL),
     (ads.embed_assemble, ads.EMBED_ASSEMBLE_SQL),
+    (longhist.pool_sum, longhist.POOL_SUM_SQL),
+    (longhist.pool_mean, longhist.POOL_MEAN_SQL),
+    (longhist.embed_lookup, longhist.EMBED_LOOKUP_SQL),
+    (longhist.history_enrich, longhist.HISTORY_ENRICH_SQL),
+    (longhist.long_history_inputs, longhist.LONG_HISTORY_INPUTS_SQL),
+    (longhist.embed_align, longhist.EMBED_ALIGN_SQL),
+    (longhist.score_two_tower, longhist.SCORE_TWO_TOWER_SQL),
+    (longhist.lsh_signature, longhist.LSH_SIGNATURE_SQL),
+    (longhist.retrieve_dot, longhist.RETRIEVE_DOT_SQL),
+    (longhist.retrieve_hamming, longhist.RETRIEVE_HAMMING_SQL),
+    (longhist.pool_collisions, longhist.POOL_COLLISIONS_SQL),
+    (longhist.attend_target, longhist.ATTEND_TARGET_SQL),
+    (longhist.pool_positional, longhist.POOL_POSITIONAL_SQL),
+    (longhist.build_long_dataset, longhist.BUILD_LONG_DATASET_SQL),
+    (evaluation.objective_value, evaluation.OBJECTIVE_VALUE_SQL),
+    (ads.fm_score_evaluate, ads.FM_SCORE_EVALUATE_SQL),
     (rawlog.label_distribution, rawlog.LABEL_DISTRIBUTION_SQL),
     (rawlog.binarize_labels, rawlog.BINARIZE_LABEL_SQL),
     (rawlog.clean_ids, rawlog.CLEAN_ID_SQL),
