@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,12 +55,23 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "_pos",
     return out, running
 
 
-def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "_rank") -> DataFrame:
+# Tables at or below this many rows (counted first) are ranked with an ordinary
+# window; their largest group is then bounded by this size.
+SMALL_RANK_ROWS = 200_000
+
+
+def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "_rank",
+                small_rows: int = SMALL_RANK_ROWS) -> DataFrame:
     """Add ``name`` = 1-based rank of each row inside its ``by`` group, in ``order``.
 
     Equivalent to ``row_number() over (partition by by order by order)`` but
     distributed over ranges of the combined key, so a heavy group is split.
+    A table whose counted size is at most ``small_rows`` uses the window
+    directly, which skips the range shuffle and checkpoint.
     """
+    if small_rows and df.count() <= small_rows:
+        w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
     keys = [F.col(b).asc_nulls_first() for b in by]
     pos, _ = global_positions(df, keys + list(order), "_gpos")
     if not by:

@@ -111,29 +111,40 @@ def merge_shared(vocab: Vocabulary, owner: str, others: Sequence[str]) -> Vocabu
     from the owner's old OOV id in that field's own id order; OOV moves last.
     Afterwards every listed field uses the owner's merged vocabulary.
     """
+    return merge_shared_groups(vocab, {owner: list(others)})
+
+
+def merge_shared_groups(vocab: Vocabulary, groups: Mapping[str, Sequence[str]]) -> Vocabulary:
+    """:func:`merge_shared` for several owners at once, with one ranking for all of them.
+
+    Folding fields one after another equals ranking every candidate token by
+    (first field holding it, its id there) among tokens the owner lacks.
+    """
     t = vocab.table
-    own = t.where(F.col("vocab") == owner).select("token", "id", "freq")
     cands = None
-    for i, name in enumerate(others):
-        part = t.where(F.col("vocab") == name).select("token", F.lit(i).alias("_fo"), F.col("id").alias("_fid"), "freq")
-        cands = part if cands is None else cands.unionByName(part)
-    fresh = (cands.join(own.select("token"), "token", "left_anti")
-             .groupBy("token").agg(F.min(F.struct("_fo", "_fid", "freq")).alias("_k"))
-             .select("token", "_k._fo", "_k._fid", "_k.freq"))
-    ranked = rank_within(fresh, [], [F.col("_fo").asc(), F.col("_fid").asc()], "_r")
-    base = vocab.oov[owner]
-    added = ranked.select("token", (F.col("_r") + F.lit(base - 1)).cast("long").alias("id"), "freq")
-    merged = own.unionByName(added)
-    rest = t.where(~F.col("vocab").isin([owner, *others]))
-    names = [owner, *others]
-    new_table = rest
-    for name in names:
-        new_table = new_table.unionByName(merged.select(F.lit(name).alias("vocab"), "token", "id", "freq"))
-    n_added = ranked.count()
+    for owner, others in groups.items():
+        for i, name in enumerate(others):
+            part = t.where(F.col("vocab") == name).select(F.lit(owner).alias("_owner"), "token", F.lit(i).alias("_fo"),
+                                                          F.col("id").alias("_fid"), "freq")
+            cands = part if cands is None else cands.unionByName(part)
+    owned = t.where(F.col("vocab").isin(list(groups))).select(F.col("vocab").alias("_owner"), "token")
+    fresh = (cands.join(owned, ["_owner", "token"], "left_anti")
+             .groupBy("_owner", "token").agg(F.min(F.struct("_fo", "_fid", "freq")).alias("_k"))
+             .select("_owner", "token", "_k._fo", "_k._fid", "_k.freq"))
+    ranked = rank_within(fresh, ["_owner"], [F.col("_fo").asc(), F.col("_fid").asc()], "_r").cache()
+    base = F.element_at(F.create_map(*[x for o in groups for x in (F.lit(o), F.lit(vocab.oov[o]))]), F.col("_owner"))
+    added = ranked.select("_owner", "token", (F.col("_r") + base - F.lit(1)).cast("long").alias("id"), "freq")
+    n_added = dict(ranked.groupBy("_owner").count().collect())
+    members = [(o, n) for o, others in groups.items() for n in [o, *others]]
+    all_names = [n for _, n in members]
+    new_table = t.where(~F.col("vocab").isin(all_names))
+    member_map = vocab.table.sparkSession.createDataFrame(members, "_owner string, vocab string")
+    own = t.where(F.col("vocab").isin(list(groups))).select(F.col("vocab").alias("_owner"), "token", "id", "freq")
+    merged = own.unionByName(added).join(F.broadcast(member_map), "_owner").select("vocab", "token", "id", "freq")
     oov = dict(vocab.oov)
-    for name in names:
-        oov[name] = base + n_added
-    return Vocabulary(new_table, oov)
+    for o, n in members:
+        oov[n] = vocab.oov[o] + int(n_added.get(o, 0))
+    return Vocabulary(new_table.unionByName(merged), oov)
 
 
 def extend_vocab(vocab: Vocabulary, name: str, new_tokens: DataFrame, order=None) -> tuple[Vocabulary, DataFrame]:

@@ -432,6 +432,55 @@ AD_OUTPUT = ["sample_id", "split", "userid", "adgroup_id", "campaign_id", "cate_
 ENCODED_VIEW = ["sample_id", "userid", "adgroup_id", "cate_id", "brand", "pid", "price", "click_sequence", "click"]
 
 
+def _encoded_ads_sql(with_split: bool, columns: list[str]) -> str:
+    """Reference SQL of the ad encoding: train-only vocabularies, shared sequence
+    vocabularies, standardized price and left-padded sequences."""
+    cat_fill = {c: (f"CAST(COALESCE({c}, 0) AS VARCHAR)" if c in ("age_level", "shopping_level") else f"COALESCE({c}, '')")
+                for c in AD_CATEGORICAL}
+    fill = ", ".join(f"{e} AS {c}" for c, e in cat_fill.items())
+    toks = " UNION ALL ".join(f"SELECT '{c}' AS field, {c} AS token FROM tr" for c in AD_CATEGORICAL)
+    joins = " ".join(f"LEFT JOIN v AS v_{c} ON v_{c}.field = '{c}' AND v_{c}.token = f.{c}" for c in AD_CATEGORICAL)
+    cats = ", ".join(f"CAST(COALESCE(v_{c}.id, (SELECT oov FROM oo WHERE field = '{c}')) AS BIGINT) AS {c}"
+                     for c in AD_CATEGORICAL)
+    return "WITH " + _SPLIT_CTE + f""",
+f AS (SELECT sample_id, split, {fill}, COALESCE(price, 0.0) AS price, COALESCE(click_sequence, '') AS click_sequence,
+             COALESCE(cate_sequence, '') AS cate_sequence, COALESCE(click, 0.0) AS click,
+             COALESCE(conversion, 0.0) AS conversion FROM sp),
+tr AS (SELECT * FROM f WHERE split = 'train'),
+tok AS ({toks}
+        UNION ALL SELECT 'click_sequence', UNNEST(STRING_SPLIT(click_sequence, '^')) FROM tr
+        UNION ALL SELECT 'cate_sequence', UNNEST(STRING_SPLIT(cate_sequence, '^')) FROM tr),
+cnt AS (SELECT field, token, COUNT(*) AS n FROM tok WHERE token <> '' GROUP BY ALL),
+v0 AS (SELECT field, token, ROW_NUMBER() OVER (PARTITION BY field ORDER BY n DESC, token) AS id FROM cnt),
+sh AS (SELECT * FROM (VALUES ('click_sequence', 'adgroup_id'), ('cate_sequence', 'cate_id')) t(field, owner)),
+nw AS (SELECT sh.owner, s.token, s.id FROM sh JOIN v0 s ON s.field = sh.field
+       LEFT JOIN v0 ow ON ow.field = sh.owner AND ow.token = s.token WHERE ow.token IS NULL),
+sz AS (SELECT field, COUNT(*) AS n FROM v0 GROUP BY field),
+na AS (SELECT nw.owner AS field, nw.token, sz.n + ROW_NUMBER() OVER (PARTITION BY nw.owner ORDER BY nw.id) AS id
+       FROM nw JOIN sz ON sz.field = nw.owner),
+v AS (SELECT * FROM v0 WHERE field NOT IN ('click_sequence', 'cate_sequence') UNION ALL SELECT * FROM na),
+oo AS (SELECT field, MAX(id) + 1 AS oov FROM v GROUP BY field),
+sc AS (SELECT AVG(price) AS m, CASE WHEN STDDEV_POP(price) = 0 OR STDDEV_POP(price) IS NULL THEN 1
+                                    ELSE STDDEV_POP(price) END AS sd FROM tr WHERE NOT ISNAN(price)),
+sq AS (SELECT DISTINCT sample_id, 'adgroup_id' AS owner, 1 AS k, click_sequence AS s FROM f
+       UNION ALL SELECT DISTINCT sample_id, 'cate_id', 2, cate_sequence FROM f),
+sl AS (SELECT sample_id, owner, k, CASE WHEN s = '' THEN [] ELSE STRING_SPLIT(s, '^') END AS t FROM sq),
+st AS (SELECT sample_id, owner, k, UNNEST(t[GREATEST(LEN(t) - 49, 1):]) AS token,
+              GENERATE_SUBSCRIPTS(t[GREATEST(LEN(t) - 49, 1):], 1) AS pos FROM sl),
+se AS (SELECT st.sample_id, st.k, st.pos,
+              CASE WHEN st.token = '' THEN 0 ELSE COALESCE(v.id, (SELECT oov FROM oo WHERE oo.field = st.owner)) END AS id
+       FROM st LEFT JOIN v ON v.field = st.owner AND v.token = st.token),
+sg AS (SELECT sample_id, k, LIST(CAST(id AS BIGINT) ORDER BY pos) AS ids FROM se GROUP BY sample_id, k),
+sp2 AS (SELECT sample_id, k, LIST_CONCAT(LIST_TRANSFORM(RANGE(50 - LEN(ids)), lambda q: CAST(0 AS BIGINT)), ids) AS ids FROM sg),
+z AS (SELECT LIST_TRANSFORM(RANGE(50), lambda q: CAST(0 AS BIGINT)) AS z),
+enc AS (SELECT f.sample_id, f.split, {cats}, (f.price - sc.m) / sc.sd AS price,
+               COALESCE(s1.ids, z.z) AS click_sequence, COALESCE(s2.ids, z.z) AS cate_sequence, f.click, f.conversion
+        FROM f CROSS JOIN sc CROSS JOIN z {joins}
+        LEFT JOIN sp2 s1 ON s1.sample_id = f.sample_id AND s1.k = 1 LEFT JOIN sp2 s2 ON s2.sample_id = f.sample_id AND s2.k = 2)
+SELECT {", ".join(columns)} FROM enc
+"""
+
+
 def build_ad_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Split by sample order, fit on train, write encoded splits; reuse a finished build."""
     _, parts = build_ads(spark, folder)
@@ -453,6 +502,10 @@ def encoder_roundtrip(spark: SparkSession, folder: str, dataset_id: str = "ads_v
     return loaded.transform(ads(spark, folder)).select(*ENCODED_VIEW)
 
 
+BUILD_AD_DATASET_SQL = _encoded_ads_sql(True, AD_OUTPUT)
+ENCODE_TABLE_SQL = _encoded_ads_sql(False, ENCODED_VIEW)
+
+
 def feature_catalog(spark: SparkSession, folder: str) -> DataFrame:
     model, _ = build_ads(spark, folder)
     return model.catalog(spark)

@@ -16,7 +16,7 @@ from clickframe.functions.clean import fill_value
 from clickframe.operators.encode import SequenceColumn, encode_categorical, encode_sequences
 from clickframe.operators.scale import apply_affine, fit_minmax, fit_standard
 from clickframe.operators.vocab import (Vocabulary, VOCAB_SCHEMA, _with_oov, fit_vocab, identity_vocab,
-                                        merge_shared, token_counts)
+                                        merge_shared_groups, token_counts)
 from clickframe.plans.spec import (CATEGORICAL, DENSE_SEQ, EMBEDDING, META, NUMERIC, SEQUENCE, DatasetSpec,
                                    Feature)
 
@@ -174,8 +174,9 @@ class Encoder:
         for f in feats:
             if f.share_embedding:
                 groups.setdefault(f.share_embedding, []).append(f.name)
+        if groups:
+            vocab = merge_shared_groups(vocab, groups)
         for owner, others in groups.items():
-            vocab = merge_shared(vocab, owner, others)
             owners[owner] = owner
             for o in others:
                 owners[o] = owner

@@ -18,10 +18,14 @@ def test_rank_within_matches_row_number(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice([1, 1, 1, 2, 3, None]), rnd.randint(0, 5), i) for i in range(500)]
     df = spark.createDataFrame(rows, "g long, s long, i long")
-    got = {r["i"]: r["_rank"] for r in rank_within(df, ["g"], [F.col("s").desc(), F.col("i")]).collect()}
-    w = Window.partitionBy("g").orderBy(F.col("s").desc(), F.col("i"))
+    order = [F.col("s").desc(), F.col("i")]
+    distributed = {r["i"]: r["_rank"] for r in rank_within(df, ["g"], order, small_rows=0).collect()}
+    windowed = {r["i"]: r["_rank"] for r in rank_within(df, ["g"], order).collect()}
+    w = Window.partitionBy("g").orderBy(*order)
     want = {r["i"]: r["rn"] for r in df.withColumn("rn", F.row_number().over(w)).collect()}
-    assert got == want
+    assert distributed == want and windowed == want
+    glob = {r["i"]: r["_rank"] for r in rank_within(df, [], order, small_rows=0).collect()}
+    assert glob == {r["i"]: r["rn"] for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
 
 
 def test_split_by_time_exact_and_disjoint(spark):

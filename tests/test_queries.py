@@ -56,6 +56,9 @@ CASES = [
     (longhist.build_long_dataset, longhist.BUILD_LONG_DATASET_SQL),
     (evaluation.objective_value, evaluation.OBJECTIVE_VALUE_SQL),
     (ads.fm_score_evaluate, ads.FM_SCORE_EVALUATE_SQL),
+    (ads.build_ad_dataset, ads.BUILD_AD_DATASET_SQL),
+    (ads.encode_ad_table, ads.ENCODE_TABLE_SQL),
+    (ads.encoder_roundtrip, ads.ENCODE_TABLE_SQL),
     (rawlog.label_distribution, rawlog.LABEL_DISTRIBUTION_SQL),
     (rawlog.binarize_labels, rawlog.BINARIZE_LABEL_SQL),
     (rawlog.clean_ids, rawlog.CLEAN_ID_SQL),
