@@ -142,6 +142,21 @@ def evaluate(df: DataFrame, metric_names: Sequence[str], keys: Sequence[str], gr
     return out
 
 
+_REPORT_BASE_SQL = f"""
+SELECT model_id, task, l.logloss, a.auc, g.gauc, v.avg_auc, m.mrr, n.ndcg AS ndcg_5
+FROM ({METRIC_LOGLOSS_SQL}) l JOIN ({METRIC_AUC_SQL}) a USING (model_id, task) JOIN ({METRIC_GAUC_SQL}) g USING (model_id, task)
+JOIN ({METRIC_AVG_AUC_SQL}) v USING (model_id, task) JOIN ({METRIC_MRR_SQL}) m USING (model_id, task)
+JOIN (SELECT * FROM ({METRIC_NDCG_SQL}) WHERE k = 5) n USING (model_id, task)
+"""
+
+METRIC_REPORT_SQL = f"""
+WITH b AS ({_REPORT_BASE_SQL})
+SELECT * FROM b
+UNION ALL
+SELECT model_id, 'mean', AVG(logloss), AVG(auc), AVG(gauc), AVG(avg_auc), AVG(mrr), AVG(ndcg_5) FROM b GROUP BY model_id
+"""
+
+
 def metric_report(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate(predictions(spark, folder), list(REPORT_COLUMNS), KEYS, "group")
 

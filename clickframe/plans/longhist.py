@@ -506,6 +506,62 @@ FROM s CROSS JOIN io LEFT JOIN pv ON pv.token = COALESCE(CAST(s.pid AS VARCHAR),
 """
 
 
+ATTEND_PAIR_FEATURES_SQL = _HIST_SQL + """
+SELECT xv.sample_id, CAST(xv.pos + (50 - LEN(hp.h)) - 1 AS INTEGER) AS pos, xv.id AS item,
+       LIST_TRANSFORM(FLATTEN([tv.t, xv.v, LIST_TRANSFORM(LIST_ZIP(tv.t, xv.v), lambda q: q[1] - q[2]),
+                               LIST_TRANSFORM(LIST_ZIP(tv.t, xv.v), lambda q: q[1] * q[2])]), lambda q: CAST(q AS FLOAT)) AS features
+FROM xv JOIN tv USING (sample_id) JOIN hp USING (sample_id)
+"""
+
+POOL_KMAX_SQL = _HIST_SQL + """,
+dv AS (SELECT xv.sample_id, d - 1 AS dim, xv.pos, xv.v[d] AS val FROM xv, RANGE(1, 17) t(d)),
+rk AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY sample_id, dim ORDER BY val DESC, pos DESC) AS r FROM dv),
+kk AS (SELECT sample_id, dim, LIST(val ORDER BY pos) AS k FROM rk WHERE r <= 3 GROUP BY sample_id, dim),
+alld AS (SELECT tv.sample_id, d AS dim FROM tv, RANGE(0, 16) t(d))
+SELECT alld.sample_id, CAST(alld.dim AS INTEGER) AS dim,
+       LIST_CONCAT(COALESCE(kk.k, []), LIST_TRANSFORM(RANGE(3 - LEN(COALESCE(kk.k, []))), lambda q: CAST(0.0 AS DOUBLE))) AS kmax
+FROM alld LEFT JOIN kk USING (sample_id, dim)
+"""
+
+ATTEND_TOPK_SQL = _LONG_SQL + """,
+hd AS (SELECT xv.sample_id, xv.pos, g, xv.v[4 * g + 1:4 * g + 4] AS h,
+              LIST_INNER_PRODUCT(tv.t[4 * g + 1:4 * g + 4], xv.v[4 * g + 1:4 * g + 4]) / 2.0 AS s
+       FROM xv JOIN tv USING (sample_id), RANGE(0, 4) t(g)),
+rk AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY sample_id, g ORDER BY s DESC, pos DESC) AS r FROM hd),
+kp AS (SELECT *, EXP(s - MAX(s) OVER (PARTITION BY sample_id, g)) AS e FROM rk WHERE r <= 50),
+od AS (SELECT sample_id, g, c, SUM(e * h[c]) / SUM(e) AS o FROM kp, RANGE(1, 5) t(c) GROUP BY ALL),
+oa AS (SELECT sample_id, LIST(o ORDER BY g, c) AS attended FROM od GROUP BY sample_id)
+SELECT tv.sample_id, COALESCE(oa.attended, z.zeros) AS attended FROM tv CROSS JOIN z LEFT JOIN oa USING (sample_id)
+"""
+
+RETRIEVE_MULTI_SQL = _LONG_SQL + """,
+n AS (SELECT sample_id, COUNT(*) AS n FROM xv GROUP BY sample_id),
+md AS (SELECT xv.sample_id, d, AVG(xv.v[d]) AS o, AVG(CASE WHEN xv.pos > n.n - 16 THEN xv.v[d] END) AS r
+       FROM xv JOIN n USING (sample_id), RANGE(1, 17) t(d) GROUP BY ALL),
+mv AS (SELECT sample_id, LIST(o ORDER BY d) AS o, LIST(r ORDER BY d) AS r FROM md GROUP BY sample_id),
+qv AS (SELECT tv.sample_id, 'target' AS query, tv.t AS q FROM tv
+       UNION ALL SELECT tv.sample_id, 'recent', COALESCE(mv.r, z.zeros) FROM tv CROSS JOIN z LEFT JOIN mv USING (sample_id)
+       UNION ALL SELECT tv.sample_id, 'overall', COALESCE(mv.o, z.zeros) FROM tv CROSS JOIN z LEFT JOIN mv USING (sample_id)),
+qs AS (SELECT qv.sample_id, qv.query, SUM(CASE WHEN NOT ISNAN(LIST_INNER_PRODUCT(qv.q, pl.w)) AND LIST_INNER_PRODUCT(qv.q, pl.w) > 0
+                                              THEN CAST(POW(2, pl.i) AS BIGINT) ELSE 0 END) AS qsig FROM qv, pl GROUP BY ALL),
+dd AS (SELECT xv.sample_id, qs.query, xv.pos, xv.id, BIT_COUNT(XOR(xv.sig, CAST(qs.qsig AS BIGINT))) AS dist
+       FROM xv JOIN qs USING (sample_id)),
+rk AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY sample_id, query ORDER BY dist, pos DESC) AS r FROM dd),
+kk AS (SELECT rk.sample_id, rk.query, LIST(rk.id ORDER BY rk.pos) AS items,
+              LIST(CAST(n.n - rk.pos AS INTEGER) ORDER BY rk.pos) AS recency
+       FROM rk JOIN n USING (sample_id) WHERE r <= 50 GROUP BY rk.sample_id, rk.query)
+SELECT qs.sample_id, qs.query, COALESCE(kk.items, []) AS items, COALESCE(kk.recency, []) AS recency
+FROM qs LEFT JOIN kk USING (sample_id, query)
+"""
+
+
+LONG_SEQUENCE_FEATURES_SQL = f"""
+SELECT r.sample_id, r.recent, r.distance, d.topk_items, m.mean_vec, a.attended
+FROM ({HISTORY_RECENT_SQL}) r JOIN ({RETRIEVE_DOT_SQL}) d USING (sample_id)
+JOIN ({POOL_MEAN_SQL}) m USING (sample_id) JOIN ({ATTEND_TARGET_SQL}) a USING (sample_id)
+"""
+
+
 def _item_vocab(spark: SparkSession, folder: str):
     counts = samples(spark, folder).groupBy(F.col("item_index").cast("string").alias("token")).agg(F.count(F.lit(1)).alias("n"))
     return fit_vocab(counts.select(F.lit("item_index").alias("field"), "token", "n"), 1)

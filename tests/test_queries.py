@@ -59,6 +59,12 @@ CASES = [
     (ads.build_ad_dataset, ads.BUILD_AD_DATASET_SQL),
     (ads.encode_ad_table, ads.ENCODE_TABLE_SQL),
     (ads.encoder_roundtrip, ads.ENCODE_TABLE_SQL),
+    (longhist.attend_pair_features, longhist.ATTEND_PAIR_FEATURES_SQL),
+    (longhist.pool_kmax, longhist.POOL_KMAX_SQL),
+    (longhist.attend_topk, longhist.ATTEND_TOPK_SQL),
+    (longhist.retrieve_multi, longhist.RETRIEVE_MULTI_SQL),
+    (longhist.long_sequence_features, longhist.LONG_SEQUENCE_FEATURES_SQL),
+    (evaluation.metric_report, evaluation.METRIC_REPORT_SQL),
     (rawlog.label_distribution, rawlog.LABEL_DISTRIBUTION_SQL),
     (rawlog.binarize_labels, rawlog.BINARIZE_LABEL_SQL),
     (rawlog.clean_ids, rawlog.CLEAN_ID_SQL),
