@@ -503,6 +503,24 @@ def encoder_roundtrip(spark: SparkSession, folder: str, dataset_id: str = "ads_v
 
 
 BUILD_AD_DATASET_SQL = _encoded_ads_sql(True, AD_OUTPUT)
+
+_CATALOG_ROWS = ", ".join(
+    f"('{c}', {i}, '{t}', {w}, {sh})" for i, (c, t, w, sh) in enumerate(
+        [(c, "categorical", 1, "NULL") for c in AD_CATEGORICAL] + [("price", "numeric", 1, "NULL"),
+         ("click_sequence", "sequence", 50, "'adgroup_id'"), ("cate_sequence", "sequence", 50, "'cate_id'")]))
+
+FEATURE_CATALOG_SQL = _encoded_ads_sql(False, ["sample_id"]).rsplit("SELECT sample_id FROM enc", 1)[0] + f"""
+SELECT feature, feature_type, vocab_size, oov_id, width, shared_with,
+       CAST(COALESCE(SUM(CASE WHEN shared_with IS NULL THEN vocab_size ELSE 0 END)
+                     OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS offset,
+       CAST(COUNT(*) OVER () AS INTEGER) AS num_fields,
+       CAST(SUM(CASE WHEN shared_with IS NULL THEN vocab_size ELSE 0 END) OVER () AS BIGINT) AS total_features
+FROM (SELECT c.feature, c.ord, c.feature_type, CAST(c.width AS INTEGER) AS width, c.shared_with,
+             CAST(CASE WHEN c.feature_type = 'numeric' THEN 1 ELSE oo.oov + 1 END AS BIGINT) AS vocab_size,
+             CAST(CASE WHEN c.feature_type = 'numeric' THEN NULL ELSE oo.oov END AS BIGINT) AS oov_id
+      FROM (VALUES {_CATALOG_ROWS}) c(feature, ord, feature_type, width, shared_with)
+      LEFT JOIN oo ON oo.field = COALESCE(c.shared_with, c.feature))
+"""
 ENCODE_TABLE_SQL = _encoded_ads_sql(False, ENCODED_VIEW)
 
 
@@ -658,6 +676,22 @@ SELECT CAST((SELECT COUNT(*) FROM t) AS BIGINT) AS n_test,
 """
 
 
+def _subset_sql(k: int) -> str:
+    alias = [f"a{i}" for i in range(k)]
+    frm = ", ".join(f"fv {a}" for a in alias)
+    cond = " AND ".join([f"{alias[i]}.sample_id = a0.sample_id" for i in range(1, k)]
+                        + [f"{alias[i]}.fi < {alias[i + 1]}.fi" for i in range(k - 1)])
+    prod = " * ".join(f"{a}.e[d]" for a in alias)
+    return f"o{k} AS (SELECT a0.sample_id, SUM({prod}) AS o FROM {frm}, RANGE(1, 9) t(d) WHERE {cond} GROUP BY a0.sample_id)"
+
+
+SCORE_HIGH_ORDER_SQL = "WITH " + _FIELD_VECTORS + ", " + ", ".join(_subset_sql(k) for k in range(2, 6)) + """
+SELECT a.sample_id, o2.o AS o2, o3.o AS o3, o4.o AS o4, o5.o AS o5, lin.w + o2.o + o3.o + o4.o + o5.o AS logit
+FROM ad_impressions a JOIN lin USING (sample_id) JOIN o2 USING (sample_id) JOIN o3 USING (sample_id)
+JOIN o4 USING (sample_id) JOIN o5 USING (sample_id)
+"""
+
+
 def fm_score_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """FM predictions on the ad test split, written out, and their logloss, AUC and gAUC."""
     test = ad_splits(spark, folder).where(F.col("split") == "test")

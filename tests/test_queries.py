@@ -65,6 +65,8 @@ CASES = [
     (longhist.retrieve_multi, longhist.RETRIEVE_MULTI_SQL),
     (longhist.long_sequence_features, longhist.LONG_SEQUENCE_FEATURES_SQL),
     (evaluation.metric_report, evaluation.METRIC_REPORT_SQL),
+    (ads.score_high_order, ads.SCORE_HIGH_ORDER_SQL),
+    (ads.feature_catalog, ads.FEATURE_CATALOG_SQL),
     (rawlog.label_distribution, rawlog.LABEL_DISTRIBUTION_SQL),
     (rawlog.binarize_labels, rawlog.BINARIZE_LABEL_SQL),
     (rawlog.clean_ids, rawlog.CLEAN_ID_SQL),
