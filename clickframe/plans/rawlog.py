@@ -347,3 +347,110 @@ UNION ALL
 SELECT 'domain_b_seq_67', log_id, COALESCE(LIST_TRANSFORM(domain_b_seq_67, lambda x: COALESCE(CAST(x AS VARCHAR), '')), [])
 FROM impression_log
 """
+
+
+# Columns of the flat sample log as delivered, for the reference SQL below.
+FLAT_SCALARS = ["user_id", "item_id"] + [f"user_int_feats_{k}" for k in [1, 3, 4, 48, 49, 50, 82, 86, 92, 93]] + \
+    [f"item_int_feats_{k}" for k in [5, 6, 7, 12, 16, 81]]
+FLAT_LISTS = ["user_int_feats_15", "user_int_feats_62", "user_int_feats_89", "item_int_feats_11", "domain_a_seq_38",
+              "domain_b_seq_67", "domain_c_seq_27", "domain_d_seq_17"]
+FLAT_DENSE = ["user_dense_feats_62", "user_dense_feats_89", "user_dense_feats_61"]
+
+
+def _dense_sql(c: str) -> str:
+    v = f"LIST_TRANSFORM({c}, {_CLEAN_ELEM})"
+    tail = f"COALESCE({v}[GREATEST(LEN({v}) - 49, 1):], [])"
+    if c in DENSE_PAIRS:
+        return f"{tail} AS {c}"
+    zeros = f"LIST_TRANSFORM(RANGE(pr.w_{c}), lambda q: CAST(0.0 AS FLOAT))"
+    fixed = f"CASE WHEN {c} IS NULL OR LEN({c}) = 0 THEN {zeros} ELSE LIST_CONCAT({v}, {zeros})[1:pr.w_{c}] END"
+    return f"CASE WHEN pr.w_{c} IS NOT NULL THEN {fixed} ELSE {tail} END AS {c}"
+
+
+_PREPARED_CTE = """pr AS (SELECT """ + ", ".join(
+    f"CASE WHEN LEN(LIST_DISTINCT(LIST(LEN({c})) FILTER (WHERE LEN({c}) > 0))) = 1 "
+    f"THEN LIST_DISTINCT(LIST(LEN({c})) FILTER (WHERE LEN({c}) > 0))[1] END AS w_{c}" for c in FLAT_DENSE) + """ FROM impression_log),
+rn AS (SELECT *, ROW_NUMBER() OVER (ORDER BY COALESCE(timestamp, 0), log_id) AS pos, COUNT(*) OVER () AS n FROM impression_log),
+prep AS (SELECT log_id, CASE WHEN pos <= FLOOR(0.8 * n) THEN 'train' WHEN pos <= FLOOR(0.9 * n) THEN 'valid' ELSE 'test' END AS split,
+                CAST(CASE WHEN label_type = 2 THEN 1.0 ELSE 0.0 END AS FLOAT) AS label, """ + ", ".join(
+    [f"COALESCE(CAST({c} AS VARCHAR), '0') AS {c}" for c in FLAT_SCALARS]
+    + [f"{_LIST_SQL.format(c=c)} AS {c}" for c in FLAT_LISTS] + [_dense_sql(c) for c in FLAT_DENSE]) + """
+         FROM rn CROSS JOIN pr)"""
+
+PREPARE_FLAT_LOG_SQL = "WITH " + _PREPARED_CTE + "\nSELECT * FROM prep"
+
+
+def _flat_build_sql() -> str:
+    toks = " UNION ALL ".join([f"SELECT '{c}' AS field, {c} AS token FROM tr" for c in FLAT_SCALARS]
+                              + [f"SELECT '{c}', UNNEST(STRING_SPLIT({c}, '^')) FROM tr" for c in FLAT_LISTS])
+    domains = [c for c in FLAT_LISTS if c.startswith("domain_")]
+    dom_vals = ", ".join(f"('{c}', {i})" for i, c in enumerate(domains))
+    vocab_of = {c: ("item_id" if c in domains else c) for c in FLAT_LISTS}
+    scal = ", ".join(f"CAST(COALESCE(v_{c}.id, (SELECT oov FROM oo WHERE field = '{c}')) AS BIGINT) AS {c}" for c in FLAT_SCALARS)
+    sjoin = " ".join(f"LEFT JOIN v AS v_{c} ON v_{c}.field = '{c}' AND v_{c}.token = p.{c}" for c in FLAT_SCALARS)
+    seq_src = " UNION ALL ".join(f"SELECT log_id, '{c}' AS col, '{vocab_of[c]}' AS vname, {c} AS s FROM (SELECT DISTINCT log_id, {c} FROM prep)"
+                                 for c in FLAT_LISTS)
+    seq_cols = ", ".join(f"COALESCE(q_{i}.ids, z.z) AS {c}" for i, c in enumerate(FLAT_LISTS))
+    seq_join = " ".join(f"LEFT JOIN sp2 q_{i} ON q_{i}.log_id = p.log_id AND q_{i}.col = '{c}'" for i, c in enumerate(FLAT_LISTS))
+    return "WITH " + _PREPARED_CTE + f""",
+tr AS (SELECT * FROM prep WHERE split = 'train'),
+tok AS ({toks}),
+cnt AS (SELECT field, token, COUNT(*) AS n FROM tok WHERE token <> '' GROUP BY ALL),
+v0 AS (SELECT field, token, ROW_NUMBER() OVER (PARTITION BY field ORDER BY n DESC, token) AS id FROM cnt),
+dm AS (SELECT * FROM (VALUES {dom_vals}) t(field, fo)),
+cand AS (SELECT v0.token, MIN([dm.fo, v0.id]) AS k FROM v0 JOIN dm USING (field)
+         WHERE v0.token NOT IN (SELECT token FROM v0 WHERE field = 'item_id') GROUP BY v0.token),
+na AS (SELECT 'item_id' AS field, token, (SELECT COUNT(*) FROM v0 WHERE field = 'item_id') + ROW_NUMBER() OVER (ORDER BY k) AS id FROM cand),
+v AS (SELECT * FROM v0 WHERE field NOT IN (SELECT field FROM dm) UNION ALL SELECT * FROM na),
+oo AS (SELECT field, MAX(id) + 1 AS oov FROM v GROUP BY field
+       UNION ALL SELECT c, 1 FROM (VALUES {", ".join(f"('{c}')" for c in FLAT_SCALARS + FLAT_LISTS)}) t(c)
+       WHERE c NOT IN (SELECT field FROM v)),
+sq AS ({seq_src}),
+sl AS (SELECT log_id, col, vname, CASE WHEN s = '' THEN [] ELSE STRING_SPLIT(s, '^') END AS t FROM sq),
+st AS (SELECT log_id, col, vname, UNNEST(t[GREATEST(LEN(t) - 49, 1):]) AS token,
+              GENERATE_SUBSCRIPTS(t[GREATEST(LEN(t) - 49, 1):], 1) AS pos FROM sl),
+se AS (SELECT st.log_id, st.col, st.pos,
+              CASE WHEN st.token = '' THEN 0 ELSE COALESCE(v.id, (SELECT oov FROM oo WHERE oo.field = st.vname)) END AS id
+       FROM st LEFT JOIN v ON v.field = st.vname AND v.token = st.token),
+sg AS (SELECT log_id, col, LIST(CAST(id AS BIGINT) ORDER BY pos) AS ids FROM se GROUP BY log_id, col),
+sp2 AS (SELECT log_id, col, LIST_CONCAT(LIST_TRANSFORM(RANGE(50 - LEN(ids)), lambda q: CAST(0 AS BIGINT)), ids) AS ids FROM sg),
+z AS (SELECT LIST_TRANSFORM(RANGE(50), lambda q: CAST(0 AS BIGINT)) AS z)
+SELECT p.log_id, p.split, p.label, {scal}, {seq_cols}, {", ".join("p." + c for c in FLAT_DENSE)}
+FROM prep p CROSS JOIN z {sjoin} {seq_join}
+"""
+
+
+BUILD_FLAT_DATASET_SQL = _flat_build_sql()
+
+
+def _infer_spec_sql() -> str:
+    present_cols = set(FLAT_SCALARS + FLAT_LISTS + FLAT_DENSE + [LABEL, *META_COLUMNS])
+    rows = []
+    for c in [LABEL, *META_COLUMNS, *ID_COLUMNS]:
+        kind = "label" if c == LABEL else ("meta" if c in META_COLUMNS else "categorical")
+        rows.append(f"('{c}', '{kind}', NULL, NULL)")
+    for c in USER_SCALARS + ITEM_SCALARS:
+        rows.append(f"('{c}', '{'categorical' if c in present_cols else 'absent'}', NULL, NULL)")
+    for c in ID_LISTS:
+        rows.append(f"('{c}', 'sequence', 50, NULL)" if c in present_cols else f"('{c}', 'absent', NULL, NULL)")
+    for c in DENSE_LISTS:
+        if c not in present_cols:
+            rows.append(f"('{c}', 'absent', NULL, NULL)")
+    dense = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CASE WHEN dims IS NOT NULL AND LEN(dims) = 1 AND {str(c not in DENSE_PAIRS).upper()} "
+        f"THEN 'embedding' ELSE 'dense_seq' END AS feature_type, "
+        f"CASE WHEN dims IS NOT NULL AND LEN(dims) = 1 AND {str(c not in DENSE_PAIRS).upper()} THEN NULL ELSE 50 END AS max_len, "
+        f"CASE WHEN dims IS NOT NULL AND LEN(dims) = 1 AND {str(c not in DENSE_PAIRS).upper()} THEN dims[1] END AS dim, "
+        + (f"'{DENSE_PAIRS[c]}'" if c in DENSE_PAIRS else "CAST(NULL AS VARCHAR)") + " AS paired_with "
+        f"FROM (SELECT LIST_DISTINCT(LIST(LEN({c})) FILTER (WHERE LEN({c}) > 0)) AS dims FROM impression_log)"
+        for c in DENSE_LISTS if c in present_cols)
+    return f"""
+SELECT column_name, feature_type, CAST(max_len AS INTEGER) AS max_len, CAST(dim AS INTEGER) AS dim,
+       CAST(NULL AS VARCHAR) AS paired_with
+FROM (VALUES {", ".join(rows)}) t(column_name, feature_type, max_len, dim)
+UNION ALL
+SELECT column_name, feature_type, CAST(max_len AS INTEGER), CAST(dim AS INTEGER), paired_with FROM ({dense})
+"""
+
+
+INFER_SPEC_SQL = _infer_spec_sql()

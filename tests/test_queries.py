@@ -67,6 +67,9 @@ CASES = [
     (evaluation.metric_report, evaluation.METRIC_REPORT_SQL),
     (ads.score_high_order, ads.SCORE_HIGH_ORDER_SQL),
     (ads.feature_catalog, ads.FEATURE_CATALOG_SQL),
+    (rawlog.prepare_flat_log, rawlog.PREPARE_FLAT_LOG_SQL),
+    (rawlog.build_flat_dataset, rawlog.BUILD_FLAT_DATASET_SQL),
+    (rawlog.infer_spec, rawlog.INFER_SPEC_SQL),
     (rawlog.label_distribution, rawlog.LABEL_DISTRIBUTION_SQL),
     (rawlog.binarize_labels, rawlog.BINARIZE_LABEL_SQL),
     (rawlog.clean_ids, rawlog.CLEAN_ID_SQL),
