@@ -72,7 +72,14 @@ def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared folder and cut its lineage.
 
-    A reliable checkpoint survives executor loss, unlike a local one.
+    A reliable checkpoint survives executor loss, unlike a local one. The frame
+    is persisted while the checkpoint is written, so it is computed once rather
+    than once for the action and again for the checkpoint files.
     """
+    from pyspark import StorageLevel
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist(blocking=False)
