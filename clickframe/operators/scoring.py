@@ -136,17 +136,6 @@ def lorentz_sum(n_fields: int, dim: int) -> Column:
     return out
 
 
-def cross_pairs(n_fields: int, dim: int) -> Column:
-    """Array of structs (field_i, field_j, inner, hadamard) over pairs i<j, 1-based."""
-    items = []
-    for i in range(n_fields):
-        for j in range(i + 1, n_fields):
-            items.append(F.struct(F.lit(i + 1).alias("field_i"), F.lit(j + 1).alias("field_j"),
-                                  V.dot(f"_e{i}", f"_e{j}", dim).alias("inner"),
-                                  V.mul(f"_e{i}", f"_e{j}", dim).alias("hadamard")))
-    return F.array(*items)
-
-
 def cross_pair_rows(df: DataFrame, key: str, n_fields: int, dim: int) -> DataFrame:
     """One row per key and field pair i<j (1-based): inner product and element-wise product.
 

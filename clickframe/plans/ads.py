@@ -4,14 +4,11 @@ linear/factor parameters ``feature_params``."""
 from __future__ import annotations
 
 import hashlib
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.functions import vectors as V
-from clickframe.functions.arrays import fit_post, fit_pre
-from clickframe.functions.clean import split_tokens
 from clickframe.operators import metrics, scoring
 from clickframe.operators.encode import SequenceColumn, encode_categorical, encode_sequences, hash_bucket
 from clickframe.operators.scale import apply_affine, approx_quantiles, bucketize, exact_quantiles, fit_minmax, fit_standard

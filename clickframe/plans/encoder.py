@@ -9,13 +9,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from clickframe.functions.clean import fill_value
-from clickframe.operators.encode import SequenceColumn, encode_categorical, encode_sequences
+from clickframe.operators.encode import SequenceColumn, encode_sequences
 from clickframe.operators.scale import apply_affine, fit_minmax, fit_standard
-from clickframe.operators.vocab import (Vocabulary, VOCAB_SCHEMA, _with_oov, fit_vocab, identity_vocab,
+from clickframe.operators.vocab import (Vocabulary, VOCAB_SCHEMA, fit_vocab, identity_vocab,
                                         merge_shared_groups, token_counts)
 from clickframe.plans.spec import (CATEGORICAL, DENSE_SEQ, EMBEDDING, META, NUMERIC, SEQUENCE, DatasetSpec,
                                    Feature)

@@ -6,15 +6,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickframe.functions.clean import binarize, clean_floats, clean_id, clean_id_list
 from clickframe.functions.dense import dense_pad, dense_stats, paired_align
 from clickframe.operators import profile
 from clickframe.operators.splits import split_by_time
 from clickframe.plans.build import build_dataset, with_split
-from clickframe.plans.spec import CATEGORICAL, DENSE_SEQ, EMBEDDING, META, SEQUENCE, DatasetSpec, Feature
-from clickframe.session import fresh_dir, load_table, stable_dir
+from clickframe.plans.spec import CATEGORICAL, DENSE_SEQ, EMBEDDING, SEQUENCE, DatasetSpec, Feature
+from clickframe.session import load_table, stable_dir
 
 
 def _r(a: int, b: int) -> list[int]:

@@ -1,7 +1,6 @@
 """Laws of queries whose exact output is not fixed: batches, blocks, approximate
 buckets, trained models and the history time mask."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F

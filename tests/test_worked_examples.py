@@ -1,6 +1,5 @@
 """Hand-worked examples of the operator semantics."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F
