@@ -52,7 +52,7 @@ ALLOWED_KEYS = {"model", "regularization", "min_freq"}
 
 def trial_id(settings: dict) -> str:
     """Hex digest of the canonical JSON (sorted keys, no spaces) of the settings."""
-    return hashlib.sha256(canonical(settings).encode()).hexdigest()[:32]
+    return hashlib.sha256(canonical(settings).encode()).hexdigest()
 
 
 def canonical(settings: dict) -> str:

@@ -136,3 +136,30 @@ def test_single_class_auc_is_null(spark):
     d = spark.createDataFrame([(1.0, 0.3), (1.0, 0.4)], "y double, p double").withColumn("k", F.lit(1))
     assert M.auc(d, ["k"]).collect()[0]["auc"] is None
     assert M.group_auc(d.withColumn("g", F.lit(1)), ["k"], "g").collect()[0]["gauc"] is None
+
+
+def test_encoder_load_checks_dataset_id(spark, tmp_path):
+    from clickframe.plans.encoder import Encoder, EncoderModel
+    from clickframe.plans.spec import CATEGORICAL, DatasetSpec, Feature
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "k long, f string")
+    spec = DatasetSpec("ds_one", "k", (Feature("f", CATEGORICAL),))
+    model = Encoder(spec).fit(df)
+    path = str(tmp_path / "enc")
+    model.save(path)
+    loaded = EncoderModel.load(spark, path, "ds_one")
+    assert sorted(map(tuple, loaded.transform(df).collect())) == sorted(map(tuple, model.transform(df).collect()))
+    with pytest.raises(ValueError):
+        EncoderModel.load(spark, path, "ds_two")
+
+
+def test_npz_import_rejects_pickled_arrays(spark, tmp_path):
+    import numpy as np
+    from clickframe.sources.readers import import_npz
+    folder = tmp_path / "npz"
+    folder.mkdir()
+    np.savez(folder / "good.npz", a=np.array([1, 2, 3]))
+    assert sorted(r["a"] for r in import_npz(spark, str(folder), {"a": "bigint"}).collect()) == [1, 2, 3]
+    # An object array is stored pickled; this archive is made up for the test.
+    np.savez(folder / "objects.npz", a=np.array([{"x": 1}, None], dtype=object))
+    with pytest.raises(Exception):
+        import_npz(spark, str(folder), {"a": "bigint"}).collect()
