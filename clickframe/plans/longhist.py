@@ -223,17 +223,27 @@ def attend_pair_features(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- long-history search
 
 
-def _long(spark: SparkSession, folder: str, signatures: bool = False, with_vectors: bool = True):
-    """(samples with target, exploded P rows): P = prefix with zeros dropped, indexed 0..|P|-1."""
+def _long(spark: SparkSession, folder: str, signatures: bool = False, with_vectors: bool = True,
+          dense_positions: bool = False):
+    """(samples with target, exploded P rows): P = the prefix with padding ids dropped.
+
+    With ``dense_positions`` positions index P itself (0..|P|-1); otherwise
+    they are prefix positions, which order P's items the same way and let the
+    padding be dropped after the explode by a plain filter.
+    """
     vec = vectors(spark, folder)
     lookup = E.vector_lookup(vec)
-    base = with_prefix(spark, folder).withColumn("P", drop_padding(F.col("_p"))).drop("_p")
+    base = with_prefix(spark, folder)
+    base = (base.withColumn("P", drop_padding(F.col("_p"))) if dense_positions
+            else base.withColumn("P", F.col("_p"))).drop("_p")
     base = E.attach_vector(base, lookup, "item_index", "t", DIM)
     sig = None
     if signatures:
         sig = checked_broadcast(lsh_table(vec))
         base = base.withColumn("tsig", R.signature("t", PLANES))
     ex = R.explode_history(base, KEY, "P", lookup if with_vectors else None, DIM, sig)
+    if not dense_positions:
+        ex = ex.where(F.col("id") != 0)
     return base, ex
 
 
@@ -276,7 +286,7 @@ def attend_topk(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
 
 def retrieve_multi(spark: SparkSession, folder: str, k: int = 50, recent: int = 16) -> DataFrame:
     """Hamming searches by target, recent-mean and overall-mean signatures; results oldest first."""
-    base, ex = _long(spark, folder, signatures=True)
+    base, ex = _long(spark, folder, signatures=True, dense_positions=True)
     n = base.select(KEY, F.size("P").alias("_n"))
     exn = ex.join(n, KEY)
     is_recent = F.col("pos") >= F.col("_n") - F.lit(recent)
