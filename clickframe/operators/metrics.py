@@ -128,3 +128,16 @@ def ndcg(df: DataFrame, keys: Sequence[str], group: str, tie: str, ks: Sequence[
     for o in outs[1:]:
         res = res.unionByName(o)
     return res
+
+
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Combine single-row results with disjoint columns into one row, without a join."""
+    cols = [(c, f.schema[c].dataType) for f in frames for c in f.columns]
+    parts = []
+    for f in frames:
+        mine = set(f.columns)
+        parts.append(f.select(*[F.col(c) if c in mine else F.lit(None).cast(t).alias(c) for c, t in cols]))
+    u = parts[0]
+    for q in parts[1:]:
+        u = u.unionByName(q)
+    return u.agg(*[F.first(c, ignorenulls=True).alias(c) for c, _ in cols])

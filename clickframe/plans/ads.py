@@ -697,8 +697,8 @@ def fm_score_evaluate(spark: SparkSession, folder: str) -> DataFrame:
                        V.sigmoid("logit").alias("pred"))
     path = fresh_dir(spark, "fm_predictions")
     scored.write.parquet(path)
-    pred = spark.read.parquet(path).withColumn("_k", F.lit(1))
-    ll = metrics.logloss(pred, ["_k"], "click", "pred")
-    au = metrics.auc(pred, ["_k"], "click", "pred")
-    ga = metrics.group_auc(pred, ["_k"], "userid", "click", "pred")
-    return ll.join(au, "_k").join(ga, "_k").select(F.col("n").alias("n_test"), "logloss", "auc", "gauc")
+    pred = spark.read.parquet(path)
+    ll = metrics.logloss(pred, [], "click", "pred").select(F.col("n").alias("n_test"), "logloss")
+    au = metrics.auc(pred, [], "click", "pred")
+    ga = metrics.group_auc(pred, [], "userid", "click", "pred").select("gauc")
+    return metrics.one_row(ll, au, ga).select("n_test", "logloss", "auc", "gauc")

@@ -34,13 +34,11 @@ def click_rate_slice(spark: SparkSession, folder: str) -> DataFrame:
     weights = ad_log_odds(ranked.where(F.col("split") == "train"), "adgroup_id", "y")
     test = (ranked.where(F.col("split") == "test")
             .join(weights, "adgroup_id", "left")
-            .withColumn("p", sigmoid(F.coalesce(F.col("w"), F.lit(0.0))))
-            .withColumn("_k", F.lit(1)))
-    ll = metrics.logloss(test, ["_k"])
-    au = metrics.auc(test, ["_k"])
-    ga = metrics.group_auc(test, ["_k"], "userid")
-    return (ll.join(au, "_k").join(ga, "_k")
-            .select(F.col("n").alias("n_test"), "logloss", "auc", "gauc"))
+            .withColumn("p", sigmoid(F.coalesce(F.col("w"), F.lit(0.0)))))
+    ll = metrics.logloss(test, []).select(F.col("n").alias("n_test"), "logloss")
+    au = metrics.auc(test, [])
+    ga = metrics.group_auc(test, [], "userid").select("gauc")
+    return metrics.one_row(ll, au, ga).select("n_test", "logloss", "auc", "gauc")
 
 
 CLICK_RATE_SLICE_SQL = """
