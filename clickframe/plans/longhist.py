@@ -167,8 +167,9 @@ def embed_lookup(spark: SparkSession, folder: str) -> DataFrame:
     base = with_hist(spark, folder).select("sample_id", "item_index", "hist_pre")
     base = E.attach_vector(base, lookup, "item_index", "t", DIM)
     h = E.history_vectors(base, lookup, KEY, "hist_pre", DIM, "H", keep_zeros=True)
+    # hist_pre always holds MAX_LEN ids, padding included, so H already has one entry per slot in order.
     return h.select("sample_id", F.col("t").cast("array<float>").alias("target_vec"),
-                    E.slots(F.col("H"), MAX_LEN, DIM, F.lit(0)).alias("hist_vecs"))
+                    F.transform("H", lambda x: x["vec"]).alias("hist_vecs"))
 
 
 def pool_sum(spark: SparkSession, folder: str) -> DataFrame:
