@@ -150,7 +150,3 @@ def cross_pair_rows(df: DataFrame, key: str, n_fields: int, dim: int) -> DataFra
                        F.get("_st", F.col("_p.field_i") - 1).alias("_u"), F.get("_st", F.col("_p.field_j") - 1).alias("_v"))
     return rows.select(key, "field_i", "field_j", V.dot("_u", "_v", dim).alias("inner"),
                        V.mul("_u", "_v", dim).alias("hadamard"))
-
-
-def two_tower(u, v, dim: int) -> Column:
-    return V.dot(u, v, dim)

@@ -108,11 +108,3 @@ def import_npz(spark: SparkSession, path: str, columns: Mapping[str, str],
 
     out = raw.mapInPandas(unpack, schema)
     return out
-
-
-def list_matches(spark: SparkSession, path: str) -> None:
-    """Raise when ``path`` (a file, glob or folder) matches no file."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-    except AnalysisException as e:
-        raise FileNotFoundError(f"nothing matches {path}") from e
