@@ -80,10 +80,10 @@ def grid_search(spark: SparkSession, folder: str, space: dict | None = None, lab
         model = train(parts["train"], s["model"], label, FEATURES, NUMERIC, reg=float(s["regularization"]))
         res = {}
         for split in ("valid", "test"):
-            p = predict_proba(model, parts[split], NUMERIC, [label]).withColumn("_k", F.lit(1))
-            ll = M.logloss(p, ["_k"], label, "pred").collect()[0]["logloss"]
-            au = M.auc(p, ["_k"], label, "pred").collect()[0]["auc"]
-            res[split] = (au, ll)
+            p = predict_proba(model, parts[split], NUMERIC, [label]).cache()
+            row = M.one_row(M.logloss(p, [], label, "pred").select("logloss"), M.auc(p, [], label, "pred")).collect()[0]
+            p.unpersist()
+            res[split] = (row["auc"], row["logloss"])
         rows.append((trial_id(s), canonical(s), res["valid"][0], res["valid"][1], res["test"][0], res["test"][1]))
     out = spark.createDataFrame(rows, "trial_id string, settings string, valid_auc double, valid_logloss double, "
                                       "test_auc double, test_logloss double")
