@@ -56,8 +56,11 @@ class EncoderModel:
     def vocab_name(self, f: Feature) -> str:
         return self.owners.get(f.name, f.name)
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Encode every active feature by its type; vectors pass through."""
+    def transform(self, df: DataFrame, keep=()) -> DataFrame:
+        """Encode every active feature by its type; vectors pass through.
+
+        ``keep`` names extra columns carried through unchanged (for example a split label).
+        """
         spec = self.spec
         feats = spec.active()
         filled = _apply_fill(df, feats, list(spec.labels))
@@ -79,9 +82,9 @@ class EncoderModel:
             if f.type == NUMERIC and f.normalizer:
                 shift, div = self.scalers[f.name]
                 out = out.withColumn(f.name, apply_affine(f.name, shift, div))
-        keep = [spec.key] + list(spec.passthrough) + [f.name for f in feats] + list(spec.labels)
+        wanted = [spec.key] + list(keep) + list(spec.passthrough) + [f.name for f in feats] + list(spec.labels)
         seen, cols = set(), []
-        for c in keep:
+        for c in wanted:
             if c not in seen:
                 seen.add(c)
                 cols.append(c)
