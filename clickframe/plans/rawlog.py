@@ -255,10 +255,8 @@ def prepare_log(spark: SparkSession, df: DataFrame, out: str) -> dict[str, str]:
     """Write train, valid and test Parquet folders (no timestamp), the inferred
     spec, the absent-column report and per-split read-back stats under ``out``."""
     prepared, _, _, _ = prepare_frame(df)
-    paths = {}
-    for s in ("train", "valid", "test"):
-        paths[s] = f"{out}/{s}"
-        prepared.where(F.col("split") == s).drop("split").write.mode("overwrite").parquet(paths[s])
+    prepared.write.mode("overwrite").partitionBy("split").parquet(f"{out}/data")
+    paths = split_paths(out)
     spec = infer_spec_table(spark, df)
     spec.write.mode("overwrite").parquet(f"{out}/feature_spec")
     spec.where(F.col("feature_type") == "absent").write.mode("overwrite").parquet(f"{out}/absent_columns")
@@ -278,7 +276,12 @@ def _prepared_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     if man is None or not man.get("complete"):
         prepare_log(spark, raw_log(spark, folder), out)
         _write_text(spark, f"{out}/manifest", '{"dataset_id": "flat_log", "complete": true}')
-    return {s: f"{out}/{s}" for s in ("train", "valid", "test")}
+    return split_paths(out)
+
+
+def split_paths(out: str) -> dict[str, str]:
+    """The folder of each prepared split, written partitioned by split."""
+    return {s: f"{out}/data/split={s}" for s in ("train", "valid", "test")}
 
 
 def prepare_flat_log(spark: SparkSession, folder: str) -> DataFrame:
