@@ -136,9 +136,7 @@ def close(a, b):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_query_matches_sql(spark, data_root, fn, sql, scale):
-    folder = os.path.join(data_root, scale) if scale != "odd" else os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    if not os.path.isdir(folder):
-        folder = os.path.join(data_root, "odd")
+    folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         pytest.skip("no odd tables")
     got = sorted((norm(tuple(r)) for r in fn(spark, folder).collect()), key=sort_key)
