@@ -113,10 +113,11 @@ def derive_columns(df: DataFrame, derivations) -> DataFrame:
 
 
 def derive_ad_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """cate_copy copies cate_id; event_hour is the UTC hour; age_text is age_level as text."""
+    """cate_copy copies cate_id; event_hour is the UTC hour (from epoch seconds, so the
+    session time zone does not matter); age_text is age_level as text."""
     df = derive_columns(ads(spark, folder), [
         ("cate_copy", lambda d: F.col("cate_id"), "string"),
-        ("event_hour", lambda d: F.hour("event_time"), "bigint"),
+        ("event_hour", lambda d: F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(86400)) / 3600), "bigint"),
         ("age_text", lambda d: F.col("age_level"), "string")])
     return df.select("sample_id", "cate_copy", "event_hour", "age_text")
 
@@ -182,8 +183,8 @@ FROM ad_impressions, s
 def scale_minmax_price(spark: SparkSession, folder: str) -> DataFrame:
     """Min-max fitted on September 2026 before the 25th (UTC), applied to every row."""
     df = ads(spark, folder)
-    fit_rows = df.where((F.col("event_time") >= F.lit("2026-09-01 00:00:00").cast("timestamp"))
-                        & (F.col("event_time") < F.lit("2026-09-25 00:00:00").cast("timestamp")))
+    fit_rows = df.where((F.col("event_time") >= F.lit("2026-09-01T00:00:00Z").cast("timestamp"))
+                        & (F.col("event_time") < F.lit("2026-09-25T00:00:00Z").cast("timestamp")))
     lo, rng = fit_minmax(fit_rows, ["price"])["price"]
     return df.select("sample_id", apply_affine("price", lo, rng).alias("price_scaled"))
 
