@@ -142,3 +142,17 @@ def test_query_matches_sql(spark, data_root, fn, sql, scale):
     got = sorted((norm(tuple(r)) for r in fn(spark, folder).collect()), key=sort_key)
     want = sorted((norm(tuple(r)) for r in duck(folder).sql(sql).fetchall()), key=sort_key)
     assert close(got, want), (got[:3], want[:3])
+
+
+@pytest.mark.parametrize("fn,sql", [(ads.derive_ad_columns, ads.DERIVE_COLUMN_SQL), (ads.scale_minmax_price, ads.SCALE_MINMAX_SQL)],
+                         ids=["derive_column", "scale_minmax"])
+def test_utc_results_do_not_depend_on_session_zone(spark, data_root, fn, sql):
+    folder = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = sorted((norm(tuple(r)) for r in fn(spark, folder).collect()), key=sort_key)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = sorted((norm(tuple(r)) for r in duck(folder).sql(sql).fetchall()), key=sort_key)
+    assert close(got, want)
