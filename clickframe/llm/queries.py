@@ -3,11 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickframe.llm import near_copies
+from clickframe.llm import exact_copies, mixture, near_copies, packing
 from clickframe.session import load_table
 
 
 def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies and its number of links: doc_id, class_id, links, shingles."""
     return near_copies.join_near_copies(load_table(spark, folder, "documents"))
+
+
+def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of identical texts; the lower half of the id range stands for the archive."""
+    docs = load_table(spark, folder, "documents")
+    middle = docs.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0]
+    return exact_copies.find_copies(docs, F.col("doc_id") <= F.lit(middle))
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix with source weights 1, 2, 3, repeating."""
+    return mixture.mix_sources(load_table(spark, folder, "documents"))
+
+
+def pack_token_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequence and offset of every document's tokens, in sequences of at most 4,096."""
+    return packing.pack_documents(load_table(spark, folder, "documents"))
