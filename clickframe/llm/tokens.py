@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-_KEPT_WORDS = 1_500_000
+_KEPT_WORDS = 500_000
 _MARKS = b".,;:!?#$%&*|()"
 _SPLIT = "\x00"
 
