@@ -46,14 +46,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) ^ (h >> np.uint64(17))
 
 
-def word_hashes(column: pa.Array, prefix: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-    """64-bit hashes of all words, the row offsets into them and, on request, hashes of the words' first bytes."""
+def word_hashes(column: pa.Array, heads: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """64-bit hashes of all words, the row offsets into them and hashes of the words' first bytes, for each length."""
     data, offsets = text_bytes(column)
     base, end = int(offsets[0]), int(offsets[-1])
     data, offsets = data[base:end], offsets - base
     if not len(data):
         none = np.zeros(0, np.uint64)
-        return none, np.zeros(len(offsets), np.int64), none if prefix else None
+        return none, np.zeros(len(offsets), np.int64), [none for _ in heads]
     inside = _WORD[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -63,17 +63,18 @@ def word_hashes(column: pa.Array, prefix: int = 0) -> tuple[np.ndarray, np.ndarr
     rows = np.searchsorted(starts, offsets)
     if not len(starts):
         none = np.zeros(0, np.uint64)
-        return none, rows, none if prefix else None
+        return none, rows, [none for _ in heads]
     data, inside = data[starts[0]:], inside[starts[0]:]
     starts = starts - starts[0]
     place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
     values = _POWERS[place & 1023] * (data.astype(np.uint64) + np.uint64(1))
     values[~inside] = 0
     words = mix(np.add.reduceat(values, starts))
-    if not prefix:
-        return words, rows, None
-    values[place >= prefix] = 0
-    return words, rows, mix(np.add.reduceat(values, starts) + np.uint64(1))
+    starting = []
+    for head in sorted(heads, reverse=True):
+        values[place >= head] = 0
+        starting.insert(0, mix(np.add.reduceat(values, starts) + np.uint64(head)))
+    return words, rows, starting
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
