@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickframe.llm.tables import bounded_sample
 from clickframe.llm.words import slices, word_hashes
 
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 5_000
 HEADS = (5, 7)
 BUCKET_BITS = 18
 WIDTHS = (1, 2, 3)
@@ -157,7 +157,12 @@ def train_network(buckets: np.ndarray, offsets: np.ndarray, labels: np.ndarray,
     seen = np.stack([np.bincount(buckets[languages[owner] == g, 0], minlength=1 << BUCKET_BITS) for g in range(count)], axis=1)
     net.tongues = np.log((seen + 0.1) / (seen.sum(axis=0) + 1)).astype(np.float32)
     net.tongues -= net.tongues.mean(axis=1, keepdims=True)
-    raw, guess = net.raw_scores(words, offsets), _guess(net.tongues, buckets, offsets)
+    raw, guess = np.zeros(len(labels)), np.zeros(len(labels), np.int64)
+    for a in range(0, len(labels), 100):
+        own = offsets[a:a + 101]
+        part = slice(own[0], own[-1])
+        raw[a:a + 100] = net.raw_scores(words[part], own - own[0])
+        guess[a:a + 100] = _guess(net.tongues, buckets[part], own - own[0])
     overall = _threshold(raw, labels)
     net.thresholds = np.array([_threshold(raw[guess == g], labels[guess == g])
                                if labels[guess == g].sum() >= 20 else overall for g in range(count)])
@@ -217,11 +222,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_ROWS) ->
     if not table.num_rows:
         return None
     table = table.sort_by("doc_id")
-    parts = [np.frombuffer(x, np.int32).reshape(-1, 1 + len(HEADS)) for x in table["buckets"].to_pylist()]
-    languages = table["lang"].to_pylist()
+    sizes = [x.as_buffer().size // (4 * (1 + len(HEADS))) for x in table["buckets"]]
+    buckets = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table["buckets"]])
+    languages, labels = table["lang"].to_pylist(), table["toxic"].to_numpy().astype(float)
+    del table
     names = {name: k for k, name in enumerate(sorted({x for x in languages if x is not None}))}
-    return train_network(np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])]),
-                         table["toxic"].to_numpy().astype(float), np.array([names.get(x, -1) for x in languages]))
+    return train_network(buckets.reshape(-1, 1 + len(HEADS)), np.concatenate([[0], np.cumsum(sizes)]), labels,
+                         np.array([names.get(x, -1) for x in languages]))
 
 
 def score_toxicity(docs: DataFrame, network: TextNetwork | None, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
