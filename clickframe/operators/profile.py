@@ -57,19 +57,9 @@ def audit_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     return out
 
 
-def split_stats(spark: SparkSession, paths: Mapping[str, str], batch_size: int, dense_column: str) -> DataFrame:
+def split_stats(written: DataFrame, batch_size: int, dense_column: str) -> DataFrame:
     """Per written split: rows, ceil(rows / batch_size) batches, data files and dense widths."""
-    parts = []
-    for name, path in paths.items():
-        df = spark.read.parquet(path)
-        parts.append(df.agg(
-            F.count(F.lit(1)).alias("n_samples"),
-            F.countDistinct(F.col("_metadata.file_path")).alias("n_blocks"),
-            F.array_sort(F.collect_set(F.size(dense_column).cast("int"))).alias("dense_dims"))
-            .select(F.lit(name).alias("split"), F.col("n_samples").cast("long"),
-                    F.ceil(F.col("n_samples") / F.lit(batch_size)).cast("long").alias("n_batches"),
-                    F.col("n_blocks").cast("long"), "dense_dims"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return written.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.ceil(F.count(F.lit(1)) / F.lit(batch_size)).cast("long").alias("n_batches"),
+        F.countDistinct(F.col("_metadata.file_path")).alias("n_blocks"),
+        F.array_sort(F.collect_set(F.size(dense_column).cast("int"))).alias("dense_dims"))

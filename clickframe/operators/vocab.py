@@ -147,15 +147,16 @@ def merge_shared_groups(vocab: Vocabulary, groups: Mapping[str, Sequence[str]])
     return Vocabulary(new_table.unionByName(merged), oov)
 
 
-def extend_vocab(vocab: Vocabulary, name: str, new_tokens: DataFrame, order=None) -> tuple[Vocabulary, DataFrame]:
+def extend_vocab(vocab: Vocabulary, name: str, new_tokens: DataFrame, order=None,
+                 keep_empty: bool = False) -> tuple[Vocabulary, DataFrame]:
     """Append ``new_tokens`` (column ``token``) absent from vocabulary ``name``.
 
     New tokens are numbered from the old OOV id in ``order`` (token ascending
-    by default); OOV moves to one past the last id. Returns the new vocabulary
-    and the appended rows.
+    by default); OOV moves to one past the last id. Empty tokens are missing
+    values unless ``keep_empty``. Returns the new vocabulary and the appended rows.
     """
     cur = vocab.of(name).select("token")
-    fresh = (new_tokens.where(F.col("token").isNotNull() & (F.col("token") != ""))
+    fresh = (new_tokens.where(F.col("token").isNotNull() & ((F.col("token") != "") | F.lit(keep_empty)))
              .join(cur, "token", "left_anti"))
     if "freq" not in fresh.columns:
         fresh = fresh.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))

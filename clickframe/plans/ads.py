@@ -3,7 +3,6 @@ linear/factor parameters ``feature_params``."""
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from clickframe.operators.vocab import Vocabulary, extend_vocab, fit_vocab, merg
 from clickframe.plans.build import build_dataset, with_split
 from clickframe.plans.encoder import Encoder, EncoderModel, fill_missing
 from clickframe.plans.spec import CATEGORICAL, NUMERIC, SEQUENCE, DatasetSpec, Feature, select_features
-from clickframe.session import fresh_dir, load_table, stable_dir
+from clickframe.session import fresh_dir, input_digest, load_table, stable_dir
 
 AD_COLUMNS = ["sample_id", "userid", "adgroup_id", "campaign_id", "cate_id", "brand", "pid", "age_level", "gender",
               "shopping_level", "price", "click_sequence", "cate_sequence", "click", "conversion"]
@@ -32,10 +31,6 @@ def ads(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "ad_impressions")
 
 
-def folder_digest(folder: str) -> str:
-    return hashlib.sha1(folder.encode()).hexdigest()[:10]
-
-
 def ad_spec(dataset_id: str = "ads_v1", min_freq: int = 1) -> DatasetSpec:
     """The ad dataset: nine categoricals, standardized price and two histories
     that share the adgroup and category vocabularies."""
@@ -61,7 +56,7 @@ def _parts(df: DataFrame) -> dict[str, DataFrame]:
 def build_ads(spark: SparkSession, folder: str, dataset_id: str = "ads_v1", min_freq: int = 1):
     """Build (or reuse) the encoded ad dataset; returns (encoder, parts)."""
     spec = ad_spec(dataset_id, min_freq)
-    out = stable_dir(spark, f"ads_build/{dataset_id}-mf{min_freq}-{folder_digest(folder)}")
+    out = stable_dir(spark, f"ads_build/{dataset_id}-mf{min_freq}-{input_digest(spark, folder, "ad_impressions")}")
     return build_dataset(spark, spec, _parts(ad_splits(spark, folder)), out)
 
 
@@ -324,7 +319,8 @@ def encode_user_meta(spark: SparkSession, folder: str) -> DataFrame:
     vocab = fit_vocab(train, 1, na_value="\u0000")
     for s in ("valid", "test"):
         new = counts.where(F.col("split") == s).select("token", F.col("n").alias("freq"))
-        vocab, _ = extend_vocab(vocab, "userid", new, [F.col("freq").desc(), F.col("token").asc()])
+        vocab, _ = extend_vocab(vocab, "userid", new, [F.col("freq").desc(), F.col("token").asc()],
+                                keep_empty=True)
     out = encode_categorical(df.select("sample_id", "userid"), vocab, {"userid": "userid"},
                              outputs={"userid": "user_code"})
     return out.select("sample_id", "user_code")

@@ -3,6 +3,7 @@ exact ranking metrics per model and task, the combined report and training objec
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -111,7 +112,7 @@ def evaluate(df: DataFrame, metric_names: Sequence[str], keys: Sequence[str], gr
     cols = {}
     for name in metric_names:
         base = name.split("(")[0]
-        if name not in REPORT_COLUMNS and base not in M.KNOWN_METRICS:
+        if not re.fullmatch(r"NDCG\(k=[1-9][0-9]*\)", name) and (name == "NDCG" or name not in M.KNOWN_METRICS):
             raise ValueError(f"unknown metric {name!r}")
         if base in M.GROUP_METRICS and group is None:
             raise ValueError(f"metric {name!r} needs a group column")

@@ -18,7 +18,7 @@ from clickframe.operators.splits import split_by_time as _split_by_time
 from clickframe.operators.vocab import add_pretrained, fit_vocab, identity_vocab
 from clickframe.plans.build import build_dataset, with_split
 from clickframe.plans.spec import CATEGORICAL, META, DatasetSpec, Feature
-from clickframe.session import checked_broadcast, fresh_dir, load_table, stable_dir
+from clickframe.session import checked_broadcast, fresh_dir, input_digest, load_table, stable_dir
 from clickframe.sources.readers import read_embeddings
 from clickframe.sources.writers import file_row_counts, write_blocks
 
@@ -653,10 +653,9 @@ def long_spec(dataset_id: str = "long_v1") -> DatasetSpec:
 
 
 def build_long_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    from clickframe.plans.ads import folder_digest
     df = long_splits(spark, folder)
     parts = {s: df.where(F.col("split") == s).drop("split") for s in ("train", "valid", "test")}
-    out = stable_dir(spark, f"long_build/long_v1-{folder_digest(folder)}")
+    out = stable_dir(spark, f"long_build/long_v1-{input_digest(spark, folder, "long_samples")}")
     _, written = build_dataset(spark, long_spec(), parts, out)
     return with_split(written).select("sample_id", "split", "user_index", "item_index", "pid", "hour", "seq_len", "label")
 

@@ -13,7 +13,7 @@ from clickframe.operators import profile
 from clickframe.operators.splits import split_by_time
 from clickframe.plans.build import build_dataset, with_split
 from clickframe.plans.spec import CATEGORICAL, DENSE_SEQ, EMBEDDING, SEQUENCE, DatasetSpec, Feature
-from clickframe.session import load_table, stable_dir
+from clickframe.session import input_digest, load_table, stable_dir
 
 
 def _r(a: int, b: int) -> list[int]:
@@ -251,49 +251,38 @@ def prepare_frame(df: DataFrame) -> tuple[DataFrame, list[str], list[str], list[
     return split, scalars, lists, dense
 
 
-def prepare_log(spark: SparkSession, df: DataFrame, out: str) -> dict[str, str]:
+def prepare_log(spark: SparkSession, df: DataFrame, out: str) -> None:
     """Write train, valid and test Parquet folders (no timestamp), the inferred
     spec, the absent-column report and per-split read-back stats under ``out``."""
     prepared, _, _, _ = prepare_frame(df)
     prepared.write.mode("overwrite").partitionBy("split").parquet(f"{out}/data")
-    paths = split_paths(out)
     spec = infer_spec_table(spark, df)
     spec.write.mode("overwrite").parquet(f"{out}/feature_spec")
     spec.where(F.col("feature_type") == "absent").write.mode("overwrite").parquet(f"{out}/absent_columns")
     if "user_dense_feats_61" in df.columns:
-        profile.split_stats(spark, paths, 4096, "user_dense_feats_61").write.mode("overwrite").parquet(f"{out}/split_stats")
-    return paths
+        profile.split_stats(spark.read.parquet(f"{out}/data"), 4096, "user_dense_feats_61").write.mode("overwrite").parquet(f"{out}/split_stats")
 
 
-PREPARED_COLUMNS = None
-
-
-def _prepared_paths(spark: SparkSession, folder: str) -> dict[str, str]:
-    from clickframe.plans.ads import folder_digest
+def _prepared(spark: SparkSession, folder: str) -> DataFrame:
+    """The written rows of every split that has any, with a ``split`` column."""
     from clickframe.plans.encoder import _write_text, read_manifest
-    out = stable_dir(spark, f"flat_log/{folder_digest(folder)}")
+    out = stable_dir(spark, f"flat_log/{input_digest(spark, folder, "impression_log")}")
     man = read_manifest(spark, out)
     if man is None or not man.get("complete"):
         prepare_log(spark, raw_log(spark, folder), out)
         _write_text(spark, f"{out}/manifest", '{"dataset_id": "flat_log", "complete": true}')
-    return split_paths(out)
-
-
-def split_paths(out: str) -> dict[str, str]:
-    """The folder of each prepared split, written partitioned by split."""
-    return {s: f"{out}/data/split={s}" for s in ("train", "valid", "test")}
+    return spark.read.parquet(f"{out}/data")
 
 
 def prepare_flat_log(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared rows of every split, read back from the written folders."""
-    paths = _prepared_paths(spark, folder)
-    df = with_split({s: spark.read.parquet(p) for s, p in paths.items()})
+    df = _prepared(spark, folder)
     first = ["log_id", "split", "label"]
     return df.select(*first, *[c for c in df.columns if c not in first])
 
 
 def split_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.split_stats(spark, _prepared_paths(spark, folder), 4096, "user_dense_feats_61")
+    return profile.split_stats(_prepared(spark, folder), 4096, "user_dense_feats_61")
 
 
 def flat_spec(columns: list[str], dataset_id: str = "flat_v1") -> DatasetSpec:
@@ -313,11 +302,10 @@ def flat_spec(columns: list[str], dataset_id: str = "flat_v1") -> DatasetSpec:
 
 def build_flat_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the prepared train split and write every split encoded (reused when finished)."""
-    from clickframe.plans.ads import folder_digest
-    paths = _prepared_paths(spark, folder)
-    parts = {s: spark.read.parquet(p) for s, p in paths.items()}
+    prepared = _prepared(spark, folder)
+    parts = {s: prepared.where(F.col("split") == s).drop("split") for s in ("train", "valid", "test")}
     spec = flat_spec(parts["train"].columns)
-    out = stable_dir(spark, f"flat_build/{spec.dataset_id}-{folder_digest(folder)}")
+    out = stable_dir(spark, f"flat_build/{spec.dataset_id}-{input_digest(spark, folder, "impression_log")}")
     _, written = build_dataset(spark, spec, parts, out)
     df = with_split(written)
     cats = [f.name for f in spec.features if f.type == CATEGORICAL]

@@ -65,7 +65,7 @@ def best_steps(log: DataFrame, patience: int = 2, min_delta: float = 1e-6, facto
 
     Each evaluation short of best + min_delta multiplies the rate by ``factor``
     (floor ``min_lr``); ``patience`` misses in a row stop the trial. A NaN
-    value is never an improvement. Runs as a fold over each trial's sorted log.
+    value is never an improvement; a trial without validation rows has nulls. Runs as a fold over each trial's sorted log.
     """
     valid = log.where(F.col("split") == "valid")
     per_step = valid.groupBy("expid", "step").agg(
@@ -88,6 +88,7 @@ def best_steps(log: DataFrame, patience: int = 2, min_delta: float = 1e-6, facto
         return F.when(acc["stopped"], acc).otherwise(nxt)
 
     res = seq.select("expid", F.aggregate("_s", init, step).alias("r"))
+    res = log.select("expid").distinct().join(res, "expid", "left")
     return res.select("expid", F.col("r.best_step").cast("long").alias("best_step"),
                       F.when(F.col("r.best") == float("-inf"), F.lit(None)).otherwise(F.col("r.best")).alias("best_value"),
                       F.col("r.stop_step").cast("long").alias("stop_step"), F.col("r.lr").alias("final_lr"))

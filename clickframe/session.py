@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -35,7 +36,7 @@ def shared_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
     master = sc.master or ""
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running clickframe jobs")
     folder = tempfile.mkdtemp(prefix="clickframe-")
     sc.setCheckpointDir(folder)
@@ -49,8 +50,21 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def stable_dir(spark: SparkSession, label: str) -> str:
-    """A folder under the shared folder that is the same on every run (for reusable builds)."""
-    return _join(shared_dir(spark), label)
+    """A folder that is the same in every session, for builds and result tables that later sessions reuse.
+
+    It lies in ``spark.clickframe.output.dir``, else in ``spark.checkpoint.dir`` itself; Spark's own checkpoints go to
+    a new subfolder of it in each session.
+    """
+    base = spark.conf.get("spark.clickframe.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return _join(base or shared_dir(spark), label)
+
+
+def input_digest(spark: SparkSession, folder: str, name: str) -> str:
+    """A short digest of a table's path and of its files' names, sizes and times; new data changes it."""
+    files = load_table(spark, folder, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return hashlib.sha1(f"{folder} {name} {found[0]} {found[1]}".encode()).hexdigest()[:12]
 
 
 def _join(base: str, name: str) -> str:
