@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickframe.llm.tables import bounded_sample
 from clickframe.llm.words import slices, word_hashes
 
-SAMPLE_ROWS = 5_000
+SAMPLE_ROWS = 4_000
 HEADS = (5, 7)
 BUCKET_BITS = 18
 WIDTHS = (1, 2, 3)
