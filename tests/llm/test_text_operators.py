@@ -95,11 +95,14 @@ def test_mix_meets_its_targets(docs, nothing):
     rows = mixture.mix_sources(docs).collect()
     assert sorted((r.doc_id, r.size) for r in rows) == sorted(
         (r.doc_id, len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))) for r in docs.collect())
-    taken = collections.Counter()
+    taken, sums = collections.Counter(), {}
     for r in rows:
         assert 0 <= r.taken <= 3 * r.size and (not r.size or r.taken % r.size == 0)
         taken[r.target] += r.taken
-    assert all(abs(target - n) <= 5 for target, n in taken.items())
+        reached = sums.setdefault(r.target, {r.target // r.source_size * r.source_size})
+        reached |= {n + r.size for n in reached}
+    for target, n in taken.items():
+        assert abs(n - target) <= min(abs(best - target) for best in sums[target]) + 3
     assert sorted(rows) == sorted(mixture.mix_sources(docs).collect())
     assert mixture.mix_sources(nothing).count() == 0
     assert mixture.share_targets([10, 1, 100], [1, 2, 3]) == [27.0, 3.0, 81.0]
