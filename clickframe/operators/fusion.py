@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickframe.functions import vectors as V
-from clickframe.session import checked_broadcast
 
 USAGES = ("init", "sum", "concat")
 
@@ -58,7 +57,7 @@ def attach_ffm(df: DataFrame, factors: DataFrame, fields: Sequence[str], dim: in
                tokens: dict[str, Column] | None = None) -> DataFrame:
     """Add ``_f{i}_{j}``: field i's token vector meant for field j (zeros when absent)."""
     tokens = dict(tokens or {})
-    fac = checked_broadcast(factors.select("field", "token", "other_field", "factor"))
+    fac = factors.select("field", "token", "other_field", "factor")
     out = df
     for i, f in enumerate(fields):
         tok = tokens.get(f, F.col(f).cast("string"))

@@ -10,25 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickframe.functions.arrays import fit_post, fit_pre, tail
-from clickframe.operators.ordering import rank_within
+from clickframe.operators.ordering import running_total
 
 
 def build_history(events: DataFrame, user: str, item: str, order: list[str], is_event) -> tuple[DataFrame, DataFrame]:
     """Per-user event arrays and, per row, how many events came strictly before it.
 
-    ``is_event`` marks rows that enter the history. With r_all the row's rank
-    among its user's rows and r_cls its rank among rows of the same class,
-    events before an event row = r_cls - 1 and before any other row =
-    r_all - r_cls. Both ranks are distributed, so a heavy user is split.
+    ``is_event`` marks rows that enter the history. ``seq_len`` is the running
+    number of events without the row itself; a heavy user is split over ranges.
     """
     ev = F.col(is_event) if isinstance(is_event, str) else is_event
-    rows = events.withColumn("_ev", ev.cast("boolean"))
+    rows = events.withColumn("_ev", F.coalesce(ev.cast("long"), F.lit(0)))
     order_cols = [F.col(c).asc() for c in order]
-    r_all = rank_within(rows, [user], order_cols, "_r_all")
-    r_cls = rank_within(r_all, [user, "_ev"], order_cols, "_r_cls")
-    seq_len = F.when(F.col("_ev"), F.col("_r_cls") - 1).otherwise(F.col("_r_all") - F.col("_r_cls")).cast("long")
-    per_row = r_cls.withColumn("seq_len", seq_len).drop("_r_all", "_r_cls", "_ev")
-    hist = (rows.where(F.col("_ev"))
+    per_row = running_total(rows, [user], order_cols, "_ev", "seq_len").withColumn(
+        "seq_len", F.col("seq_len") - F.col("_ev")).drop("_ev")
+    hist = (rows.where(F.col("_ev") == 1)
             .groupBy(user).agg(F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(item).alias("_it"))))
                                .alias("_h"))
             .select(user, F.transform("_h", lambda x: x["_it"]).alias("full_item_seq")))

@@ -4,10 +4,9 @@ Every metric takes a table with key columns (for example model and task), a
 label column ``y`` (positive when above 0.5) and a score column ``p``, and
 returns one row per key. All are exact.
 
-AUC collapses rows to one row per distinct score, then counts the negatives
-below each score as (negatives in lower score buckets) + (negatives below it
-within its bucket). Buckets are a monotone function of the score, so the
-in-bucket window runs in parallel and a heavy group is spread over buckets.
+AUC collapses rows to one row per distinct score and takes the running number of
+negatives over these. Ranges of scores follow the data, so neither a heavy group
+nor scores that all lie close together end up in one task.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickframe.operators.joins import join_on
-from clickframe.operators.ordering import rank_within
+from clickframe.operators.ordering import rank_within, running_total
 
 EPS_CLIP = 1e-7
-SCORE_BUCKETS = 1024
 KNOWN_METRICS = ("logloss", "binary_crossentropy", "AUC", "gAUC", "avgAUC", "MRR", "NDCG")
 GROUP_METRICS = ("gAUC", "avgAUC", "MRR", "NDCG")
 
@@ -47,24 +45,14 @@ def logloss(df: DataFrame, keys: Sequence[str], y: str = "y", p: str = "p") -> D
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(row_logloss(y, p)).alias("logloss"))
 
 
-def _bucket(s: Column) -> Column:
-    return F.floor(F.least(F.greatest(s, F.lit(0.0)), F.lit(1.0)) * F.lit(SCORE_BUCKETS)).cast("long")
-
-
 def auc_parts(df: DataFrame, keys: Sequence[str], y: str = "y", p: str = "p") -> DataFrame:
     """Per key: P, N and the pair count numerator (ties counted one half)."""
     keys = list(keys)
     pos = (F.col(y) > F.lit(0.5)).cast("long")
     d = (df.select(*keys, F.col(p).alias("_s"), pos.alias("_y"))
          .groupBy(*keys, "_s")
-         .agg(F.sum("_y").alias("_pc"), F.sum(F.lit(1) - F.col("_y")).alias("_nc"))
-         .withColumn("_b", _bucket(F.col("_s"))))
-    bt = d.groupBy(*keys, "_b").agg(F.sum("_nc").alias("_bn"))
-    w_b = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bt = bt.withColumn("_nb", F.coalesce(F.sum("_bn").over(w_b), F.lit(0))).drop("_bn")
-    d = join_on(d, bt, keys + ["_b"])
-    w_in = Window.partitionBy(*keys, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_below", F.col("_nb") + F.coalesce(F.sum("_nc").over(w_in), F.lit(0)))
+         .agg(F.sum("_y").alias("_pc"), F.sum(F.lit(1) - F.col("_y")).alias("_nc")))
+    d = running_total(d, keys, [F.col("_s").asc()], "_nc", "_upto").withColumn("_below", F.col("_upto") - F.col("_nc"))
     return d.groupBy(*keys).agg(
         F.sum(F.col("_pc").cast("double") * (F.col("_below").cast("double") + F.lit(0.5) * F.col("_nc"))).alias("_num"),
         F.sum("_pc").alias("P"), F.sum("_nc").alias("N"))

@@ -1,92 +1,103 @@
-"""Exact global ranks and per-group ranks without a single-partition window.
+"""Exact running totals, ranks and cuts of an ordered table of any size.
 
-Rows are range-partitioned on the full sort key (tie-breaker included), sorted
-within each range and numbered locally. The numbering is fixed by a reliable
-checkpoint, the per-range row counts (one small row per partition) are
-prefix-summed on the driver, and each row adds its range's offset. A hot key
-spreads over as many ranges as its rows need, so no task holds a whole group.
+Rows are range-partitioned on group, order and tie-breaker, so that a heavy group spreads over as many ranges as its
+rows need. Every range is summed on its own, and takes over what its first group holds in the ranges before it. The
+ranges are fixed by a reliable checkpoint; keep only the columns that are needed in the tables given here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickframe.operators.joins import join_on
 from clickframe.session import reliable_checkpoint
 
-_LOCAL_BITS = 33
-_LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
+def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: str | None = None,
+                  name: str = "_total") -> DataFrame:
+    """Add ``name`` = the sum of ``weight`` over the row's ``by`` group up to and including the row, in ``order``.
 
-def _partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(n, 1)
-
-
-def global_positions(df: DataFrame, order: Sequence[Column], name: str = "_pos",
-                     num_partitions: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``name`` = 1-based position of each row in ``order``; also return N.
-
-    ``order`` must be a total order up to rows that are identical in every
-    column the caller keeps, otherwise positions among ties are arbitrary.
+    Without a weight every row counts as 1, which gives its place in the group, from 1. ``order`` must tell apart the
+    rows of a group that differ. Null keys form a group of their own.
+    """
+    groups = list(by) or ["_all"]
+    rows = df if by else df.withColumn("_all", F.lit(0))
+    amount = F.col(weight) if weight else F.lit(1)
+    ranged = reliable_checkpoint(
+        rows.repartitionByRange(*(F.col(g).asc_nulls_first() for g in groups), *order)
+        .withColumn("_range", F.spark_partition_id()))
+    slots = [*groups, "_range"]
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a range's first group can have begun in an earlier range, so at most one row per range is left.
+    begun = (ranged.groupBy(*slots).agg(F.sum(amount).alias("_sum"))
+             .withColumn("_before", F.sum("_sum").over(earlier)).where("_before != 0").select(*slots, "_before"))
+    within = Window.partitionBy(*slots).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn(name, F.sum(amount).over(within))
+    out = join_on(summed, F.broadcast(begun), slots, "left")
+    return out.withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop("_before", "_range", "_all")
+
+
+def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "_rank") -> DataFrame:
+    """Add ``name`` = the row's place (from 1) inside its ``by`` group, in ``order``; a heavy group is split."""
+    return running_total(df, by, order, name=name)
+
+
+def values_at(counts: DataFrame, order: Sequence[str], number: str, positions: Sequence[int]) -> dict[int, Row]:
+    """The rows of a table of distinct values that hold the given positions (from 1) of the table they count.
+
+    ``number`` says how often a value occurs. Each row found has ``_end``, the last position that its value holds.
     """
-    n_parts = num_partitions or _partitions(df)
-    ranged = (df.repartitionByRange(n_parts, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = reliable_checkpoint(ranged)
-    part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    counts = sorted((r[0], r[1]) for r in ranged.groupBy(part.alias("_part")).count().collect())
-    offsets, running = [], 0
-    for p, c in counts:
-        offsets.append((int(p), running))
-        running += int(c)
-    spark = df.sparkSession
-    schema = T.StructType([T.StructField("_part", T.LongType()), T.StructField("_off", T.LongType())])
-    off_df = F.broadcast(spark.createDataFrame(offsets, schema))
-    out = (ranged.join(off_df, part == off_df["_part"], "left")
-           .withColumn(name, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(1))
-           .drop("_mid", "_part", "_off"))
-    return out, running
-
-
-# Tables at or below this many rows (counted first) are ranked with an ordinary
-# window; their largest group is then bounded by this size.
-SMALL_RANK_ROWS = 200_000
-
-
-def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "_rank",
-                small_rows: int = SMALL_RANK_ROWS) -> DataFrame:
-    """Add ``name`` = 1-based rank of each row inside its ``by`` group, in ``order``.
-
-    Equivalent to ``row_number() over (partition by by order by order)`` but
-    distributed over ranges of the combined key, so a heavy group is split.
-    A table whose counted size is at most ``small_rows`` uses the window
-    directly, which skips the range shuffle and checkpoint.
+    wanted = sorted({p for p in positions if p > 0})
+    if not wanted:
+        return {}
+    placed = running_total(counts, [], [F.col(c).asc_nulls_first() for c in order], number, "_end")
+    holds = F.lit(False)
+    for p in wanted:
+        holds |= (F.col("_end") >= p) & (F.col("_end") - F.col(number) < p)
+    rows = placed.where(holds).collect()
+    return {p: row for p in wanted for row in rows if row["_end"] - row[number] < p <= row["_end"]}
+
+
+def label_in_order(df: DataFrame, order: Sequence[Column], ends: Callable[[int], Sequence[int]], labels: Sequence[str],
+                   name: str) -> DataFrame:
+    """Add ``name`` = the label of the stretch that a row lies in, with rows in rising ``order`` (null first).
+
+    ``ends`` gives the last position of every stretch but the last, from the number of rows. The keys at these
+    positions are found from the order columns alone; all rows are then labelled by comparison and never moved. Only
+    where an end falls between rows with the same key are these rows numbered, so that the stretches have exact sizes.
     """
-    if small_rows and df.count() <= small_rows:
-        w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-    keys = [F.col(b).asc_nulls_first() for b in by]
-    pos, _ = global_positions(df, keys + list(order), "_gpos")
-    if not by:
-        return pos.withColumnRenamed("_gpos", name)
-    starts = pos.groupBy(*by).agg(F.min("_gpos").alias("_gstart"))
-    out = join_on(pos, starts, list(by))
-    return out.withColumn(name, F.col("_gpos") - F.col("_gstart") + F.lit(1)).drop("_gpos", "_gstart")
-
-
-def cut_points(n: int, first: float, second: float) -> tuple[int, int]:
-    """Cut positions for fractions: rows 1..a, a+1..b, b+1..n."""
-    import math
-    return int(math.floor(first * n)), int(math.floor(second * n))
-
-
-def split_label(pos: Column, a: int, b: int) -> Column:
-    """'train' for positions 1..a, 'valid' for a+1..b, 'test' after."""
-    return F.when(pos <= F.lit(a), "train").when(pos <= F.lit(b), "valid").otherwise("test")
+    keys = [F.unix_micros(c) if isinstance(t.dataType, T.TimestampType) else c
+            for c, t in zip(order, df.select(*order).schema, strict=True)]
+    names = [f"_k{i}" for i in range(len(keys))]
+    counts = df.select(*(k.alias(n) for k, n in zip(keys, names, strict=True))).groupBy(*names).agg(
+        F.count(F.lit(1)).alias("_n"))
+    last = list(ends(df.count()))
+    at = values_at(counts, names, "_n", last)
+    key = F.struct(*(k.alias(n) for k, n in zip(keys, names, strict=True)))
+
+    def value(row: Row) -> Column:
+        return F.struct(*(F.lit(row[n]).cast(counts.schema[n].dataType).alias(n) for n in names))
+
+    def label(reached: Sequence[Column]) -> Column:
+        found = F.lit(labels[-1])
+        for text, inside in reversed(list(zip(labels, reached, strict=False))):
+            found = F.when(inside, text).otherwise(found)
+        return found
+
+    by_key = label([key <= value(at[p]) if p in at else F.lit(False) for p in last])
+    shared = {row["_end"]: row for p, row in at.items() if row["_end"] > p}
+    if not shared:
+        return df.withColumn(name, by_key)
+    tied, before = F.lit(False), F.lit(0)
+    for row in shared.values():
+        tied |= key == value(row)
+        before = F.when(key == value(row), row["_end"] - row["_n"]).otherwise(before)
+    copies = df.where(tied).select("*", key.alias("_key"), before.alias("_start"), F.xxhash64(*df.columns).alias("_hash"),
+                                   F.monotonically_increasing_id().alias("_row"))
+    copies = running_total(copies, ["_key"], [F.col("_hash"), F.col("_row")], name="_copy")
+    by_place = label([F.col("_start") + F.col("_copy") <= p for p in last])
+    return df.where(~tied).withColumn(name, by_key).unionByName(copies.select(*df.columns, by_place.alias(name)))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickframe.operators.ordering import global_positions
+from clickframe.operators.ordering import values_at
 
 
 def _c(c) -> Column:
@@ -55,19 +56,16 @@ def apply_affine(c, shift: float, div: float, fill: float = 0.0) -> Column:
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
     """Linearly interpolated quantiles at ``probs`` over non-null, non-NaN values.
 
-    Position (N - 1) q in the ascending values, computed from an exact
-    distributed rank; only the few rows at the needed positions are collected.
+    Position (N - 1) q in the ascending values. Equal values are counted first,
+    so a frequent one is a single row; only those at the needed positions are collected.
     """
-    import math
     vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    ranked, n = global_positions(vals, [F.col("x").asc()], "_pos")
+    n = vals.count()
     if n == 0:
         return [None for _ in probs]
-    needed = set()
-    for q in probs:
-        h = (n - 1) * q
-        needed.update({int(math.floor(h)) + 1, int(math.ceil(h)) + 1})
-    got = dict(ranked.where(F.col("_pos").isin(sorted(needed))).select("_pos", "x").collect())
+    needed = {end((n - 1) * q) + 1 for q in probs for end in (math.floor, math.ceil)}
+    counts = vals.groupBy("x").agg(F.count(F.lit(1)).alias("_n"))
+    got = {p: row["x"] for p, row in values_at(counts, ["x"], "_n", needed).items()}
     out = []
     for q in probs:
         h = (n - 1) * q

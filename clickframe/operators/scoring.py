@@ -16,23 +16,19 @@ from pyspark.sql import functions as F
 
 from clickframe.functions.clean import split_tokens
 from clickframe.functions import vectors as V
-from clickframe.session import BROADCAST_ROW_LIMIT
 
 
 def attach_params(df: DataFrame, params: DataFrame, fields: Sequence[str], dim: int,
-                  tokens: Mapping[str, Column] | None = None, param_rows: int | None = None) -> DataFrame:
+                  tokens: Mapping[str, Column] | None = None) -> DataFrame:
     """Add ``_w{i}`` (weight, 0 when absent) and ``_e{i}`` (factor, zeros when absent) per field.
 
     A field's token is its stored value as text, compared exactly; null adds nothing.
     """
     tokens = dict(tokens or {})
-    n = param_rows if param_rows is not None else params.count()
     out = df
     for i, f in enumerate(fields):
         p = params.where(F.col("field") == F.lit(f)).select(
             F.col("token").alias(f"_pt{i}"), F.col("weight").alias(f"_pw{i}"), F.col("factor").alias(f"_pe{i}"))
-        if n <= BROADCAST_ROW_LIMIT:
-            p = F.broadcast(p)
         tok = tokens.get(f, F.col(f).cast("string"))
         out = out.withColumn(f"_tk{i}", tok)
         out = out.join(p, out[f"_tk{i}"] == p[f"_pt{i}"], "left")
@@ -42,10 +38,6 @@ def attach_params(df: DataFrame, params: DataFrame, fields: Sequence[str], dim:
     return out
 
 
-def drop_params(df: DataFrame, n_fields: int) -> DataFrame:
-    return df.drop(*[f"_w{i}" for i in range(n_fields)], *[f"_e{i}" for i in range(n_fields)])
-
-
 def linear_part(n_fields: int) -> Column:
     out = F.lit(0.0)
     for i in range(n_fields):
@@ -54,15 +46,12 @@ def linear_part(n_fields: int) -> Column:
 
 
 def sequence_weight_sum(df: DataFrame, key: str, column: str, params: DataFrame, field: str,
-                        splitter: str = "^", param_rows: int | None = None) -> DataFrame:
+                        splitter: str = "^") -> DataFrame:
     """Per key: the summed ``field`` weights of every non-empty token of ``column``.
 
     Rows sharing ``key`` must be copies; sequences are scored once per key.
     """
-    n = param_rows if param_rows is not None else params.count()
     p = params.where(F.col("field") == F.lit(field)).select(F.col("token"), F.col("weight").alias("_sw"))
-    if n <= BROADCAST_ROW_LIMIT:
-        p = F.broadcast(p)
     toks = (df.select(key, column).dropDuplicates([key])
             .select(key, F.explode(split_tokens(F.col(column), splitter)).alias("token"))
             .where(F.col("token") != ""))

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickframe.operators.ordering import global_positions, rank_within
+from clickframe.operators.ordering import label_in_order, rank_within
+
+SPLITS = ("train", "valid", "test")
 
 
 def _size(n: int, size: float) -> int:
@@ -17,15 +19,14 @@ def _size(n: int, size: float) -> int:
 
 def split_sequential(df: DataFrame, order: Sequence[Column], valid_size: float = 0.1,
                      test_size: float = 0.1, name: str = "split") -> DataFrame:
-    """Test is the tail of ``order``, validation the block before it, the rest train.
+    """Test is the tail in rising ``order``, validation the block before it, the rest train.
 
     A size below 1 is ``floor(N * size)`` of all N rows, otherwise a row count.
     """
-    ranked, n = global_positions(df, order, "_pos")
-    n_test, n_valid = _size(n, test_size), _size(n, valid_size)
-    a, b = n - n_test - n_valid, n - n_test
-    return ranked.withColumn(name, F.when(F.col("_pos") <= a, "train")
-                             .when(F.col("_pos") <= b, "valid").otherwise("test")).drop("_pos")
+    def ends(n: int) -> tuple[int, int]:
+        n_test, n_valid = _size(n, test_size), _size(n, valid_size)
+        return n - n_test - n_valid, n - n_test
+    return label_in_order(df, order, ends, SPLITS, name)
 
 
 def seeded_order(key, seed: int) -> Column:
@@ -37,16 +38,13 @@ def seeded_order(key, seed: int) -> Column:
 def split_random(df: DataFrame, key: str, seed: int, valid_size: float = 0.1, test_size: float = 0.1,
                  name: str = "split") -> DataFrame:
     """Exact-size split over a seeded permutation of ``key``."""
-    return split_sequential(df, [seeded_order(key, seed).asc(), F.col(key).asc()], valid_size, test_size, name)
+    return split_sequential(df, [seeded_order(key, seed), F.col(key)], valid_size, test_size, name)
 
 
 def split_by_time(df: DataFrame, order: Sequence[Column], train: float = 0.8, valid: float = 0.1,
                   name: str = "split") -> DataFrame:
     """Positions up to floor(train N) are train, up to floor((train + valid) N) valid."""
-    ranked, n = global_positions(df, order, "_pos")
-    a, b = int(math.floor(train * n)), int(math.floor((train + valid) * n))
-    return ranked.withColumn(name, F.when(F.col("_pos") <= a, "train")
-                             .when(F.col("_pos") <= b, "valid").otherwise("test")).drop("_pos")
+    return label_in_order(df, order, lambda n: (math.floor(train * n), math.floor((train + valid) * n)), SPLITS, name)
 
 
 def shuffle_batches(df: DataFrame, key: str, eval_order: Sequence[str], batch_size: int, seed: int,

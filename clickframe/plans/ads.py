@@ -46,7 +46,7 @@ def ad_spec(dataset_id: str = "ads_v1", min_freq: int = 1) -> DatasetSpec:
 
 def ad_splits(spark: SparkSession, folder: str) -> DataFrame:
     """All rows with a split column: the last 10% by sample_id test, the 10% before valid."""
-    return split_sequential(ads(spark, folder).select(*AD_COLUMNS), [F.col("sample_id").asc()], 0.1, 0.1)
+    return split_sequential(ads(spark, folder).select(*AD_COLUMNS), [F.col("sample_id")], 0.1, 0.1)
 
 
 def _parts(df: DataFrame) -> dict[str, DataFrame]:
@@ -527,21 +527,20 @@ def feature_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_base(spark: SparkSession, folder: str, with_sequence: bool = False,
-                 rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
+                 rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     params = load_table(spark, folder, "feature_params")
-    n = params.count()
     cols = ["sample_id", *PARAM_FIELDS] + (["click_sequence"] if with_sequence else [])
     if rows is not None:
         cols += [c for c in ("userid", "click") if c not in cols]
     src = rows if rows is not None else ads(spark, folder)
-    df = scoring.attach_params(src.select(*cols), params, PARAM_FIELDS, FACTOR_DIM, param_rows=n)
-    return df, params, n
+    df = scoring.attach_params(src.select(*cols), params, PARAM_FIELDS, FACTOR_DIM)
+    return df, params
 
 
 def score_lr(spark: SparkSession, folder: str) -> DataFrame:
     """Bias 0 + one weight per field token + the adgroup weights of every click_sequence token."""
-    df, params, n = _scored_base(spark, folder, with_sequence=True)
-    seqw = scoring.sequence_weight_sum(df, "sample_id", "click_sequence", params, "adgroup_id", param_rows=n)
+    df, params = _scored_base(spark, folder, with_sequence=True)
+    seqw = scoring.sequence_weight_sum(df, "sample_id", "click_sequence", params, "adgroup_id")
     out = df.join(seqw, "sample_id", "left")
     logit = scoring.linear_part(len(PARAM_FIELDS)) + F.coalesce(F.col("_seqw"), F.lit(0.0))
     return out.select("sample_id", logit.alias("logit")).withColumn("pred", V.sigmoid("logit"))
@@ -607,7 +606,7 @@ SELECT a.sample_id, st.stacked, FLATTEN(st.stacked) AS flat FROM ad_impressions
 
 
 def _fm_frame(spark: SparkSession, folder: str, rows: DataFrame | None = None) -> DataFrame:
-    df, _, _ = _scored_base(spark, folder, rows=rows)
+    df, _ = _scored_base(spark, folder, rows=rows)
     bi, pair = scoring.fm_terms(len(PARAM_FIELDS), FACTOR_DIM)
     return df.withColumn("bi_interaction", bi).withColumn("logit", scoring.linear_part(len(PARAM_FIELDS)) + pair)
 
@@ -619,7 +618,7 @@ def score_fm(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_field_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """Pair products weighted per field pair by r(i, j) = 1 / (i + j)."""
-    df, _, _ = _scored_base(spark, folder)
+    df, _ = _scored_base(spark, folder)
     logit = scoring.linear_part(len(PARAM_FIELDS)) + scoring.pair_weighted(len(PARAM_FIELDS), FACTOR_DIM,
                                                                           lambda i, j: 1.0 / (i + j))
     return df.select("sample_id", logit.alias("logit")).withColumn("pred", V.sigmoid("logit"))
@@ -627,7 +626,7 @@ def score_field_weighted(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_high_order(spark: SparkSession, folder: str) -> DataFrame:
     """Sums of products over all field subsets of orders 2..5, plus the linear part."""
-    df, _, _ = _scored_base(spark, folder)
+    df, _ = _scored_base(spark, folder)
     o = scoring.high_order_terms(len(PARAM_FIELDS), FACTOR_DIM, 5)
     logit = scoring.linear_part(len(PARAM_FIELDS)) + o[0] + o[1] + o[2] + o[3]
     return df.select("sample_id", o[0].alias("o2"), o[1].alias("o3"), o[2].alias("o4"), o[3].alias("o5"),
@@ -635,20 +634,20 @@ def score_high_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_lorentz(spark: SparkSession, folder: str) -> DataFrame:
-    df, _, _ = _scored_base(spark, folder)
+    df, _ = _scored_base(spark, folder)
     logit = scoring.lorentz_sum(len(PARAM_FIELDS), FACTOR_DIM)
     return df.select("sample_id", logit.alias("logit")).withColumn("pred", V.sigmoid("logit"))
 
 
 def cross_fields(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sample and field pair i<j: inner product and element-wise product."""
-    df, _, _ = _scored_base(spark, folder)
+    df, _ = _scored_base(spark, folder)
     return scoring.cross_pair_rows(df, "sample_id", len(PARAM_FIELDS), FACTOR_DIM)
 
 
 def embed_assemble(spark: SparkSession, folder: str) -> DataFrame:
     """Field vectors stacked in field order, and concatenated."""
-    df, _, _ = _scored_base(spark, folder)
+    df, _ = _scored_base(spark, folder)
     vecs = [F.col(f"_e{i}").cast("array<float>") for i in range(len(PARAM_FIELDS))]
     return df.select("sample_id", F.array(*vecs).alias("stacked"), F.concat(*vecs).alias("flat"))
 

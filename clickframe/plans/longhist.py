@@ -18,7 +18,7 @@ from clickframe.operators.splits import split_by_time as _split_by_time
 from clickframe.operators.vocab import add_pretrained, fit_vocab, identity_vocab
 from clickframe.plans.build import build_dataset, with_split
 from clickframe.plans.spec import CATEGORICAL, META, DatasetSpec, Feature
-from clickframe.session import checked_broadcast, fresh_dir, input_digest, load_table, stable_dir
+from clickframe.session import fresh_dir, input_digest, load_table, stable_dir
 from clickframe.sources.readers import read_embeddings
 from clickframe.sources.writers import file_row_counts, write_blocks
 
@@ -95,7 +95,7 @@ def history_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Attributes for the 50 history slots and the target item (slot 50)."""
     h = with_hist(spark, folder).select("sample_id", F.concat("hist_pre", F.array(F.col("item_index"))).alias("_all"))
     ex = h.select("sample_id", F.posexplode("_all").alias("pos", "item"))
-    items = checked_broadcast(_items(spark, folder))
+    items = _items(spark, folder)
     j = ex.join(items, (ex["item"] == items["item_index"]) & (ex["item"] != 0), "left")
     return j.select("sample_id", F.col("pos").cast("int"), "item",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("cate_id", "brand_id", "shop_id")],
@@ -240,7 +240,7 @@ def _long(spark: SparkSession, folder: str, signatures: bool = False, with_vecto
     base = E.attach_vector(base, lookup, "item_index", "t", DIM)
     sig = None
     if signatures:
-        sig = checked_broadcast(lsh_table(vec))
+        sig = lsh_table(vec)
         base = base.withColumn("tsig", R.signature("t", PLANES))
     ex = R.explode_history(base, KEY, "P", lookup if with_vectors else None, DIM, sig)
     if not dense_positions:
@@ -623,7 +623,7 @@ CAST((SELECT MAX(item_index) + 1 FROM long_samples) AS BIGINT) AS oov_id FROM lo
 
 
 def long_splits(spark: SparkSession, folder: str) -> DataFrame:
-    return _split_by_time(samples(spark, folder), [F.col("ts").asc(), F.col("sample_id").asc()], 0.8, 0.1)
+    return _split_by_time(samples(spark, folder), [F.col("ts"), F.col("sample_id")], 0.8, 0.1)
 
 
 def split_by_time(spark: SparkSession, folder: str) -> DataFrame:

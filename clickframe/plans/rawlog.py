@@ -247,7 +247,7 @@ def prepare_frame(df: DataFrame) -> tuple[DataFrame, list[str], list[str], list[
             cols.append(clean_floats(c, max_len=MAX_LEN).alias(c))
     ts = F.coalesce(F.col("timestamp"), F.lit(0)).alias("_ts")
     prepared = df.select(*cols, ts)
-    split = split_by_time(prepared, [F.col("_ts").asc(), F.col("log_id").asc()], 0.8, 0.1).drop("_ts")
+    split = split_by_time(prepared, [F.col("_ts"), F.col("log_id")], 0.8, 0.1).drop("_ts")
     return split, scalars, lists, dense
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickframe.functions.vectors import sigmoid
 from clickframe.operators import metrics
-from clickframe.operators.ordering import cut_points, global_positions, split_label
+from clickframe.operators.splits import split_by_time
 from clickframe.session import load_table
 
 
@@ -28,11 +28,9 @@ def click_rate_slice(spark: SparkSession, folder: str) -> DataFrame:
     ads = (load_table(spark, folder, "ad_impressions")
            .select("sample_id", "event_time", "adgroup_id", "userid",
                    F.coalesce(F.col("click"), F.lit(0.0)).alias("y")))
-    ranked, n = global_positions(ads, [F.col("event_time").asc_nulls_first(), F.col("sample_id").asc()])
-    a, b = cut_points(n, 0.8, 0.9)
-    ranked = ranked.withColumn("split", split_label(F.col("_pos"), a, b))
-    weights = ad_log_odds(ranked.where(F.col("split") == "train"), "adgroup_id", "y")
-    test = (ranked.where(F.col("split") == "test")
+    parts = split_by_time(ads, [F.col("event_time"), F.col("sample_id")], 0.8, 0.1)
+    weights = ad_log_odds(parts.where(F.col("split") == "train"), "adgroup_id", "y")
+    test = (parts.where(F.col("split") == "test")
             .join(weights, "adgroup_id", "left")
             .withColumn("p", sigmoid(F.coalesce(F.col("w"), F.lit(0.0)))))
     ll = metrics.logloss(test, []).select(F.col("n").alias("n_test"), "logloss")

@@ -1,4 +1,4 @@
-"""Session helpers: table loading, the shared work folder and checked broadcasts."""
+"""Session helpers: table loading, the shared work folder and checkpoints."""
 
 from __future__ import annotations
 
@@ -10,10 +10,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Above this many rows a lookup table is left to the planner (AQE decides at
-# runtime from real sizes); at or below it the table is broadcast outright.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
@@ -73,16 +69,6 @@ def _join(base: str, name: str) -> str:
     return base.rstrip("/") + "/" + name
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is within ``limit`` rows.
-
-    Larger tables go to the planner unchanged, which shuffles them or, with
-    adaptive execution, broadcasts them once their real size is known.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared folder and cut its lineage.
 

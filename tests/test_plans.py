@@ -4,6 +4,8 @@ evaluation, and no window without a partition key over sample tables."""
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from clickframe.plans import ads, evaluation, longhist, rawlog, slice
 
@@ -13,6 +15,13 @@ QUERIES = [slice.click_rate_slice, ads.encode_click_sequences, ads.score_fm, ads
            longhist.retrieve_multi, evaluation.metric_report, evaluation.metric_gauc, longhist.history_build]
 
 
+def windows_without_key(plan) -> list[str]:
+    """Windows of a logical plan that would sort a whole table in one task."""
+    found = [plan.simpleString(100)] if plan.nodeName() == "Window" and plan.partitionSpec().isEmpty() else []
+    children = plan.children()
+    return found + [w for i in range(children.size()) for w in windows_without_key(children.apply(i))]
+
+
 def plan_text(df) -> str:
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
@@ -20,13 +29,20 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("fn", QUERIES, ids=[q.__name__ for q in QUERIES])
 def test_plan_shape(spark, small, fn):
-    text = plan_text(fn(spark, small))
+    df = fn(spark, small)
+    text = plan_text(df)
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    for line in text.split("\n"):
-        if re.search(r"\bWindow \[", line):
-            assert not re.search(r"\], \[\], \[", line), line
+    assert not windows_without_key(df._jdf.queryExecution().optimizedPlan())
+
+
+def test_windows_without_key_are_found(spark):
+    rows = spark.range(5)
+    whole = rows.withColumn("n", F.row_number().over(Window.orderBy("id")))
+    parts = rows.withColumn("n", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert windows_without_key(whole._jdf.queryExecution().optimizedPlan())
+    assert not windows_without_key(parts._jdf.queryExecution().optimizedPlan())
 
 
 def test_pushdown_and_pruning(spark, small):
