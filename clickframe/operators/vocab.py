@@ -38,33 +38,35 @@ class Vocabulary:
         return self.table.where(F.col("vocab") == F.lit(name))
 
 
-def token_counts(df: DataFrame, scalars: Sequence[str] = (), sequences: Mapping[str, str] | None = None,
-                 lower: bool = False) -> DataFrame:
-    """Occurrences per (field, token), repeats inside a sequence included.
+def field_tokens(df: DataFrame, scalars: Sequence[str] = (), sequences: Mapping[str, str] | None = None) -> DataFrame:
+    """Rows (field, toks): the tokens of each value, repeats inside a sequence included.
 
     Scalars are cast to text and a null counts as ''; ``sequences`` maps a
-    column to its separator, and a null sequence counts as one ''. Also
-    returns ``max_len``: the most tokens in one value of the field.
+    column to its separator, and a null or empty sequence counts as one ''.
     """
-    sequences = dict(sequences or {})
     parts = []
     for c in scalars:
         tok = F.coalesce(F.col(c).cast("string"), F.lit(""))
         parts.append(F.struct(F.lit(c).alias("field"), F.array(tok).alias("toks")))
-    for c, sep in sequences.items():
-        toks = F.when(F.col(c).isNull(), F.array(F.lit(""))).otherwise(
-            F.when(F.col(c) == F.lit(""), F.array(F.lit(""))).otherwise(split_tokens(F.col(c), sep)))
+    for c, sep in (sequences or {}).items():
         if isinstance(df.schema[c].dataType, T.ArrayType):
-            toks = F.when(F.col(c).isNull() | (F.size(F.col(c)) == 0), F.array(F.lit(""))).otherwise(
-                F.transform(F.col(c), lambda x: F.coalesce(x.cast("string"), F.lit(""))))
-        parts.append(F.struct(F.lit(c).alias("field"), toks.alias("toks")))
-    long = df.select(F.explode(F.array(*parts)).alias("_f")).select("_f.field", "_f.toks")
-    if lower:
-        long = long.withColumn("toks", F.transform("toks", lambda t: F.lower(t)))
-    lens = long.groupBy("field").agg(F.max(F.size("toks")).cast("int").alias("max_len"))
-    counts = (long.select("field", F.explode("toks").alias("token"))
-              .groupBy("field", "token").agg(F.count(F.lit(1)).alias("n")))
-    return counts.join(F.broadcast(lens), "field")
+            toks = F.transform(F.col(c), lambda x: F.coalesce(x.cast("string"), F.lit("")))
+            missing = F.col(c).isNull() | (F.size(F.col(c)) == 0)
+        else:
+            toks, missing = split_tokens(F.col(c), sep), F.col(c).isNull() | (F.col(c) == F.lit(""))
+        parts.append(F.struct(F.lit(c).alias("field"), F.when(missing, F.array(F.lit(""))).otherwise(toks).alias("toks")))
+    return df.select(F.explode(F.array(*parts)).alias("_f")).select("_f.field", "_f.toks")
+
+
+def token_counts(df: DataFrame, scalars: Sequence[str] = (), sequences: Mapping[str, str] | None = None) -> DataFrame:
+    """Occurrences ``n`` per (field, token) of :func:`field_tokens`."""
+    return (field_tokens(df, scalars, sequences).select("field", F.explode("toks").alias("token"))
+            .groupBy("field", "token").agg(F.count(F.lit(1)).alias("n")))
+
+
+def longest_values(df: DataFrame, scalars: Sequence[str] = (), sequences: Mapping[str, str] | None = None) -> DataFrame:
+    """``max_len`` per field: the most tokens in one value."""
+    return field_tokens(df, scalars, sequences).groupBy("field").agg(F.max(F.size("toks")).cast("int").alias("max_len"))
 
 
 def fit_vocab(counts: DataFrame, min_freq: int | Mapping[str, int] = 1, na_value: str = "",
@@ -80,6 +82,7 @@ def fit_vocab(counts: DataFrame, min_freq: int | Mapping[str, int] = 1, na_value
                                                           for x in (F.lit(k), F.lit(v))]), F.col("field")), F.lit(1))
     else:
         floor = F.lit(min_freq)
+    counts = counts.select("field", "token", "n").persist()
     kept = counts.where(F.col("n") >= floor)
     order = [F.col("n").desc(), F.col("token").asc()]
     if max_features is None:
@@ -94,7 +97,9 @@ def fit_vocab(counts: DataFrame, min_freq: int | Mapping[str, int] = 1, na_value
                   .drop("_r", "_na"))
     table = ranked.select(F.col("field").alias("vocab"), "token", F.col("id").cast("long"),
                           F.col("n").cast("long").alias("freq"))
-    return _with_oov(table, sorted({r[0] for r in counts.select("field").distinct().collect()}))
+    names = sorted(r[0] for r in counts.select("field").distinct().collect())
+    counts.unpersist()
+    return _with_oov(table, names)
 
 
 def _with_oov(table: DataFrame, names: Sequence[str] = ()) -> Vocabulary:

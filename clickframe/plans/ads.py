@@ -12,7 +12,7 @@ from clickframe.operators import metrics, scoring
 from clickframe.operators.encode import SequenceColumn, encode_categorical, encode_sequences, hash_bucket
 from clickframe.operators.scale import apply_affine, approx_quantiles, bucketize, exact_quantiles, fit_minmax, fit_standard
 from clickframe.operators.splits import split_random, split_sequential
-from clickframe.operators.vocab import Vocabulary, extend_vocab, fit_vocab, merge_shared, token_counts
+from clickframe.operators.vocab import Vocabulary, extend_vocab, fit_vocab, longest_values, merge_shared, token_counts
 from clickframe.plans.build import build_dataset, with_split
 from clickframe.plans.encoder import Encoder, EncoderModel, fill_missing
 from clickframe.plans.spec import CATEGORICAL, NUMERIC, SEQUENCE, DatasetSpec, Feature, select_features
@@ -371,9 +371,9 @@ def vocab_extend_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts_ads(spark: SparkSession, folder: str) -> DataFrame:
-    df = ads(spark, folder)
-    return token_counts(df, ["adgroup_id"], {"click_sequence": "^", "cate_sequence": "^"}).select(
-        "field", "token", "n", "max_len")
+    columns = ["adgroup_id"], {"click_sequence": "^", "cate_sequence": "^"}
+    lengths = F.broadcast(longest_values(ads(spark, folder), *columns))  # one row per field
+    return token_counts(ads(spark, folder), *columns).join(lengths, "field").select("field", "token", "n", "max_len")
 
 
 TOKEN_COUNTS_SQL = """

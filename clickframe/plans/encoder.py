@@ -5,16 +5,19 @@ from __future__ import annotations
 
 import json
 from collections import OrderedDict
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickframe.functions.clean import fill_value
-from clickframe.operators.encode import SequenceColumn, encode_sequences
-from clickframe.operators.scale import apply_affine, fit_minmax, fit_standard
-from clickframe.operators.vocab import (Vocabulary, VOCAB_SCHEMA, fit_vocab, identity_vocab,
+from clickframe.functions.arrays import fit_post, fit_pre, or_empty
+from clickframe.functions.clean import fill_value, split_tokens
+from clickframe.operators.encode import SequenceColumn, encode_sequences, hash_bucket
+from clickframe.operators.scale import apply_affine, bucketize, exact_quantiles, fit_minmax, fit_standard
+from clickframe.operators.vocab import (Vocabulary, VOCAB_SCHEMA, fit_vocab, identity_vocab, longest_values,
                                         merge_shared_groups, token_counts)
 from clickframe.plans.spec import (CATEGORICAL, DENSE_SEQ, EMBEDDING, META, NUMERIC, SEQUENCE, DatasetSpec,
                                    Feature)
@@ -35,15 +38,35 @@ def fill_missing(df: DataFrame, columns=None) -> DataFrame:
     return df.select(*cols)
 
 
-def _apply_fill(df: DataFrame, feats, labels) -> DataFrame:
-    """Type-default fills, except features with an explicit ``fill_na`` token."""
-    explicit = [f for f in feats if f.fill_na is not None and f.type in (CATEGORICAL, SEQUENCE)]
-    out = fill_missing(df, [f.name for f in feats if f.type != META and f not in explicit] + labels)
-    for f in explicit:
-        out = out.withColumn(f.name, F.coalesce(F.col(f.name).cast("string"), F.lit(str(f.fill_na))))
+def _clean(df: DataFrame, feats: list[Feature], labels: list[str]) -> DataFrame:
+    """The same for training and later rows: fill by type, lower case, and '' for a feature's ``fill_na`` text."""
+    texts = [f for f in feats if f.type in (CATEGORICAL, SEQUENCE) and (f.lower or f.fill_na is not None)]
+    out = fill_missing(df, [f.name for f in feats if f.type != META and f not in texts] + labels)
+    for f in texts:
+        out = out.withColumn(f.name, _token(f)(F.col(f.name)) if f.type == CATEGORICAL
+                             else F.transform(_items(out, f), _token(f)))
     return out
 
 
+def _token(f: Feature) -> Callable[[Column], Column]:
+    """How a value of the feature becomes a token; '' stands for a missing one."""
+    def token(x: Column) -> Column:
+        x = F.coalesce(x.cast("string"), F.lit(""))
+        x = F.when(x == F.lit(str(f.fill_na)), "").otherwise(x) if f.fill_na is not None else x
+        return F.lower(x) if f.lower else x
+    return token
+
+
+def _items(df: DataFrame, f: Feature) -> Column:
+    """A sequence value as an array."""
+    return F.col(f.name) if isinstance(df.schema[f.name].dataType, T.ArrayType) else split_tokens(F.col(f.name), f.splitter)
+
+
+def _own_id(oov: int, missing: int) -> Callable[[Column], Column]:
+    """An integer as its own id; ids that training doesn't reach give OOV."""
+    return lambda x: F.least(F.coalesce(x.cast("long"), F.lit(missing)), F.lit(oov)).cast("long")
+
+
 @dataclass
 class EncoderModel:
     """A fitted encoder: the spec, vocabularies and scaler state."""
@@ -63,18 +86,20 @@ class EncoderModel:
         """
         spec = self.spec
         feats = spec.active()
-        filled = _apply_fill(df, feats, list(spec.labels))
-        cats = [f for f in feats if f.type == CATEGORICAL and f.remap]
-        ident = [f for f in feats if f.type == CATEGORICAL and not f.remap]
-        seqs = [f for f in feats if f.type == SEQUENCE]
-        out = filled
-        for f in cats:
-            if f.lower:
-                out = out.withColumn(f.name, F.lower(F.col(f.name).cast("string")))
-        for f in ident:
-            oov = self.vocab.oov[self.vocab_name(f)]
-            x = F.col(f.name).cast("long")
-            out = out.withColumn(f.name, F.when(x.isNotNull() & (x < F.lit(oov)), x).otherwise(F.lit(oov)))
+        out = _clean(df, feats, list(spec.labels))
+        cats = [f for f in feats if f.type == CATEGORICAL and f.remap and not f.bucket]
+        seqs = [f for f in feats if f.type == SEQUENCE and f.remap]
+        for f in feats:
+            if f.bucket == "hash":
+                out = out.withColumn(f.name, hash_bucket(f.name, f.buckets).cast("long"))
+            elif f.bucket == "quantile":
+                out = out.withColumn(f.name, bucketize(f.name, self.scalers[f.name]).cast("long"))
+            elif f.type == CATEGORICAL and not f.remap:
+                out = out.withColumn(f.name, _own_id(oov := self.vocab.oov[self.vocab_name(f)], oov)(F.col(f.name)))
+            elif f.type == SEQUENCE and not f.remap:
+                oov, fit = self.vocab.oov[self.vocab_name(f)], fit_pre if f.padding == "pre" else fit_post
+                ids = or_empty(F.transform(_items(out, f), _own_id(oov, 0)), "bigint")
+                out = out.withColumn(f.name, fit(ids, f.max_len, F.lit(0).cast("long")))
         out = encode_sequences(out, self.vocab, spec.key, [
             SequenceColumn(f.name, self.vocab_name(f), f.max_len, f.padding, f.splitter) for f in seqs],
             scalars={f.name: self.vocab_name(f) for f in cats})
@@ -96,7 +121,9 @@ class EncoderModel:
         for f in self.spec.active():
             info = {"type": f.type, "source": f.source}
             shared = f.name in self.owners and self.owners[f.name] != f.name
-            if f.type in (CATEGORICAL, SEQUENCE):
+            if f.bucket:
+                info.update(vocab_size=f.buckets, oov_idx=None, width=1)
+            elif f.type in (CATEGORICAL, SEQUENCE):
                 oov = self.vocab.oov[self.vocab_name(f)]
                 info.update(vocab_size=oov + 1, oov_idx=oov, padding_idx=0,
                             width=(f.max_len if f.type == SEQUENCE else 1))
@@ -161,16 +188,19 @@ class Encoder:
     def fit(self, train: DataFrame) -> EncoderModel:
         spec = self.spec
         feats = spec.active()
-        filled = _apply_fill(train, feats, [])
-        cats = [f for f in feats if f.type == CATEGORICAL and f.remap]
-        seqs = [f for f in feats if f.type == SEQUENCE]
-        lowered = filled
-        for f in cats + seqs:
-            if f.lower:
-                lowered = lowered.withColumn(f.name, F.lower(F.col(f.name).cast("string")))
-        counts = token_counts(lowered, [f.name for f in cats], {f.name: f.splitter for f in seqs})
-        vocab = fit_vocab(counts, {f.name: f.min_freq for f in cats + seqs})
-        vocab = Vocabulary(vocab.table.cache(), vocab.oov)
+        filled = _clean(train, feats, [])
+        cats = [f for f in feats if f.type == CATEGORICAL and f.remap and not f.bucket]
+        seqs = [f for f in feats if f.type == SEQUENCE and f.remap]
+        open_ended = {f.name: f.splitter for f in feats if f.type == SEQUENCE and f.max_len == 0}
+        if open_ended:
+            longest = dict(longest_values(filled, (), open_ended).collect())
+            spec = replace(spec, features=tuple(
+                replace(f, max_len=longest.get(f.name, 1)) if f.name in open_ended else f for f in spec.features))
+        vocab = Vocabulary(train.sparkSession.createDataFrame([], VOCAB_SCHEMA), {})
+        if cats or seqs:
+            counts = token_counts(filled, [f.name for f in cats], {f.name: f.splitter for f in seqs})
+            vocab = fit_vocab(counts, {f.name: f.min_freq for f in cats + seqs})
+            vocab = Vocabulary(vocab.table.cache(), vocab.oov)
         owners = {}
         groups = OrderedDict()
         for f in feats:
@@ -183,10 +213,12 @@ class Encoder:
             for o in others:
                 owners[o] = owner
         for f in feats:
-            if f.type == CATEGORICAL and not f.remap:
-                iv = identity_vocab(filled, f.name)
+            if f.type in (CATEGORICAL, SEQUENCE) and not f.remap and not f.bucket:
+                ids = filled.select(F.explode(_items(filled, f)).alias(f.name)) if f.type == SEQUENCE else filled
+                iv = identity_vocab(ids, f.name)
                 vocab = Vocabulary(vocab.table.unionByName(iv.table), {**vocab.oov, **iv.oov})
-        scalers = {}
+        scalers = {f.name: tuple(x for x in exact_quantiles(filled, f.name, [i / f.buckets for i in range(1, f.buckets)])
+                                 if x is not None) for f in feats if f.bucket == "quantile"}
         std_cols = [f.name for f in feats if f.type == NUMERIC and f.normalizer == "standard"]
         mm_cols = [f.name for f in feats if f.type == NUMERIC and f.normalizer == "minmax"]
         if std_cols:

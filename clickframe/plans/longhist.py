@@ -203,13 +203,8 @@ def pool_positional(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
 
 
 def attend_target(spark: SparkSession, folder: str) -> DataFrame:
-    """Softmax over scaled dot scores of each sample's history, as grouped aggregates."""
-    h = _hist_vectors(spark, folder)
-    ex = h.select("sample_id", "t", F.explode("H").alias("_x")).select("sample_id", "t", F.col("_x.vec").alias("vec"))
-    att = E.attend_rows(ex, KEY, "t", "vec", DIM, E.attention_scale(DIM))
-    out = h.select(KEY).join(att, KEY, "left")
-    return out.select(KEY, F.coalesce("attended", V.zeros(DIM)).alias("attended"),
-                      F.coalesce("score_sum", F.lit(0.0)).alias("score_sum"))
+    """Softmax over scaled dot scores of each sample's history."""
+    return E.attend(_hist_vectors(spark, folder), "t", "H", DIM, E.attention_scale(DIM)).select(KEY, "attended", "score_sum")
 
 
 def attend_pair_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,25 +219,26 @@ def attend_pair_features(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- long-history search
 
 
-def _long(spark: SparkSession, folder: str, signatures: bool = False, with_vectors: bool = True,
-          dense_positions: bool = False):
+def _long(spark: SparkSession, folder: str, carry: tuple[str, ...], signatures: bool = False,
+          with_vectors: bool = True, dense_positions: bool = False):
     """(samples with target, exploded P rows): P = the prefix with padding ids dropped.
 
-    With ``dense_positions`` positions index P itself (0..|P|-1); otherwise
+    ``carry`` names the sample's columns that its items are compared with: ``t`` and ``tsig``, the target's vector and
+    signature, or ``n``, the length of P. With ``dense_positions`` positions index P itself (0..|P|-1); otherwise
     they are prefix positions, which order P's items the same way and let the
     padding be dropped after the explode by a plain filter.
     """
     vec = vectors(spark, folder)
-    lookup = E.vector_lookup(vec)
+    lookup = E.vector_lookup(vec) if with_vectors else None
     base = with_prefix(spark, folder)
     base = (base.withColumn("P", drop_padding(F.col("_p"))) if dense_positions
-            else base.withColumn("P", F.col("_p"))).drop("_p")
-    base = E.attach_vector(base, lookup, "item_index", "t", DIM)
-    sig = None
-    if signatures:
-        sig = lsh_table(vec)
-        base = base.withColumn("tsig", R.signature("t", PLANES))
-    ex = R.explode_history(base, KEY, "P", lookup if with_vectors else None, DIM, sig)
+            else base.withColumn("P", F.col("_p"))).drop("_p").withColumn("n", F.size("P"))
+    sig = lsh_table(vec) if signatures else None
+    if with_vectors:
+        base = E.attach_vector(base, lookup, "item_index", "t", DIM)
+    if "tsig" in carry:
+        base = R.attach_signature(base, sig, "item_index", "tsig")
+    ex = R.explode_history(base, KEY, "P", lookup, DIM, sig, carry)
     if not dense_positions:
         ex = ex.where(F.col("id") != 0)
     return base, ex
@@ -257,8 +253,8 @@ def lsh_signature(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retrieve_dot(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
-    base, ex = _long(spark, folder)
-    r = R.retrieve_dot(ex, base, KEY, DIM, k)
+    base, ex = _long(spark, folder, ("t",))
+    r = R.retrieve_dot(ex, KEY, DIM, k)
     out = base.select(KEY).join(r, KEY, "left")
     return out.select(KEY, F.coalesce("topk_items", F.array().cast("array<bigint>")).alias("topk_items"),
                       F.coalesce("topk_scores", F.array().cast("array<double>")).alias("topk_scores"),
@@ -266,32 +262,30 @@ def retrieve_dot(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
 
 
 def retrieve_hamming(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
-    base, ex = _long(spark, folder, signatures=True, with_vectors=False)
-    r = R.retrieve_hamming(ex, base, KEY, k)
+    base, ex = _long(spark, folder, ("tsig",), signatures=True, with_vectors=False)
+    r = R.retrieve_hamming(ex, KEY, k)
     out = base.select(KEY).join(r, KEY, "left")
     return out.select(KEY, F.coalesce("topk_items", F.array().cast("array<bigint>")).alias("topk_items"),
                       F.coalesce("topk_distances", F.array().cast("array<int>")).alias("topk_distances"))
 
 
 def pool_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    base, ex = _long(spark, folder, signatures=True)
-    r = R.pool_collisions(ex, base, KEY, DIM, 2, 4)
+    base, ex = _long(spark, folder, ("tsig",), signatures=True)
+    r = R.pool_collisions(ex, KEY, DIM, 2, 4)
     return base.select(KEY).join(r, KEY, "left").select(KEY, F.coalesce("pooled", V.zeros(DIM)).alias("pooled"))
 
 
 def attend_topk(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
-    base, ex = _long(spark, folder)
-    r = R.attend_topk(ex, base, KEY, 4, 4, k)
+    base, ex = _long(spark, folder, ("t",))
+    r = R.attend_topk(ex, KEY, 4, 4, k)
     return base.select(KEY).join(r, KEY, "left").select(KEY, F.coalesce("attended", V.zeros(DIM)).alias("attended"))
 
 
 def retrieve_multi(spark: SparkSession, folder: str, k: int = 50, recent: int = 16) -> DataFrame:
     """Hamming searches by target, recent-mean and overall-mean signatures; results oldest first."""
-    base, ex = _long(spark, folder, signatures=True, dense_positions=True)
-    n = base.select(KEY, F.size("P").alias("_n"))
-    exn = ex.join(n, KEY)
-    is_recent = F.col("pos") >= F.col("_n") - F.lit(recent)
-    means = exn.groupBy(KEY).agg(
+    base, ex = _long(spark, folder, ("n",), signatures=True, dense_positions=True)
+    is_recent = F.col("pos") >= F.col("n") - F.lit(recent)
+    means = ex.groupBy(KEY).agg(
         *[F.avg(V.elem("vec", d)).alias(f"_o{d}") for d in range(DIM)],
         *[F.avg(F.when(is_recent, V.elem("vec", d))).alias(f"_r{d}") for d in range(DIM)])
     overall = F.array(*[F.col(f"_o{d}") for d in range(DIM)])
@@ -303,11 +297,11 @@ def retrieve_multi(spark: SparkSession, folder: str, k: int = 50, recent: int =
             F.struct(F.lit("overall").alias("query"), F.coalesce(overall, V.zeros(DIM)).alias("qv")))
         ).alias("_q")).select(KEY, "_q.query", "_q.qv")
     q = q.select(KEY, "query", R.signature("qv", PLANES).alias("qsig"))
-    d = exn.join(q, KEY).withColumn("dist", F.bit_count(F.col("sig").bitwiseXOR(F.col("qsig"))))
+    d = ex.drop("vec").join(q, KEY).withColumn("dist", F.bit_count(F.col("sig").bitwiseXOR(F.col("qsig"))))
     top = R.top_k(d, [KEY, "query"], [F.col("dist").asc(), F.col("pos").desc()], k)
-    g = top.groupBy(KEY, "query").agg(F.array_sort(F.collect_list(F.struct("pos", "id", "_n"))).alias("_t"))
+    g = top.groupBy(KEY, "query").agg(F.array_sort(F.collect_list(F.struct("pos", "id", "n"))).alias("_t"))
     g = g.select(KEY, "query", F.transform("_t", lambda x: x["id"]).alias("items"),
-                 F.transform("_t", lambda x: (x["_n"] - 1 - x["pos"]).cast("int")).alias("recency"))
+                 F.transform("_t", lambda x: (x["n"] - 1 - x["pos"]).cast("int")).alias("recency"))
     out = q.select(KEY, "query").join(g, [KEY, "query"], "left")
     return out.select(KEY, "query", F.coalesce("items", F.array().cast("array<bigint>")).alias("items"),
                       F.coalesce("recency", F.array().cast("array<int>")).alias("recency"))

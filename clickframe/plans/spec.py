@@ -13,6 +13,13 @@ FEATURE_TYPES = (CATEGORICAL, SEQUENCE, NUMERIC, META, EMBEDDING, DENSE_SEQ)
 
 @dataclass(frozen=True)
 class Feature:
+    """One feature and its treatment.
+
+    ``fill_na`` is the text that stands for a missing value; like '' it gets no id of its own. A sequence with
+    ``max_len`` 0 is as long as the longest in training. Without ``remap`` values are ids already. ``bucket`` turns a
+    categorical feature into ``buckets`` ranges of equally many training values ('quantile') or hash values ('hash').
+    """
+
     name: str
     type: str
     source: str = ""
@@ -26,8 +33,12 @@ class Feature:
     remap: bool = True
     lower: bool = False
     fill_na: object = None
+    bucket: str | None = None
+    buckets: int = 10
 
     def __post_init__(self):
+        if self.bucket not in (None, "hash", "quantile") or (self.bucket and self.type != CATEGORICAL):
+            raise ValueError(f"{self.name}: bucket is 'hash' or 'quantile', for categorical features")
         if self.type not in FEATURE_TYPES:
             raise ValueError(f"{self.name}: unknown feature type {self.type!r}")
 
