@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.functions import vectors as V
-from clickframe.functions.arrays import tail
+from clickframe.functions.arrays import fit_pre, tail
 from clickframe.operators import embeddings as E
 from clickframe.operators import retrieval as R
 from clickframe.operators.history import (asof_window, attach_prefix, build_history, drop_padding, recent_window,
@@ -604,6 +604,22 @@ def embed_align(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("id", V.or_zeros("value", DIM).alias("vec"))
 
 
+def all_item_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """Pretrained vectors by vocabulary id, those of items without samples included, and the OOV id below the latter."""
+    vec = vectors(spark, folder).select(F.col("key").cast("string").alias("token"), F.col("value").alias("vec"))
+    vocab, _ = add_pretrained(_item_vocab(spark, folder), "item_index", vec)
+    return vocab.of("item_index").join(vec, "token").select("id", "vec"), vocab.oov["item_index"]
+
+
+def sample_features(spark: SparkSession, folder: str, recent: int = 16) -> DataFrame:
+    """Numeric model inputs per sample: the target's attributes, history length and the newest items (0 for none)."""
+    df = with_prefix(spark, folder, ("sample_id", "user_index", "item_index", "seq_len", "pid", "hour"))
+    items = fit_pre(drop_padding(F.col("_p")), recent, F.lit(0).cast("long"))
+    df = df.select("*", *(items[i].alias(f"recent_{i}") for i in range(recent))).drop("_p", "user_index")
+    out = df.join(_items(spark, folder), "item_index", "left")
+    return out.select("sample_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in out.columns if c != "sample_id"))
+
+
 def vocab_identity(spark: SparkSession, folder: str) -> DataFrame:
     v = identity_vocab(samples(spark, folder), "item_index")
     oov = v.oov["item_index"]
