@@ -30,10 +30,15 @@ h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table
 """.split())
 # Elements whose content is never part of the main text.
 BESIDE = frozenset("aside dialog fieldset footer form head menu nav".split())
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|
-    complementary|contentinfo|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|
-    related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""",
-                    re.I | re.X)
+# Elements that end where the next block starts, closed or not.
+_LOOSE = frozenset("p li dt dd td th tr hr".split())
+_OWN = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_VALUES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|
+    cookies?|disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|search|
+    share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.I | re.X)
+# Whole names of what others than the author wrote.
+_OTHERS = re.compile(r"(?<!\S)(?:ads?|advert\w*|comments?|disqus|promo\w*|replies|respond|sponsor\w*)(?!\S)", re.I)
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(script|style|title|noscript|template|textarea|iframe|svg|select|button|object)\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
@@ -41,26 +46,44 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
 _SHORT, _LONG, _LINKED, _DENSE, _SPARSE = 70, 200, 0.5, 0.3, 0.1
 
 
+@dataclass(eq=False)
+class Mark:
+    """An element whose name hints at text beside the article; ``others``: at text by others than the author."""
+
+    tag: str
+    others: bool
+    article: int
+    depth: int = 1
+
+
 @dataclass
 class Block:
-    """A block's text, the characters of it that are linked, and whether it stands in an article or beside one."""
+    """A block's text, its element, the characters of it that are linked, and where it stands.
+
+    ``article`` numbers the outermost article around it, 0 if there is none; ``marks`` are the named elements around it;
+    a ``hinted`` block needs more than others to count as main text.
+    """
 
     text: str
+    tag: str
     linked: int
-    inside: bool
+    article: int
     beside: bool
+    marks: tuple[Mark, ...] = ()
+    hinted: bool = False
 
 
 def split_blocks(page: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space turned into single spaces."""
     blocks, parts, linked = [], [], 0
     link, inside, skipped, depth, at = False, 0, "", 0, 0
+    tag, marks, articles = "", (), [()]
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, inside > 0, bool(skipped)))
+            blocks.append(Block(text, tag, linked, len(articles) - 1 if inside else 0, bool(skipped), marks))
         parts, linked = [], 0
 
     for token in _TOKEN.finditer(page):
@@ -77,27 +100,63 @@ def split_blocks(page: str) -> list[Block]:
             link = not closing
         elif name in BLOCKS:
             close()
-            link = False
+            link, tag = False, "" if closing else name
             if skipped:
                 depth += (name == skipped) * (-1 if closing else 1)
                 skipped = skipped if depth else ""
-            elif not closing and name not in ("body", "html", "article", "main") and (
-                    name in BESIDE or name == "header" and not inside or _NAMES.search(token[4])
-            ) or name == "article" and not closing and _NAMES.search(token[4]):
+                continue
+            if marks:
+                for mark in marks:
+                    mark.depth += (name == mark.tag) * (-1 if closing else 1)
+                marks = tuple(mark for mark in marks if mark.depth and mark.tag not in _LOOSE)
+            if not closing and (name in BESIDE or name == "header" and not inside):
                 skipped, depth = name, 1
-            if name in ("article", "main") and not skipped:
+            elif not closing and name not in ("body", "html", "main") and not (inside and name in _OWN):
+                names = " ".join("".join(value) for value in _VALUES.findall(token[4]))
+                others = bool(_OTHERS.search(names))
+                if others or name != "article" and name not in _OWN and _NAMES.search(names):
+                    marks += (Mark(name, others, len(articles) - 1 if inside else 0),)
+            if name in ("article", "main"):
+                if not inside and not closing:
+                    articles.append(marks)
                 inside = max(0, inside + (-1 if closing else 1))
-            if skipped in ("p", "li", "dt", "dd", "td", "th", "tr", "hr") and name != skipped:
-                skipped, depth = "", 0
     parts.append(page[at:])
     close()
+    _weigh_marks(blocks, articles)
     return blocks
 
 
+def _weigh_marks(blocks: list[Block], articles: list[tuple[Mark, ...]]) -> None:
+    """Set ``beside`` and ``hinted`` by the names around each block, leaving out names of elements that hold the page's main part.
+
+    That is the longest article, where each name around it counts against it. Within an article, and on pages without
+    one, it is an element that leaves next to nothing. Names of text by others put a block beside the article. All other
+    names are a hint outside an article, and inside one they leave headings and paragraphs alone.
+    """
+    marks = {mark for block in blocks for mark in block.marks}
+    if not marks:
+        return
+    sizes, held = [0] * len(articles), dict.fromkeys(marks, 0)
+    for block in blocks:
+        if not block.beside:
+            sizes[block.article] += len(block.text)
+            for mark in block.marks:
+                held[mark] += len(block.text)
+    longest = max(range(1, len(articles)), key=lambda k: sizes[k] / 4 ** len(articles[k]), default=0)
+    void = set(articles[longest])
+    for mark in marks:
+        if mark.article or len(articles) == 1:
+            void |= {mark} if sizes[mark.article] - held[mark] < min(_LONG, held[mark]) else set()
+    for block in blocks:
+        left = [mark for mark in block.marks if mark not in void]
+        block.hinted = bool(left) and not block.article
+        block.beside |= any(mark.others or block.article and block.tag not in _OWN for mark in left)
+
+
 def main_text(page: str) -> str:
     """The article's blocks joined by two line feeds; empty if there are none."""
     blocks = split_blocks(page)
-    marked = any(block.inside and not block.beside for block in blocks)
+    marked = any(block.article and not block.beside for block in blocks)
     labels = [_decide(block, marked) for block in blocks]
     decided = [i for i, label in enumerate(labels) if label is not None]
     final = []
@@ -117,11 +176,13 @@ def _decide(block: Block, marked: bool) -> bool | None:
     if block.beside or share > _LINKED:
         return False
     if marked:
-        return block.inside
+        return block.article > 0
     if len(block.text) < _SHORT:
-        return None
+        return False if block.hinted else None
     words = block.text.lower().split()
     density = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
+    if block.hinted:
+        return len(block.text) >= _LONG and density >= _DENSE
     if density >= _DENSE or len(block.text) >= _LONG and density >= _SPARSE:
         return True
     return None if density >= _SPARSE else False

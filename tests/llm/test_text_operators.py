@@ -167,6 +167,19 @@ def test_page_text_leaves_everything_around_the_article_out():
     assert page_text.main_text(plain).endswith("\n\nShort one.") and page_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="site has-sidebar"><article>{}</article><div class="sidebar"><p>Other</p></div></div>',
+    '<div id="content" class="no-sidebar"><main>{}</main></div>',
+    '<article class="post category-social">{}</article><div id="comments"><article>I was first</article></div>',
+    '<article><div class="text-widget">{}</div><div class="share">Tweet</div></article>',
+    '<article><section id="related-work">{}</section></article>',
+    '<div class="sidebar-left">{}</div>'])
+def test_names_never_take_the_article_away(page):
+    story = "It is one of the things that we have to do. " * 8
+    text = page_text.main_text(page.format(f'<h2 id="related-work">Related work</h2><p class="notice">{story}</p>'))
+    assert text == f"Related work\n\n{story.strip()}"
+
+
 def test_url_list_and_mined_rules(spark):
     rows = [(i, f"http://h{i}.example.com/en/{i}") for i in range(40)] + [(100 + i, f"http://h.example.com/de/{i}") for i in range(40)]
     rows += [(200, "https://WWW.Example.com/en/x?q#f"), (201, "http://a.org/en/1"), (202, "http://a.org/de/1"), (203, None),
