@@ -1,13 +1,15 @@
 """Main text of web pages by block rules in two passes.
 
 The first pass decides blocks by where they stand, their share of linked text, their length and their density of stop
-words. The second gives the short blocks that stayed open the label of the nearest decided blocks.
+words. The second gives the short blocks that stayed open the label of the nearest decided blocks. An article tag speaks
+for the text in it and asks more of the text around it, unless it only marks a teaser for a story that stands elsewhere.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -154,38 +156,54 @@ def _weigh_marks(blocks: list[Block], articles: list[tuple[Mark, ...]]) -> None:
 
 
 def main_text(page: str) -> str:
-    """The article's blocks joined by two line feeds; empty if there are none."""
+    """The main text's blocks joined by two line feeds; empty if there are none."""
     blocks = split_blocks(page)
-    marked = any(block.article and not block.beside for block in blocks)
-    labels = [_decide(block, marked) for block in blocks]
+    articles: dict[int, int] = {}
+    for block in blocks:
+        if block.article and not block.beside:
+            articles[block.article] = articles.get(block.article, 0) + len(block.text)
+    around = [block for block in blocks if not block.article]
+    kept = [block for block, label in zip(around, _label(around, False), strict=True) if label]
+    story = sum(len(block.text) for block in kept)
+    if articles and (story <= max(_LONG, sum(articles.values())) or max(articles.values()) >= _LONG):
+        kept = [block for block, label in zip(blocks, _label(blocks, True), strict=True)
+                if (not block.beside and _decide_inside(block) if block.article else label)]
+    return "\n\n".join(block.text for block in kept)
+
+
+def _decide_inside(block: Block) -> bool:
+    return block.linked / len(block.text) <= _LINKED
+
+
+def _label(blocks: list[Block], strict: bool) -> list[bool]:
+    """Whether each block outside articles is main text; ``strict`` beside an article, whose label doesn't spread."""
+    labels = [_decide(block, strict) for block in blocks]
     decided = [i for i, label in enumerate(labels) if label is not None]
     final = []
     for i, label in enumerate(labels):
         if label is None:
-            before = max((k for k in decided if k < i), default=None)
-            after = min((k for k in decided if k > i), default=None)
-            near = [k for k in (before, after) if k is not None]
+            k = bisect(decided, i)
+            near = decided[max(k - 1, 0):k + 1]
             label = any(labels[k] for k in near if abs(k - i) == min(abs(k - i) for k in near))
         final.append(label)
-    return "\n\n".join(block.text for block, label in zip(blocks, final, strict=True) if label)
+    return final
 
 
-def _decide(block: Block, marked: bool) -> bool | None:
+def _decide(block: Block, strict: bool) -> bool | None:
     """True for main text, False for anything else, None for what the neighbours decide."""
-    share = block.linked / len(block.text)
-    if block.beside or share > _LINKED:
+    if block.beside or block.article or block.linked / len(block.text) > _LINKED:
         return False
-    if marked:
-        return block.article > 0
-    if len(block.text) < _SHORT:
-        return False if block.hinted else None
     words = block.text.lower().split()
     density = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    if block.hinted:
-        return len(block.text) >= _LONG and density >= _DENSE
-    if density >= _DENSE or len(block.text) >= _LONG and density >= _SPARSE:
+    if len(block.text) >= _LONG and density >= _DENSE:
         return True
-    return None if density >= _SPARSE else False
+    if block.hinted:
+        return False
+    if len(block.text) < _SHORT:
+        return None
+    if density < _SPARSE:
+        return False
+    return True if not strict and (density >= _DENSE or len(block.text) >= _LONG) else None
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

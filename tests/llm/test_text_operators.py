@@ -180,6 +180,16 @@ def test_names_never_take_the_article_away(page):
     assert text == f"Related work\n\n{story.strip()}"
 
 
+def test_page_text_finds_the_story_outside_of_articles():
+    story = "It is one of the things that we have to do. " * 8
+    page = f"<article><h3>Card</h3><p>A teaser.</p></article><div>{story}</div><article>More news</article>"
+    assert page_text.main_text(page) == story.strip()
+    page = f"<div>Home</div><article><p>{story}</p><p>xyz</p></article><div>By us</div><div>{story}</div><footer>{story}</footer>"
+    assert page_text.main_text(page).split("\n\n") == [story.strip(), "xyz", "By us", story.strip()]
+    assert page_text.main_text("<div>Home</div><article>xyz</article><div>It is what we have to do for you and for them in "
+                               "this part of the page.</div>") == "xyz"
+
+
 def test_url_list_and_mined_rules(spark):
     rows = [(i, f"http://h{i}.example.com/en/{i}") for i in range(40)] + [(100 + i, f"http://h.example.com/de/{i}") for i in range(40)]
     rows += [(200, "https://WWW.Example.com/en/x?q#f"), (201, "http://a.org/en/1"), (202, "http://a.org/de/1"), (203, None),
