@@ -3,6 +3,7 @@
 The first pass decides blocks by where they stand, their share of linked text, their length and their density of stop
 words. The second gives the short blocks that stayed open the label of the nearest decided blocks. An article tag speaks
 for the text in it and asks more of the text around it, unless it only marks a teaser for a story that stands elsewhere.
+Links count against blocks outside articles, and against an article that is mostly links next to one that isn't.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -75,23 +77,28 @@ class Block:
     hinted: bool = False
 
 
+def _plain(parts: list[str]) -> str:
+    return " ".join(html.unescape("".join(parts)).split())
+
+
 def split_blocks(page: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space turned into single spaces."""
-    blocks, parts, linked = [], [], 0
+    blocks, parts, linked = [], [], []
     link, inside, skipped, depth, at = False, 0, "", 0, 0
     tag, marks, articles = "", (), [()]
 
     def close() -> None:
         nonlocal parts, linked
-        text = " ".join(html.unescape("".join(parts)).split())
+        text = _plain(parts)
         if text:
-            blocks.append(Block(text, tag, linked, len(articles) - 1 if inside else 0, bool(skipped), marks))
-        parts, linked = [], 0
+            blocks.append(Block(text, tag, len(_plain(linked)), len(articles) - 1 if inside else 0, bool(skipped), marks))
+        parts, linked = [], []
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             parts.append(page[at:token.start()])
-            linked += link * len(parts[-1].strip())
+            if link:
+                linked.append(parts[-1])
         at = token.end()
         name, closing = (token[3] or "").lower(), token[2] == "/"
         if not name:
@@ -158,23 +165,21 @@ def _weigh_marks(blocks: list[Block], articles: list[tuple[Mark, ...]]) -> None:
 def main_text(page: str) -> str:
     """The main text's blocks joined by two line feeds; empty if there are none."""
     blocks = split_blocks(page)
-    articles: dict[int, int] = {}
+    articles, links = Counter(), Counter()
     for block in blocks:
         if block.article and not block.beside:
-            articles[block.article] = articles.get(block.article, 0) + len(block.text)
+            articles[block.article] += len(block.text)
+            links[block.article] += block.linked
     around = [block for block in blocks if not block.article]
     kept = [block for block, label in zip(around, _label(around, False), strict=True) if label]
     story = sum(len(block.text) for block in kept)
     if articles and (story <= max(_LONG, sum(articles.values())) or max(articles.values()) >= _LONG):
+        own = {k for k, size in articles.items() if links[k] <= _LINKED * size} or set(articles)
         kept = [block for block, label in zip(blocks, _label(blocks, True), strict=True)
-                if (not block.beside and _decide_inside(block) if block.article else label)]
+                if (not block.beside and block.article in own if block.article else label)]
     return "\n\n".join(block.text for block in kept)
 
 
-def _decide_inside(block: Block) -> bool:
-    return block.linked / len(block.text) <= _LINKED
-
-
 def _label(blocks: list[Block], strict: bool) -> list[bool]:
     """Whether each block outside articles is main text; ``strict`` beside an article, whose label doesn't spread."""
     labels = [_decide(block, strict) for block in blocks]

@@ -190,6 +190,15 @@ def test_page_text_finds_the_story_outside_of_articles():
                                "this part of the page.</div>") == "xyz"
 
 
+def test_page_text_keeps_linked_blocks_of_the_article():
+    story = "It is one of the things that we have to do. " * 8
+    page = f"""<article><h2><a href=x>Linked title</a></h2><p>{story}</p><ul><li><a href=y>Source one</a><li><a href=z>Source
+        two</a></ul></article><article><a href=q>Other news</a></article><div><a href=r>Imprint</a></div>"""
+    assert page_text.main_text(page).split("\n\n") == ["Linked title", story.strip(), "Source one", "Source two"]
+    coded = "".join(f"&#{ord(c):05};" for c in "ten letter")
+    assert page_text.main_text(f"<p>{story}<a href=x>{coded * 6}</a></p>") == story + "ten letter" * 6
+
+
 def test_url_list_and_mined_rules(spark):
     rows = [(i, f"http://h{i}.example.com/en/{i}") for i in range(40)] + [(100 + i, f"http://h.example.com/de/{i}") for i in range(40)]
     rows += [(200, "https://WWW.Example.com/en/x?q#f"), (201, "http://a.org/en/1"), (202, "http://a.org/de/1"), (203, None),
