@@ -1,7 +1,8 @@
 """URL filter: a list of host and path rules, and association rules for the urls that no list rule fits.
 
-The urls that the list judges serve as labelled examples. FP-growth mines combinations of url tokens that go with
-blocked urls; combinations with enough support and confidence become rules, each filed under its rarest token.
+All urls serve as examples; those that no list rule fits count as not blocked, so that a rule's confidence covers the
+whole table. FP-growth mines combinations of url tokens that go with blocked urls; combinations with enough support and
+confidence become rules, each filed under its rarest token.
 """
 
 from __future__ import annotations
@@ -74,8 +75,8 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], support: float = 0.00
     urls = urls.withColumn("rule", list_rule(F.col("host"), F.col("path"), rules))
     blocked = F.col("rule").isin([rule for rule, verdict in rules.items() if verdict == "block"])
     tokens = url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens")
-    examples = urls.where("rule is not null").select(tokens, blocked.alias("blocked"))
-    if examples.isEmpty():
+    examples = urls.select(tokens, F.coalesce(blocked, F.lit(False)).alias("blocked"))
+    if examples.where("blocked").isEmpty():
         return urls.select("page_id", "host", "path", "rule", F.lit("allow").alias("verdict"))
     mined = mine_rules(examples, support, confidence)
     open_ = urls.where("rule is null").select("url", tokens).distinct()

@@ -211,6 +211,15 @@ def test_url_list_and_mined_rules(spark):
     assert found[203] == found[204] == ("", "", None, "allow") and found[206] == ("example.com", "", None, "allow")
 
 
+def test_mined_rules_count_urls_that_no_list_rule_fits(spark):
+    rows = [(i, f"http://h{i}.example.com/en/{i}") for i in range(40)] + [(100 + i, f"http://a{i}.org/en/{i}") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    found = url_rules.judge_urls(pages, {"example.com/en/": "block"}).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == set(range(40))
+    assert {r.verdict for r in url_rules.judge_urls(pages, {"com/": "allow"}).collect()} == {"allow"}
+    assert url_rules.judge_urls(pages.limit(0), {"example.com/en/": "block"}).count() == 0
+
+
 def test_vector_search_finds_most_true_neighbours(spark):
     draw = np.random.default_rng(3)
     table = [(i, [float(x) for x in v]) for i, v in enumerate(draw.normal(size=(1500, 16)))]
