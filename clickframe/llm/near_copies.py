@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickframe.llm.tables import components
@@ -35,6 +35,11 @@ def choose_bands(similarity: float, recall: float, hashes: int) -> tuple[int, in
     return best
 
 
+def row_key() -> Column:
+    """A key of the row's doc_id and text, which tells rows apart whose doc_id is null or used twice."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text"))
+
+
 def join_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.995,
                      hashes: int = 240) -> DataFrame:
     """Link all texts whose sets of ``width``-word shingles have a Jaccard similarity of at least ``similarity``.
@@ -43,25 +48,33 @@ def join_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, r
     connected by links), links (how many other rows its text is linked with) and shingles (size of its set). A text
     without words is linked with nothing and is its own class. Repeated rows count as copies of each other.
     """
+    return link_rows(docs, width, similarity, recall, hashes).select("doc_id", "class_id", "links", "shingles")
+
+
+def link_rows(docs: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.995,
+              hashes: int = 240) -> DataFrame:
+    """What ``join_near_copies`` returns, with each row's ``row_key`` and ``first``: whether it stands for its class."""
     bands, rows = choose_bands(similarity, recall, hashes)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"),
+                       F.lower(F.coalesce("text", F.lit(""))).alias("text"))
     signed = reliable_checkpoint(docs.mapInArrow(
-        _signatures(width, bands, rows), "doc_id long, node long, shingles int, bands array<long>"))
+        _signatures(width, bands, rows), "doc_id long, row_key long, node long, shingles int, bands array<long>"))
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("shingles").alias("shingles"),
-        F.first("bands").alias("bands"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("lead"),
+        F.count(F.lit(1)).alias("copies"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands"))
 
     keys = nodes.select("node", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     near = components(keys.join(shared.drop("high"), "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
 
     size = F.greatest(F.col("shingles"), F.lit(_SMALLEST_NODE))
-    members = near.join(nodes.select("node", "doc_id", "copies", size.alias("size")), "node")
+    members = near.join(nodes.select("node", "lead.row_key", "copies", size.alias("size")), "node")
     parts = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parts"))
     bundles = int((members.agg(F.sum("size")).first()[0] or 0) / BLOCK_SHINGLES) + 1
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     members = members.join(parts, "root").withColumn("part", part).drop("size")
-    placed = (members.join(docs, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = (members.join(docs, "row_key").dropDuplicates(["row_key"])
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("root", "node", "copies", "text", "part", F.least("part", "other").alias("left"),
                       F.greatest("part", "other").alias("right"),
                       F.when(F.col("parts") > 1, F.col("root"))
@@ -71,14 +84,16 @@ def join_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, r
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
-    known = nodes.select("node", "doc_id", "copies").join(links, "node", "left").join(classes, "node", "left")
+    known = nodes.select("node", "lead", "copies").join(links, "node", "left").join(classes, "node", "left")
     known = known.withColumn("root", F.coalesce("root", "node"))
-    first = known.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    first = known.groupBy("root").agg(F.min("lead").alias("first"))
     known = known.join(first, "root").select(
-        "node", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
-    return signed.select("doc_id", "node", "shingles").join(known, "node", "left").select(
+        "node", F.col("first.doc_id").alias("class_id"), F.col("first.row_key").alias("first"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    return signed.select("doc_id", "row_key", "node", "shingles").join(known, "node", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("links", F.lit(0)).alias("links"), "shingles")
+        F.coalesce("links", F.lit(0)).alias("links"), "shingles", "row_key",
+        F.coalesce(F.col("first") == F.col("row_key"), F.lit(True)).alias("first"))
 
 
 def _signatures(width: int, bands: int, rows: int):
@@ -111,8 +126,9 @@ def _signatures(width: int, bands: int, rows: int):
                     pa.array(np.concatenate([[0], np.cumsum(np.where(size > 0, bands, 0))]).astype(np.int32)),
                     pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array(node, mask=size == 0), pa.array(size.astype(np.int32)), lists],
-                    ["doc_id", "node", "shingles", "bands"])
+                    [piece.column("doc_id"), piece.column("row_key"), pa.array(node, mask=size == 0),
+                     pa.array(size.astype(np.int32)), lists],
+                    ["doc_id", "row_key", "node", "shingles", "bands"])
     return apply
 
 

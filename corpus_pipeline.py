@@ -34,8 +34,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each class of near copies."""
-    first = near_copies.join_near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return _matching(docs, first.select(F.col("doc_id").alias("kept_id")), "left_semi").select("row.*")
+    kept = near_copies.link_rows(docs).where("first").select(F.col("row_key").alias("kept_key"))
+    rows = docs.select(F.struct("*").alias("row"), near_copies.row_key().alias("own_key"))
+    return rows.join(kept, F.col("own_key") == F.col("kept_key"), "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

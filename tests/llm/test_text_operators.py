@@ -71,6 +71,17 @@ def test_large_groups_are_compared_across_parts(spark, monkeypatch):
     assert {(r.class_id, r.links) for r in found} == {(0, 29)}
 
 
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    a, b = ([f"{x}{i}" for i in range(60)] for x in "ab")
+    texts = [(None, a), (None, [*a, "end"]), (1, [*a, "stop"]), (2, b), (3, [*b, "end"]), (3, [*a, "last"]), (None, ["c", *b]),
+             (None, ["d"] * 9), (None, ["only"])]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts], "doc_id long, text string")
+    found = sorted(((r.class_id or 0, r.links) for r in near_copies.join_near_copies(docs).collect()))
+    assert found == [(0, 0), (0, 0), *[(1, 3)] * 4, *[(2, 2)] * 3]
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(" ".join(texts[i][1]) for i in (2, 3, 7, 8))
+
+
 def test_exact_copies_keep_the_largest_id(docs, nothing):
     groups = collections.defaultdict(list)
     rows = docs.collect()
