@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickframe.llm.tables import ranks
-from clickframe.llm.tokens import WordTokenizer, default_tokenizer
-from clickframe.llm.words import slices, text_bytes
+from clickframe.llm.tokens import WORD_TOKENIZER, WordTokenizer, tokenizer_file
+from clickframe.llm.words import slices
 from clickframe.session import reliable_checkpoint
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 _GROUPS = 48
 _LARGE = 8
+# More text at once means fewer look-ups of the same word.
+_SLICE_BYTES = 24 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -37,11 +39,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS)
     def apply(batches):
         encoder = WordTokenizer.of(tokenizer)
         for batch in batches:
-            for part in slices(batch):
-                data, offsets = text_bytes(part.column("text"))
-                texts = encoder.encode([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+            for part in slices(batch, size=_SLICE_BYTES):
                 rows = [(i, k, at // 4, len(ids := text[at:at + 4 * capacity]) // 4, zlib.crc32(ids))
-                        for i, text in enumerate(x + end for x in texts)
+                        for i, text in enumerate(bytes(x) + end for x in encoder.encode(part.column("text")))
                         for k, at in enumerate(range(0, len(text), 4 * capacity))]
                 row, piece, start, length, crc = np.array(rows, np.int64).T
                 yield pa.RecordBatch.from_arrays(
@@ -59,7 +59,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     Returns the columns of ``cut_pieces`` and sequence_id and offset. Null and empty texts hold just the end id;
     repeated rows are packed as often as they occur.
     """
-    pieces = reliable_checkpoint(cut_pieces(docs, tokenizer or default_tokenizer(), capacity))
+    pieces = reliable_checkpoint(cut_pieces(docs, tokenizer or tokenizer_file(WORD_TOKENIZER), capacity))
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n

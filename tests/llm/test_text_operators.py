@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from clickframe.llm import (exact_copies, languages, mixture, near_copies, packing, page_text, quality, toxicity,
                             url_rules, vectors)
-from clickframe.llm.tokens import default_tokenizer
+from clickframe.llm.tokens import WORD_TOKENIZER, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, rank string"
 
@@ -120,7 +120,7 @@ def test_mix_meets_its_targets(docs, nothing):
 
 
 def test_packed_pieces_rebuild_every_document(docs, nothing):
-    tokenizer, want = Tokenizer.from_file(default_tokenizer()), []
+    tokenizer, want = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), []
     for row in docs.collect():
         ids = np.array([*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 1], "<u4")
         want += [(row.doc_id, k // 4096, k, len(ids[k:k + 4096]), zlib.crc32(ids[k:k + 4096].tobytes()))
