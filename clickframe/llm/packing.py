@@ -26,7 +26,7 @@ END_OF_TEXT = 1
 _GROUPS = 48
 _LARGE = 8
 # More text at once means fewer look-ups of the same word.
-_SLICE_BYTES = 24 << 20
+_SLICE_BYTES = 16 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

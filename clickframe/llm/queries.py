@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickframe.llm import exact_copies, languages, mixture, near_copies, packing, page_text, quality, toxicity, url_rules, vectors
+from clickframe.llm import (exact_copies, hard_negatives, instruction_packing, languages, lexical_search, mixture, near_copies,
+                            packing, page_text, quality, toxicity, url_rules, vectors)
 from clickframe.session import load_table
 
 URL_LIST = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
@@ -79,3 +80,20 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The sequence and offset of every document's tokens, in sequences of at most 4,096."""
     return packing.pack_documents(load_table(spark, folder, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, after every seventh vector's label has moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = load_table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return lexical_search.search_documents(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def pack_instruction_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sequences of at most 2,048 tokens."""
+    return instruction_packing.pack_examples(load_table(spark, folder, "documents")).drop("loss_tokens")

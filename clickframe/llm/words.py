@@ -46,15 +46,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) ^ (h >> np.uint64(17))
 
 
-def word_hashes(column: pa.Array, heads: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """64-bit hashes of all words, the row offsets into them and hashes of the words' first bytes, for each length."""
+def word_hashes(column: pa.Array, heads: tuple[int, ...] = (), letters: np.ndarray = _WORD,
+                fold: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """64-bit hashes of all words, the row offsets into them and hashes of the words' first bytes, for each length.
+
+    ``letters`` says for each byte whether it belongs to words; ``fold`` gives the byte that a byte counts as.
+    """
     data, offsets = text_bytes(column)
     base, end = int(offsets[0]), int(offsets[-1])
     data, offsets = data[base:end], offsets - base
+    data = data if fold is None else fold[data]
     if not len(data):
         none = np.zeros(0, np.uint64)
         return none, np.zeros(len(offsets), np.int64), [none for _ in heads]
-    inside = _WORD[data]
+    inside = letters[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = offsets[:-1][np.diff(offsets) > 0]
