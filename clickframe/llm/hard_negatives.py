@@ -88,9 +88,9 @@ def _whole(column: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
-def _in_tiles(rows: DataFrame, anchors: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], out: str) -> DataFrame:
-    """Let every anchor meet every row once, in tiles that fit a task's memory."""
-    parts, turns = (max(1, -(-table.count() // size)) for table, size in ((rows, TASK_ROWS), (anchors, TASK_ANCHORS)))
+def _in_tiles(rows: DataFrame, anchors: DataFrame, parts: int, turns: int, task: Callable[[pa.Table, pa.Table], pa.Table],
+              out: str) -> DataFrame:
+    """Let every anchor meet every row once, in tasks that take one of ``parts`` of the rows and ``turns`` of the anchors."""
     own: Callable[[int], Column] = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     all_of: Callable[[int], Column] = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     rows = rows.withColumn("part", own(parts)).withColumn("turn", all_of(turns))
@@ -119,6 +119,8 @@ def mine_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
     rows = (rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
             .groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*"))
     anchors = rows.where(is_anchor)
+    sizes = rows.agg(F.count(F.lit(1)), F.count_if(is_anchor)).first()
+    parts, turns = (max(1, -(-n // most)) for n, most in zip(sizes, (TASK_ROWS, TASK_ANCHORS), strict=True))
 
     def find_positives(candidates: pa.Table, asked: pa.Table) -> pa.Table:
         heaps: list[Heap] = [[] for _ in range(asked.num_rows)]
@@ -145,11 +147,11 @@ def mine_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
                        for positive, heap in zip(rows, windows, strict=True) for score, row in heap],
                       ["anchor_id", "positive_id", "positive_score", "negative_id", "score"])
 
-    near = _ranked(_in_tiles(rows, anchors, find_positives, "anchor_id long, positive_id long, score long"),
+    near = _ranked(_in_tiles(rows, anchors, parts, turns, find_positives, "anchor_id long, positive_id long, score long"),
                    ["anchor_id"], "positive_id", positives)
     near = near.groupBy("anchor_id").agg(F.collect_list(F.struct("positive_id", "score")).alias("near"))
     asked = anchors.join(near, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id")
-    found = _in_tiles(rows, asked, find_negatives,
+    found = _in_tiles(rows, asked, parts, turns, find_negatives,
                       "anchor_id long, positive_id long, positive_score long, negative_id long, score long")
     return _ranked(found, ["anchor_id", "positive_id"], "negative_id", negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", F.col("score").alias("negative_score"))
