@@ -68,6 +68,25 @@ def auc(df: DataFrame, keys: Sequence[str], y: str = "y", p: str = "p") -> DataF
     return auc_parts(df, keys, y, p).select(*keys, _auc_expr().alias("auc"))
 
 
+def binned_auc(df: DataFrame, keys: Sequence[str], y: str = "y", p: str = "p", side: int = 32) -> DataFrame:
+    """AUC per key from class counts in ``side`` ** 2 bins of about equally many rows: bounded work per key at any size.
+
+    Bins follow the scores, however close together these lie. A row finds its bin by the coarse edges, then the fine ones.
+    """
+    keys = list(keys)
+    shares = [i / side**2 for i in range(1, side**2)]
+    edges = df.groupBy(*keys).agg(F.percentile_approx(p, shares, 20 * side**2).alias("_edges"))
+    rows = join_on(df.select(*keys, (F.col(y) > 0.5).cast("long").alias("_y"), F.col(p).alias("_s")), F.broadcast(edges), keys)
+    coarse = F.filter("_edges", lambda e, i: ((i + 1) % side == 0) & (e <= F.col("_s")))
+    fine = F.filter(F.slice("_edges", F.col("_c") * side + 1, side), lambda e: e <= F.col("_s"))
+    rows = rows.withColumn("_c", F.size(coarse)).withColumn("_bin", F.col("_c") * side + F.size(fine))
+    bins = rows.groupBy(*keys, "_bin").agg(F.sum("_y").alias("_pc"), F.sum(1 - F.col("_y")).alias("_nc"))
+    below = F.coalesce(F.sum("_nc").over(Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (bins.withColumn("_below", below).groupBy(*keys)
+            .agg(F.sum(F.col("_pc") * (F.col("_below") + 0.5 * F.col("_nc"))).alias("_num"), F.sum("_pc").alias("P"), F.sum("_nc").alias("N"))
+            .select(*keys, _auc_expr().alias("auc")))
+
+
 def group_auc(df: DataFrame, keys: Sequence[str], group: str, y: str = "y", p: str = "p") -> DataFrame:
     """Per key: gauc (size-weighted), avg_auc (plain mean) and n_groups over two-class groups."""
     g = auc_parts(df, list(keys) + [group], y, p).withColumn("_auc", _auc_expr())

@@ -7,7 +7,7 @@ ranges are fixed by a reliable checkpoint; keep only the columns that are needed
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -24,21 +24,29 @@ def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column], wei
     Without a weight every row counts as 1, which gives its place in the group, from 1. ``order`` must tell apart the
     rows of a group that differ. Null keys form a group of their own.
     """
+    return running_totals(df, by, order, {name: F.col(weight) if weight else F.lit(1)})
+
+
+def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]) -> DataFrame:
+    """:func:`running_total` for several amounts at once; adds a column for each."""
     groups = list(by) or ["_all"]
     rows = df if by else df.withColumn("_all", F.lit(0))
-    amount = F.col(weight) if weight else F.lit(1)
     ranged = reliable_checkpoint(
         rows.repartitionByRange(*(F.col(g).asc_nulls_first() for g in groups), *order)
         .withColumn("_range", F.spark_partition_id()))
     slots = [*groups, "_range"]
     earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums, before = [f"_sum{i}" for i in range(len(amounts))], [f"_before{i}" for i in range(len(amounts))]
     # Only a range's first group can have begun in an earlier range, so at most one row per range is left.
-    begun = (ranged.groupBy(*slots).agg(F.sum(amount).alias("_sum"))
-             .withColumn("_before", F.sum("_sum").over(earlier)).where("_before != 0").select(*slots, "_before"))
+    begun = (ranged.groupBy(*slots).agg(*(F.sum(amount).alias(s) for s, amount in zip(sums, amounts.values(), strict=True)))
+             .select(*slots, *(F.sum(s).over(earlier).alias(b) for s, b in zip(sums, before, strict=True)))
+             .where(" or ".join(f"{b} != 0" for b in before)))
     within = Window.partitionBy(*slots).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = ranged.withColumn(name, F.sum(amount).over(within))
+    summed = ranged.select("*", *(F.sum(amount).over(within).alias(name) for name, amount in amounts.items()))
     out = join_on(summed, F.broadcast(begun), slots, "left")
-    return out.withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop("_before", "_range", "_all")
+    for name, b in zip(amounts, before, strict=True):
+        out = out.withColumn(name, F.col(name) + F.coalesce(b, F.lit(0)))
+    return out.drop(*before, "_range", "_all")
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "_rank") -> DataFrame:

@@ -270,11 +270,11 @@ SELECT a.sample_id,
 FROM ad_impressions a LEFT JOIN g USING (sample_id)
 """
 
-_SPLIT_CTE = """r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY sample_id) AS pos, COUNT(*) OVER () AS n FROM ad_impressions),
+SPLIT_CTE = """r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY sample_id) AS pos, COUNT(*) OVER () AS n FROM ad_impressions),
 sp AS (SELECT *, CASE WHEN pos > n - FLOOR(0.1 * n) THEN 'test' WHEN pos > n - 2 * FLOOR(0.1 * n) THEN 'valid'
                       ELSE 'train' END AS split FROM r)"""
 
-ENCODE_META_SQL = "WITH " + _SPLIT_CTE + """,
+ENCODE_META_SQL = "WITH " + SPLIT_CTE + """,
 c AS (SELECT split, userid AS token, COUNT(*) AS n FROM sp WHERE userid IS NOT NULL GROUP BY split, userid),
 v1 AS (SELECT token, ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id FROM c WHERE split = 'train'),
 v2 AS (SELECT token, (SELECT COUNT(*) FROM v1) + ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id
@@ -287,7 +287,7 @@ SELECT sp.sample_id, CAST(COALESCE(v.id, (SELECT COUNT(*) + 1 FROM v)) AS BIGINT
 FROM sp LEFT JOIN v ON v.token = sp.userid
 """
 
-VOCAB_EXTEND_SQL = "WITH " + _SPLIT_CTE + """,
+VOCAB_EXTEND_SQL = "WITH " + SPLIT_CTE + """,
 tc AS (SELECT COALESCE(cate_id, '') AS token, COUNT(*) AS n FROM sp WHERE split = 'train' GROUP BY 1),
 v AS (SELECT token, ROW_NUMBER() OVER (ORDER BY n DESC, token) AS id FROM tc WHERE token <> ''),
 nw AS (SELECT DISTINCT cate_id AS token FROM sp WHERE split <> 'train' AND cate_id IS NOT NULL AND cate_id <> ''
@@ -436,7 +436,7 @@ def _encoded_ads_sql(with_split: bool, columns: list[str]) -> str:
     joins = " ".join(f"LEFT JOIN v AS v_{c} ON v_{c}.field = '{c}' AND v_{c}.token = f.{c}" for c in AD_CATEGORICAL)
     cats = ", ".join(f"CAST(COALESCE(v_{c}.id, (SELECT oov FROM oo WHERE field = '{c}')) AS BIGINT) AS {c}"
                      for c in AD_CATEGORICAL)
-    return "WITH " + _SPLIT_CTE + f""",
+    return "WITH " + SPLIT_CTE + f""",
 f AS (SELECT sample_id, split, {fill}, COALESCE(price, 0.0) AS price, COALESCE(click_sequence, '') AS click_sequence,
              COALESCE(cate_sequence, '') AS cate_sequence, COALESCE(click, 0.0) AS click,
              COALESCE(conversion, 0.0) AS conversion FROM sp),
@@ -498,12 +498,15 @@ def encoder_roundtrip(spark: SparkSession, folder: str, dataset_id: str = "ads_v
 
 BUILD_AD_DATASET_SQL = _encoded_ads_sql(True, AD_OUTPUT)
 
+# The encoded rows as ``enc`` and the id of unknown tokens by field as ``oo``.
+ENCODED_ADS_CTE = _encoded_ads_sql(False, ["sample_id"]).rsplit("SELECT sample_id FROM enc", 1)[0]
+
 _CATALOG_ROWS = ", ".join(
     f"('{c}', {i}, '{t}', {w}, {sh})" for i, (c, t, w, sh) in enumerate(
         [(c, "categorical", 1, "NULL") for c in AD_CATEGORICAL] + [("price", "numeric", 1, "NULL"),
          ("click_sequence", "sequence", 50, "'adgroup_id'"), ("cate_sequence", "sequence", 50, "'cate_id'")]))
 
-FEATURE_CATALOG_SQL = _encoded_ads_sql(False, ["sample_id"]).rsplit("SELECT sample_id FROM enc", 1)[0] + f"""
+FEATURE_CATALOG_SQL = ENCODED_ADS_CTE + f"""
 SELECT feature, feature_type, vocab_size, oov_id, width, shared_with,
        CAST(COALESCE(SUM(CASE WHEN shared_with IS NULL THEN vocab_size ELSE 0 END)
                      OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS offset,
@@ -652,7 +655,7 @@ def embed_assemble(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("sample_id", F.array(*vecs).alias("stacked"), F.concat(*vecs).alias("flat"))
 
 
-FM_SCORE_EVALUATE_SQL = "WITH " + _SPLIT_CTE + """,
+FM_SCORE_EVALUATE_SQL = "WITH " + SPLIT_CTE + """,
 ts AS (SELECT sample_id, userid, COALESCE(click, 0.0) AS y FROM sp WHERE split = 'test'),
 fm AS (""" + SCORE_FM_SQL.replace("SELECT a.sample_id, bi.bi", "SELECT DISTINCT a.sample_id, bi.bi").strip() + """),
 t AS (SELECT ts.userid, ts.y, ROUND(fm.pred, 12) AS p FROM ts JOIN fm USING (sample_id)),

@@ -6,7 +6,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.operators import metrics as M
@@ -26,12 +26,12 @@ def metric_logloss(spark: SparkSession, folder: str) -> DataFrame:
     return M.logloss(predictions(spark, folder), KEYS).select(*KEYS, F.col("n").cast("long"), "logloss")
 
 
-_USABLE = "(SELECT * FROM model_scores WHERE y_true IS NOT NULL AND y_pred IS NOT NULL AND NOT ISNAN(y_pred))"
+USABLE = "(SELECT * FROM model_scores WHERE y_true IS NOT NULL AND y_pred IS NOT NULL AND NOT ISNAN(y_pred))"
 
 METRIC_LOGLOSS_SQL = f"""
 SELECT model_id, task, CAST(COUNT(*) AS BIGINT) AS n,
        AVG(-(y_true * LN(LEAST(GREATEST(y_pred, 1e-7), 1 - 1e-7)) + (1 - y_true) * LN(1 - LEAST(GREATEST(y_pred, 1e-7), 1 - 1e-7)))) AS logloss
-FROM {_USABLE} GROUP BY model_id, task
+FROM {USABLE} GROUP BY model_id, task
 """
 
 
@@ -46,7 +46,7 @@ c AS (SELECT *, COALESCE(SUM(nc) OVER (PARTITION BY {keys} ORDER BY s ROWS BETWE
 a AS (SELECT {keys}, SUM(pc) AS pp, SUM(nc) AS nn, SUM(pc * (below + 0.5 * nc)) AS num FROM c GROUP BY {keys})
 """
 
-METRIC_AUC_SQL = "WITH " + _AUC_PARTS.format(keys="model_id, task", src=_USABLE) + """
+METRIC_AUC_SQL = "WITH " + _AUC_PARTS.format(keys="model_id, task", src=USABLE) + """
 SELECT model_id, task, CASE WHEN pp > 0 AND nn > 0 THEN num / (pp * nn) END AS auc FROM a
 """
 
@@ -55,7 +55,7 @@ def metric_gauc(spark: SparkSession, folder: str) -> DataFrame:
     return M.group_auc(predictions(spark, folder), KEYS, "group").select(*KEYS, F.col("n_groups").cast("long"), "gauc")
 
 
-METRIC_GAUC_SQL = "WITH " + _AUC_PARTS.format(keys="model_id, task, group_index", src=_USABLE) + """
+METRIC_GAUC_SQL = "WITH " + _AUC_PARTS.format(keys="model_id, task, group_index", src=USABLE) + """
 SELECT model_id, task, CAST(COUNT(*) FILTER (WHERE pp > 0 AND nn > 0) AS BIGINT) AS n_groups,
        SUM(CASE WHEN pp > 0 AND nn > 0 THEN num / (pp * nn) * (pp + nn) END) / SUM(CASE WHEN pp > 0 AND nn > 0 THEN pp + nn END) AS gauc
 FROM a GROUP BY model_id, task
@@ -66,7 +66,7 @@ def metric_avg_auc(spark: SparkSession, folder: str) -> DataFrame:
     return M.group_auc(predictions(spark, folder), KEYS, "group").select(*KEYS, "avg_auc")
 
 
-METRIC_AVG_AUC_SQL = "WITH " + _AUC_PARTS.format(keys="model_id, task, group_index", src=_USABLE) + """
+METRIC_AVG_AUC_SQL = "WITH " + _AUC_PARTS.format(keys="model_id, task, group_index", src=USABLE) + """
 SELECT model_id, task, AVG(CASE WHEN pp > 0 AND nn > 0 THEN num / (pp * nn) END) AS avg_auc FROM a GROUP BY model_id, task
 """
 
@@ -76,7 +76,7 @@ def metric_mrr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 METRIC_MRR_SQL = f"""
-WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY model_id, task, group_index ORDER BY y_pred DESC, sample_id) AS rk FROM {_USABLE}),
+WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY model_id, task, group_index ORDER BY y_pred DESC, sample_id) AS rk FROM {USABLE}),
 g AS (SELECT model_id, task, group_index, SUM(y_true / rk) / (SUM(y_true) + 1e-12) AS m FROM r GROUP BY ALL)
 SELECT model_id, task, AVG(m) AS mrr FROM g GROUP BY model_id, task
 """
@@ -89,7 +89,7 @@ def metric_ndcg(spark: SparkSession, folder: str) -> DataFrame:
 
 METRIC_NDCG_SQL = f"""
 WITH r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY model_id, task, group_index ORDER BY y_pred DESC, sample_id) AS rp,
-                  ROW_NUMBER() OVER (PARTITION BY model_id, task, group_index ORDER BY y_true DESC, sample_id) AS ry FROM {_USABLE}),
+                  ROW_NUMBER() OVER (PARTITION BY model_id, task, group_index ORDER BY y_true DESC, sample_id) AS ry FROM {USABLE}),
 k AS (SELECT UNNEST([1, 5]) AS k),
 g AS (SELECT model_id, task, group_index, k,
              SUM(CASE WHEN rp <= k THEN (POW(2, y_true) - 1) / LOG2(rp + 1) ELSE 0 END) AS dcg,
@@ -162,18 +162,8 @@ def metric_report(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate(predictions(spark, folder), list(REPORT_COLUMNS), KEYS, "group")
 
 
-def metric_auc_binned(spark: SparkSession, folder: str, bins: int = 10000) -> DataFrame:
-    """AUC from per-bin class counts: bounded work per model and task at any size."""
-    df = predictions(spark, folder)
-    b = F.floor(F.least(F.greatest(F.col("p"), F.lit(0.0)), F.lit(1.0)) * bins).cast("long")
-    pos = (F.col("y") > 0.5).cast("long")
-    h = df.groupBy(*KEYS, b.alias("b")).agg(F.sum(pos).alias("pc"), F.sum(1 - pos).alias("nc"))
-    w = Window.partitionBy(*KEYS).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    h = h.withColumn("below", F.coalesce(F.sum("nc").over(w), F.lit(0)))
-    a = h.groupBy(*KEYS).agg(F.sum(F.col("pc") * (F.col("below") + 0.5 * F.col("nc"))).alias("num"),
-                             F.sum("pc").alias("P"), F.sum("nc").alias("N"))
-    return a.select(*KEYS, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                  F.col("num") / (F.col("P").cast("double") * F.col("N"))).alias("auc"))
+def metric_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+    return M.binned_auc(predictions(spark, folder), KEYS)
 
 
 def parameter_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +183,7 @@ def objective_value(spark: SparkSession, folder: str, emb_reg: float = 1e-5, net
 OBJECTIVE_VALUE_SQL = f"""
 WITH l AS (SELECT model_id, task,
                   AVG(-(y_true * LN(LEAST(GREATEST(y_pred, 1e-7), 1 - 1e-7)) + (1 - y_true) * LN(1 - LEAST(GREATEST(y_pred, 1e-7), 1 - 1e-7)))) AS ll
-           FROM {_USABLE} GROUP BY model_id, task),
+           FROM {USABLE} GROUP BY model_id, task),
 m AS (SELECT model_id, SUM(ll) AS loss FROM l GROUP BY model_id),
 f AS (SELECT UNNEST(factor) AS x FROM feature_params),
 pen AS (SELECT 1e-5 / 2 * (SELECT SUM(CASE WHEN x IS NULL OR ISNAN(x) THEN 0.0 ELSE CAST(x AS DOUBLE) * x END) FROM f)
