@@ -1,5 +1,7 @@
-"""Training with MLlib: logistic regression, factorization machines and a small
-MLP over one-hot categorical ids plus numeric columns, one model per label."""
+"""Training with MLlib: logistic regression, factorization machines and a small MLP, one model per label.
+
+Ids are hashed into a fixed number of features, so that neither the driver nor a model grows with the vocabulary.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import FMClassifier, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("lr", "fm", "mlp")
-
-
-def _features(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str]):
-    ohe = OneHotEncoder(inputCols=list(categorical), outputCols=[f"{c}__oh" for c in categorical],
-                        dropLast=False, handleInvalid="keep")
-    ohe_model = ohe.fit(train)
-    width = sum(int(s) + 1 for s in ohe_model.categorySizes) + len(numeric)
-    asm = VectorAssembler(inputCols=[f"{c}__oh" for c in categorical] + list(numeric), outputCol="features",
-                          handleInvalid="keep")
-    return ohe_model, asm, width
+# Features of each kind of model. Every training step costs time in proportion; large vocabularies may ask for more.
+WIDTHS = {"lr": 2**14, "fm": 2**12, "mlp": 2**10}
 
 
 def clean_numeric(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -33,12 +26,15 @@ def clean_numeric(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 
 def train(train_df: DataFrame, kind: str, label: str, categorical: Sequence[str], numeric: Sequence[str],
-          reg: float = 0.0, max_iter: int = 30, seed: int = 7) -> PipelineModel:
+          reg: float = 0.0, max_iter: int = 30, seed: int = 7, width: int | None = None) -> PipelineModel:
     """Fit one model of ``kind`` on ``label`` from training rows only."""
-    if kind not in KINDS:
+    if kind not in WIDTHS:
         raise ValueError(f"unknown model kind {kind!r}")
-    data = clean_numeric(train_df, numeric).withColumn("_label", F.col(label).cast("double"))
-    ohe_model, asm, width = _features(data, categorical, numeric)
+    width = width or WIDTHS[kind]
+    data = clean_numeric(train_df, numeric).select(*categorical, *numeric, F.col(label).cast("double").alias("_label"))
+    hasher = FeatureHasher(inputCols=[*categorical, *numeric], categoricalCols=list(categorical), numFeatures=width, outputCol="hashed")
+    # Factorization machines need the form of vectors that the assembler makes.
+    assembler = VectorAssembler(inputCols=["hashed"], outputCol="features")
     if kind == "lr":
         est = LogisticRegression(featuresCol="features", labelCol="_label", regParam=reg, maxIter=max_iter)
     elif kind == "fm":
@@ -47,10 +43,46 @@ def train(train_df: DataFrame, kind: str, label: str, categorical: Sequence[str]
     else:
         est = MultilayerPerceptronClassifier(featuresCol="features", labelCol="_label", layers=[width, 16, 2],
                                              maxIter=max_iter, seed=seed)
-    return Pipeline(stages=[ohe_model, asm, est]).fit(data)
+    return Pipeline(stages=[hasher, assembler, est]).fit(data)
 
 
 def predict_proba(model: PipelineModel, df: DataFrame, numeric: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Probability of class 1 for each row, with the ``keep`` columns."""
     out = model.transform(clean_numeric(df, numeric))
     return out.select(*keep, vector_to_array("probability")[1].alias("pred"))
+
+
+def linear_weights(model: PipelineModel, ids: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """The weights of a logistic regression as a table (feature, id, weight).
+
+    ``ids`` has the (feature, id) pairs to publish. A weight is what the model adds for a row that holds nothing else.
+    The intercept is the row 'bias'; it and the numeric features have id 0.
+    """
+    bias = float(model.stages[-1].intercept)
+    spark = ids.sparkSession
+    single = ids.select("feature", "id", *(F.when(F.col("feature") == c, F.col("id")).alias(c) for c in categorical),
+                        *(F.lit(None).cast("double").alias(c) for c in numeric))
+    for c in numeric:
+        one = {name: F.lit(1.0 if name == c else None).cast("double" if name in numeric else "long") for name in [*categorical, *numeric]}
+        single = single.unionByName(spark.range(1).select(F.lit(c).alias("feature"), "id", *(v.alias(k) for k, v in one.items())))
+    weights = model.transform(single).select("feature", "id", (vector_to_array("rawPrediction")[1] - bias).alias("weight"))
+    return weights.unionByName(spark.range(1).select(F.lit("bias").alias("feature"), "id", F.lit(bias).alias("weight")))
+
+
+def score_linear(df: DataFrame, weights: DataFrame, key: str, categorical: Sequence[str], numeric: str) -> DataFrame:
+    """Score rows from a published weights table alone: adds bias, id_term, price_term, logit and pred.
+
+    An id without a weight and a missing number add 0. Rows that share ``key`` are copies and are looked up once. Terms
+    are added in a fixed order, so that equal rows have equal predictions.
+    """
+    constants = weights.where(F.col("feature").isin("bias", numeric)).agg(
+        F.max(F.when(F.col("feature") == "bias", F.col("weight"))).alias("bias"),
+        F.max(F.when(F.col("feature") == numeric, F.col("weight"))).alias("_slope"))
+    pairs = F.explode(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("id")) for c in categorical)))
+    long = df.dropDuplicates([key]).select(key, pairs.alias("_p")).select(key, "_p.*")
+    found = long.join(weights, ["feature", "id"]).groupBy(key).agg(F.array_sort(F.collect_list(F.struct("feature", "weight"))).alias("_w"))
+    terms = found.select(key, F.aggregate("_w", F.lit(0.0), lambda total, x: total + x["weight"]).alias("id_term"))
+    number = F.coalesce(F.nanvl(numeric, F.lit(0.0)), F.lit(0.0))
+    out = (df.join(terms, key, "left").crossJoin(F.broadcast(constants)).withColumn("id_term", F.coalesce("id_term", F.lit(0.0)))
+           .withColumn("price_term", F.col("_slope") * number).withColumn("logit", F.col("bias") + F.col("id_term") + F.col("price_term")))
+    return out.withColumn("pred", 1 / (1 + F.exp(-F.col("logit")))).drop("_slope")

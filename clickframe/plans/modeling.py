@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.operators import metrics as M
-from clickframe.operators.training import predict_proba, train
+from clickframe.operators.training import linear_weights, predict_proba, score_linear, train
 from clickframe.plans.ads import build_ads
 from clickframe.session import fresh_dir, stable_dir
 
@@ -46,6 +46,18 @@ def train_model(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def train_publish_linear(spark: SparkSession, folder: str, reg: float = 0.01) -> DataFrame:
+    """Fit a linear click model on train rows, publish its weights as a table and score the test split from that table."""
+    _, parts = build_ads(spark, folder)
+    model = train(parts["train"], "lr", "click", FEATURES, NUMERIC, reg=reg)
+    ids = parts["train"].select(F.explode(F.array(*(
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("id")) for c in FEATURES))).alias("p")).select("p.*").distinct()
+    out = fresh_dir(spark, "linear_weights")
+    linear_weights(model, ids, FEATURES, NUMERIC).write.parquet(out)
+    scored = score_linear(parts["test"], spark.read.parquet(out), "sample_id", FEATURES, "price")
+    return scored.select("sample_id", "bias", "id_term", "price_term", "logit", "pred")
+
+
 GRID = {"model": ["lr", "fm"], "regularization": [0.0, 0.001], "min_freq": [1, 2]}
 ALLOWED_KEYS = {"model", "regularization", "min_freq"}
 
