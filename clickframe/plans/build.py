@@ -29,6 +29,8 @@ def build_dataset(spark: SparkSession, spec: DatasetSpec, splits: Mapping[str, D
         model = EncoderModel.load(spark, f"{out}/encoder", spec.dataset_id)
         return model, _read_splits(spark, out, splits)
     model = Encoder(spec).fit(splits["train"])
+    for name, df in splits.items():
+        model = model.grow(df) if name != "train" else model
     model.save(f"{out}/encoder")
     labelled = None
     for name, df in splits.items():

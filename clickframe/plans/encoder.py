@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from clickframe.functions.arrays import fit_post, fit_pre, or_empty
 from clickframe.functions.clean import fill_value, split_tokens
-from clickframe.operators.encode import SequenceColumn, encode_sequences, hash_bucket
+from clickframe.operators.encode import SequenceColumn, encode_categorical, encode_sequences, hash_bucket
 from clickframe.operators.scale import apply_affine, bucketize, exact_quantiles, fit_minmax, fit_standard
-from clickframe.operators.vocab import (Vocabulary, VOCAB_SCHEMA, fit_vocab, identity_vocab, longest_values,
+from clickframe.operators.vocab import (Vocabulary, VOCAB_SCHEMA, extend_vocab, fit_vocab, identity_vocab, longest_values,
                                         merge_shared_groups, token_counts)
 from clickframe.plans.spec import (CATEGORICAL, DENSE_SEQ, EMBEDDING, META, NUMERIC, SEQUENCE, DatasetSpec,
                                    Feature)
@@ -67,6 +67,11 @@ def _own_id(oov: int, missing: int) -> Callable[[Column], Column]:
     return lambda x: F.least(F.coalesce(x.cast("long"), F.lit(missing)), F.lit(oov)).cast("long")
 
 
+def _key_counts(df: DataFrame, column: str) -> DataFrame:
+    """Each key that isn't null as text, and how often it occurs."""
+    return df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("token")).agg(F.count(F.lit(1)).alias("freq"))
+
+
 @dataclass
 class EncoderModel:
     """A fitted encoder: the spec, vocabularies and scaler state."""
@@ -79,6 +84,14 @@ class EncoderModel:
     def vocab_name(self, f: Feature) -> str:
         return self.owners.get(f.name, f.name)
 
+    def grow(self, df: DataFrame) -> EncoderModel:
+        """This encoder with ids for the growing meta keys that ``df`` adds, by their count there; no other id changes."""
+        vocab = self.vocab
+        for f in self.spec.active():
+            if f.grow:
+                vocab, _ = extend_vocab(vocab, f.name, _key_counts(df, f.name), [F.col("freq").desc(), F.col("token").asc()], keep_empty=True)
+        return replace(self, vocab=vocab)
+
     def transform(self, df: DataFrame, keep=()) -> DataFrame:
         """Encode every active feature by its type; vectors pass through.
 
@@ -103,6 +116,7 @@ class EncoderModel:
         out = encode_sequences(out, self.vocab, spec.key, [
             SequenceColumn(f.name, self.vocab_name(f), f.max_len, f.padding, f.splitter) for f in seqs],
             scalars={f.name: self.vocab_name(f) for f in cats})
+        out = encode_categorical(out, self.vocab, {f.name: f.name for f in feats if f.grow})
         for f in feats:
             if f.type == NUMERIC and f.normalizer:
                 shift, div = self.scalers[f.name]
@@ -131,6 +145,8 @@ class EncoderModel:
                 info.update(vocab_size=1, oov_idx=None, width=1)
             elif f.type == EMBEDDING:
                 info.update(vocab_size=1, oov_idx=None, width=None)
+            elif f.grow:
+                info.update(vocab_size=self.vocab.oov[f.name] + 1, oov_idx=self.vocab.oov[f.name], width=1)
             else:
                 info.update(vocab_size=0, oov_idx=None, width=None)
             info["shared_with"] = self.owners[f.name] if shared else None
@@ -217,6 +233,10 @@ class Encoder:
                 ids = filled.select(F.explode(_items(filled, f)).alias(f.name)) if f.type == SEQUENCE else filled
                 iv = identity_vocab(ids, f.name)
                 vocab = Vocabulary(vocab.table.unionByName(iv.table), {**vocab.oov, **iv.oov})
+        for f in feats:
+            if f.grow:
+                keys = fit_vocab(_key_counts(train, f.name).select(F.lit(f.name).alias("field"), "token", F.col("freq").alias("n")), na_value="\0")
+                vocab = Vocabulary(vocab.table.unionByName(keys.table), {**vocab.oov, f.name: keys.oov.get(f.name, 1)})
         scalers = {f.name: tuple(x for x in exact_quantiles(filled, f.name, [i / f.buckets for i in range(1, f.buckets)])
                                  if x is not None) for f in feats if f.bucket == "quantile"}
         std_cols = [f.name for f in feats if f.type == NUMERIC and f.normalizer == "standard"]

@@ -4,6 +4,8 @@ prepare-then-encode build of the flat dataset."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,9 +228,6 @@ user_dense_feats_62, timestamp FROM impression_log"""
 
 # ---------------------------------------------------------------- flat log preparation
 
-SCALAR_OUT = ["user_id", "item_id"]
-
-
 def prepare_frame(df: DataFrame) -> tuple[DataFrame, list[str], list[str], list[str]]:
     """Label, id strings, joined id lists and cleaned dense lists, plus a time split."""
     scalars = present(df, ID_COLUMNS + [c for c in USER_SCALARS + ITEM_SCALARS])
@@ -316,6 +315,24 @@ def build_flat_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("log_id", "split", "label", *cats, *seqs, *dense_order)
 
 
+def grouped_log_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """One id array per field group of the encoded log, and dense-history statistics, as models that mix groups take them.
+
+    Columns of a group come by their number, and lists are joined end to end with their padding.
+    """
+    df = build_flat_dataset(spark, folder)
+
+    def numbered(*names: str) -> list[str]:
+        return sorted(present(df, names), key=lambda c: (re.sub(r"\d+$", "", c), int(c.rsplit("_", 1)[1])))
+
+    lists = {group: numbered(*(c for c in ID_LISTS if c.startswith(start))) for group, start in
+             (("user_seq", "user_"), ("item_seq", "item_"), ("domain_a", "domain_a"), ("domain_b", "domain_b"), ("domain_cd", ("domain_c", "domain_d")))}
+    stats = [part.cast("double") for c in ("user_dense_feats_62", "user_dense_feats_89") for part in dense_stats(c)]
+    return df.select("log_id", "split", F.array(*ID_COLUMNS).alias("ids"), F.array(*numbered(*USER_SCALARS)).alias("user_cate"),
+                     F.array(*numbered(*ITEM_SCALARS)).alias("item_cate"), *(F.concat(*c).alias(group) for group, c in lists.items()),
+                     F.array(*stats).alias("dense_stats"), "label")
+
+
 def sequence_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Delimited-string and list sequences in one token-list form, tagged by source column."""
     from clickframe.functions.clean import as_tokens
@@ -444,3 +461,20 @@ SELECT column_name, feature_type, CAST(max_len AS INTEGER), CAST(dim AS INTEGER)
 
 
 INFER_SPEC_SQL = _infer_spec_sql()
+
+
+def _dense_numbers_sql(c: str) -> str:
+    ok, value = f"LIST_FILTER({c}, lambda x: NOT ISNAN(x))", "SIGN({x}) * LN(1 + ABS(CAST({x} AS DOUBLE)))"
+    return (f"CASE WHEN LEN({ok}) > 0 THEN LIST_SUM(LIST_TRANSFORM({ok}, lambda x: {value.format(x='x')})) / LEN({ok}) ELSE 0 END, "
+            f"CASE WHEN LEN({c}) > 0 THEN {value.format(x=c + '[-1]')} ELSE 0 END, LN(1 + LEN({ok}))")
+
+
+GROUPED_LOG_INPUTS_SQL = f"""
+WITH e AS ({BUILD_FLAT_DATASET_SQL})
+SELECT log_id, split, [user_id, item_id] AS ids, [{", ".join(c for c in FLAT_SCALARS if c.startswith("user_int"))}] AS user_cate,
+       [{", ".join(c for c in FLAT_SCALARS if c.startswith("item_int"))}] AS item_cate,
+       FLATTEN([user_int_feats_15, user_int_feats_62, user_int_feats_89]) AS user_seq, item_int_feats_11 AS item_seq, domain_a_seq_38 AS domain_a,
+       domain_b_seq_67 AS domain_b, FLATTEN([domain_c_seq_27, domain_d_seq_17]) AS domain_cd,
+       [{_dense_numbers_sql("user_dense_feats_62")}, {_dense_numbers_sql("user_dense_feats_89")}] AS dense_stats, label
+FROM e
+"""

@@ -17,7 +17,8 @@ class Feature:
 
     ``fill_na`` is the text that stands for a missing value; like '' it gets no id of its own. A sequence with
     ``max_len`` 0 is as long as the longest in training. Without ``remap`` values are ids already. ``bucket`` turns a
-    categorical feature into ``buckets`` ranges of equally many training values ('quantile') or hash values ('hash').
+    categorical feature into ``buckets`` ranges of equally many training values ('quantile') or hash values ('hash'). A
+    meta key with ``grow`` gets ids that later splits extend, so that every key has one.
     """
 
     name: str
@@ -35,10 +36,13 @@ class Feature:
     fill_na: object = None
     bucket: str | None = None
     buckets: int = 10
+    grow: bool = False
 
     def __post_init__(self):
         if self.bucket not in (None, "hash", "quantile") or (self.bucket and self.type != CATEGORICAL):
             raise ValueError(f"{self.name}: bucket is 'hash' or 'quantile', for categorical features")
+        if self.grow and self.type != META:
+            raise ValueError(f"{self.name}: only meta keys grow")
         if self.type not in FEATURE_TYPES:
             raise ValueError(f"{self.name}: unknown feature type {self.type!r}")
 
