@@ -46,14 +46,28 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
                     lambda token: ~token.isin("", "/", "?"))
 
 
+def distinct_tokens(examples: DataFrame, support: float) -> list[str]:
+    """The frequent tokens, without those that always stand beside another one, as the fields of a tracking link do.
+
+    With T tokens in an average url, at most T / ``support`` tokens are frequent. Tokens are in the same urls if they are
+    as frequent and their urls' hashes have the same sum.
+    """
+    least = support * examples.count()
+    url = F.xxhash64("tokens", F.col("blocked")).cast("decimal(20,0)")
+    counts = examples.select(F.explode("tokens").alias("token"), url.alias("url")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("url").alias("urls")).where(F.col("n") >= least)
+    return sorted(row[0] for row in counts.groupBy("n", "urls").agg(F.min("token")).select("min(token)").collect())
+
+
 def mine_rules(examples: DataFrame, support: float, confidence: float) -> DataFrame:
     """Rules (``rule``: tokens, ``token``: the rarest of them) that tell blocked urls, from ``tokens`` and ``blocked``.
 
     No rule is longer than a rule that it contains and that is as sure.
     """
     verdict = F.when(F.col("blocked"), F.lit(_BLOCKED)).otherwise(F.lit(_ALLOWED))
+    own = F.array(*map(F.lit, distinct_tokens(examples, support))).cast("array<string>")
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(
-        examples.select(F.concat("tokens", F.array(verdict)).alias("items")))
+        examples.select(F.concat(F.array_intersect("tokens", own), F.array(verdict)).alias("items")))
     rules = model.associationRules.where(F.col("consequent")[0] == _BLOCKED).select(
         F.array_sort("antecedent").alias("rule"), "confidence")
     rules = rules.where(~F.exists("rule", lambda token: token == _ALLOWED))

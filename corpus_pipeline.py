@@ -6,7 +6,7 @@ return the columns of ``documents``; columns that a stage doesn't know pass thro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.llm import exact_copies, mixture, near_copies, packing, toxicity
@@ -33,18 +33,23 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near copies."""
+    """Keep the document with the smallest doc_id of each class of near copies; of repeated rows one stays."""
     kept = near_copies.link_rows(docs).where("first").select(F.col("row_key").alias("kept_key"))
     rows = docs.select(F.struct("*").alias("row"), near_copies.row_key().alias("own_key"))
-    return rows.join(kept, F.col("own_key") == F.col("kept_key"), "left_semi").select("row.*")
+    return rows.join(kept, F.col("own_key") == F.col("kept_key"), "left_semi").dropDuplicates(["own_key"]).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights; texts without words go."""
-    times = mixture.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("kept_id")).agg(
-        F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    repeated = F.explode(F.sequence(F.lit(1), F.col("times")))
-    return _matching(docs, times, "inner").select("row", repeated.alias("time")).select("row.*")
+    """Repeat or leave out documents so that the sources meet their target weights; texts without words go.
+
+    Rows are told apart by doc_id, text and source, so that null and reused ids do no harm. A repeated row is taken as
+    often as all its copies together.
+    """
+    key = F.xxhash64("doc_id", "text", "source")
+    times = mixture.mix_sources(docs.select(key.alias("doc_id"), "text", "source")).where("taken > 0").groupBy(
+        F.col("doc_id").alias("kept_key")).agg(F.sum(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("own_key")).join(times, F.col("own_key") == F.col("kept_key"))
+    return rows.dropDuplicates(["own_key"]).select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +57,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack_documents(docs)
 
 
-def _matching(docs: DataFrame, kept: DataFrame, how: str) -> DataFrame:
-    own: Column = F.col("own_id").eqNullSafe(F.col("kept_id"))
-    return docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id")).join(kept, own, how)
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact_dedup", drop_exact_copies),

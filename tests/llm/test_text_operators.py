@@ -257,3 +257,28 @@ def test_pipeline_keeps_clean_documents_once(spark, small):
             assert kept.count() == docs.select("text").distinct().count()
         docs = kept
     assert corpus_pipeline.STAGES[4][1](spark, docs, small).count() >= docs.count()
+
+
+def test_urls_with_many_common_fields_are_judged_in_seconds(spark):
+    fields = "&".join(f"f{i}=1" for i in range(40))
+    rows = [(i, f"http://h{i}.example.com/en/{i}?{fields}") for i in range(300)] + [(400 + i, f"http://a{i}.org/de/{i}") for i in range(300)]
+    rows += [(900, f"http://b.net/x?{fields}"), (901, "http://b.net/x?f1=1")]
+    pages = spark.createDataFrame(rows, "page_id long, url string").selectExpr("*", "'x' as rule", "1 as tokens")
+    found = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, {"example.com/en/": "block"}).collect()}
+    assert all((verdict == "block") == (i < 300 or i >= 900) for i, verdict in found.items())
+
+
+def test_mixing_and_near_copies_with_missing_and_repeated_ids(spark):
+    rows = [(i if i % 2 else None, f"text{i} " * 50, "b" if i % 3 else "a", "x") for i in range(60)]
+    docs = spark.createDataFrame([*rows, *rows[:6]], "doc_id long, text string, source string, size string")
+    planned = mixture.mix_sources(docs).agg(F.sum("taken")).first()[0]
+    kept = corpus_pipeline.mix_sources(spark, docs, "")
+    assert kept.columns == docs.columns and kept.agg(F.sum(F.size(F.split(F.trim("text"), " ")))).first()[0] == planned
+    assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == 60
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_whole_pipeline_packs_what_is_left(spark, small):
+    packed = corpus_pipeline.run(spark, small)
+    assert packed.count() > 100 and packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
