@@ -26,7 +26,7 @@ END_OF_TEXT = 1
 _GROUPS = 48
 _LARGE = 8
 # More text at once means fewer look-ups of the same word.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -47,6 +47,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
                      pa.array(length), pa.array(crc)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         apply, "doc_id long, piece int, start long, length long, ids_crc32 long")

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 250_000
 # Latin letters that are lower-cased one by one, then marks that no tokenizer joins with letters.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?#$%&*|()]*)")
 # How byte-level tokenizers cut a text before they merge bytes.
