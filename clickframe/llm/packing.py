@@ -47,6 +47,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
                      pa.array(length), pa.array(crc)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+        # Python workers go on to other jobs, which need the memory.
+        encoder.known.clear()
         pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(

@@ -52,7 +52,7 @@ class WordTokenizer:
 
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
-        """The process's tokenizer for this file, with the words that earlier tasks have met."""
+        """The process's tokenizer for this file, with the words that are still in ``known``."""
         if path not in cls._open:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             cls._open[path] = cls(path)
