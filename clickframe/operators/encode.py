@@ -3,8 +3,12 @@
 Categorical columns join their vocabulary on the token (adaptive execution
 broadcasts small vocabularies and splits skewed keys). Sequence columns are
 cut to ``max_len`` tokens first, then exploded once in long form
-``(key, field, pos, token)``, joined to the long vocabulary table once and
-regrouped by key, so any number of sequence features costs one join.
+``(key, field, pos, token)``, looked up in the long vocabulary table and
+regrouped by key, so any number of features costs the same few joins.
+
+Ids follow frequency. The first ids of every vocabulary therefore hold all
+frequent tokens; these few rows are broadcast, and only what they don't hold
+of a larger vocabulary is shuffled by token. No frequent token is a join key.
 """
 
 from __future__ import annotations
@@ -21,6 +25,10 @@ from clickframe.functions.clean import list_tokens, split_tokens
 from clickframe.operators.vocab import Vocabulary
 
 
+# Rows of all vocabularies together that are broadcast to look up frequent tokens.
+FREQUENT_ROWS = 200_000
+
+
 def token_of(df: DataFrame, column: str, fill: str | None = "") -> Column:
     """The raw value as a token: integers as decimal text, null as ``fill``."""
     c = F.col(column).cast("string")
@@ -75,9 +83,9 @@ def _field_is(i: int):
 
 
 def encode_sequences(df: DataFrame, vocab: Vocabulary, key: str, specs: Sequence[SequenceColumn],
-                     scalars: Mapping[str, str] | None = None) -> DataFrame:
+                     scalars: Mapping[str, str] | None = None, frequent_rows: int = FREQUENT_ROWS) -> DataFrame:
     """Encode sequence columns to fixed-length id arrays, and optionally scalar
-    categorical columns to ids, with one long-form join and one regroup.
+    categorical columns to ids, in one long form with one regroup.
 
     Sequence tokens: '' gives PAD 0, a token not in the vocabulary gives OOV.
     ``pre`` keeps the tail and left-pads with 0; ``post`` keeps the head and
@@ -102,14 +110,19 @@ def encode_sequences(df: DataFrame, vocab: Vocabulary, key: str, specs: Sequence
     oov = F.element_at(F.create_map(*[x for i, v in enumerate(vocab_of) for x in (F.lit(i), F.lit(vocab.oov[v]))]),
                        F.col("f"))
     empty_id = F.when(F.col("f") < F.lit(n_seq), F.lit(0).cast("long")).otherwise(oov.cast("long"))
-    pads = long.where(F.col("token") == "").select(key, "f", "pos", empty_id.alias("id"))
-    real = long.where(F.col("token") != "").withColumn("_v", vname)
-    vt = vocab.table.where(F.col("vocab").isin(sorted(set(vocab_of)))).select(
+    used = sorted(set(vocab_of))
+    first_ids = max(1, frequent_rows // len(used))
+    vt = vocab.table.where(F.col("vocab").isin(used)).select(
         F.col("vocab").alias("_v"), "token", F.col("id").alias("_id"))
-    real = (real.join(vt, ["_v", "token"], "left")
-            .select(key, "f", "pos", F.coalesce(F.col("_id"), oov).cast("long").alias("id")))
-    grouped = pads.unionByName(real).groupBy(key).agg(
-        F.collect_list(F.struct("f", "pos", "id")).alias("_l"))
+    large = [r[0] for r in vt.where(F.col("_id") > first_ids).select("_v").distinct().collect()]  # at most one row per vocabulary
+    found = long.withColumn("_v", vname).join(F.broadcast(vt.where(F.col("_id") <= first_ids)), ["_v", "token"], "left")
+    value = F.when(F.col("token") == "", empty_id).otherwise(F.coalesce(F.col("_id"), oov)).cast("long").alias("id")
+    encoded = found.select(key, "f", "pos", value)
+    if large:
+        rare = F.col("_id").isNull() & (F.col("token") != "") & F.col("_v").isin(large)
+        rest = found.where(rare).drop("_id").join(vt.where(F.col("_id") > first_ids), ["_v", "token"], "left")
+        encoded = found.where(~rare).select(key, "f", "pos", value).unionByName(rest.select(key, "f", "pos", value))
+    grouped = encoded.groupBy(key).agg(F.collect_list(F.struct("f", "pos", "id")).alias("_l"))
     cols = []
     for i, s in enumerate(specs):
         ids = F.transform(F.array_sort(F.filter("_l", _field_is(i))), lambda x: x["id"])

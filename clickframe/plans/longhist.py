@@ -220,28 +220,23 @@ def attend_pair_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _long(spark: SparkSession, folder: str, carry: tuple[str, ...], signatures: bool = False,
-          with_vectors: bool = True, dense_positions: bool = False):
-    """(samples with target, exploded P rows): P = the prefix with padding ids dropped.
+          with_vectors: bool = True, dense_positions: bool = False) -> DataFrame:
+    """Every sample's long history as rows (see ``explode_history``); a sample without one keeps a row with a null id.
 
     ``carry`` names the sample's columns that its items are compared with: ``t`` and ``tsig``, the target's vector and
-    signature, or ``n``, the length of P. With ``dense_positions`` positions index P itself (0..|P|-1); otherwise
-    they are prefix positions, which order P's items the same way and let the
-    padding be dropped after the explode by a plain filter.
+    signature, or ``n``, the length of the history. With ``dense_positions`` padding is dropped first and positions
+    count real items only; otherwise they are prefix positions, which order the items the same way, and padding has id 0.
     """
     vec = vectors(spark, folder)
     lookup = E.vector_lookup(vec) if with_vectors else None
     base = with_prefix(spark, folder)
-    base = (base.withColumn("P", drop_padding(F.col("_p"))) if dense_positions
-            else base.withColumn("P", F.col("_p"))).drop("_p").withColumn("n", F.size("P"))
+    base = base.withColumn("P", drop_padding(F.col("_p")) if dense_positions else F.col("_p")).drop("_p").withColumn("n", F.size("P"))
     sig = lsh_table(vec) if signatures else None
-    if with_vectors:
+    if "t" in carry:
         base = E.attach_vector(base, lookup, "item_index", "t", DIM)
     if "tsig" in carry:
         base = R.attach_signature(base, sig, "item_index", "tsig")
-    ex = R.explode_history(base, KEY, "P", lookup, DIM, sig, carry)
-    if not dense_positions:
-        ex = ex.where(F.col("id") != 0)
-    return base, ex
+    return R.explode_history(base, KEY, "P", lookup, DIM, sig, carry)
 
 
 def lsh_table(vec: DataFrame) -> DataFrame:
@@ -253,37 +248,30 @@ def lsh_signature(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retrieve_dot(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
-    base, ex = _long(spark, folder, ("t",))
-    r = R.retrieve_dot(ex, KEY, DIM, k)
-    out = base.select(KEY).join(r, KEY, "left")
-    return out.select(KEY, F.coalesce("topk_items", F.array().cast("array<bigint>")).alias("topk_items"),
-                      F.coalesce("topk_scores", F.array().cast("array<double>")).alias("topk_scores"),
-                      F.coalesce("weighted", V.zeros(DIM)).alias("weighted"))
+    """The k history items with the largest dot product with the target, and the score-weighted sum of all."""
+    return R.retrieve_dot(_long(spark, folder, ("t",)), KEY, DIM, k)
 
 
 def retrieve_hamming(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
-    base, ex = _long(spark, folder, ("tsig",), signatures=True, with_vectors=False)
-    r = R.retrieve_hamming(ex, KEY, k)
-    out = base.select(KEY).join(r, KEY, "left")
-    return out.select(KEY, F.coalesce("topk_items", F.array().cast("array<bigint>")).alias("topk_items"),
-                      F.coalesce("topk_distances", F.array().cast("array<int>")).alias("topk_distances"))
+    """The k history items whose bit signatures are nearest to the target's."""
+    return R.retrieve_hamming(_long(spark, folder, ("tsig",), signatures=True, with_vectors=False), KEY, k)
 
 
 def pool_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    base, ex = _long(spark, folder, ("tsig",), signatures=True)
-    r = R.pool_collisions(ex, KEY, DIM, 2, 4)
-    return base.select(KEY).join(r, KEY, "left").select(KEY, F.coalesce("pooled", V.zeros(DIM)).alias("pooled"))
+    """Mean over two 4-bit hashes of the summed vectors in the target's bucket."""
+    return R.pool_collisions(_long(spark, folder, ("tsig",), signatures=True), KEY, DIM, 2, 4)
 
 
 def attend_topk(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
-    base, ex = _long(spark, folder, ("t",))
-    r = R.attend_topk(ex, KEY, 4, 4, k)
-    return base.select(KEY).join(r, KEY, "left").select(KEY, F.coalesce("attended", V.zeros(DIM)).alias("attended"))
+    """Attention of four heads, each over its k best history items."""
+    r = R.attend_topk(_long(spark, folder, ("t",)).where("id != 0"), KEY, 4, 4, k)
+    return samples(spark, folder).select(KEY).join(r, KEY, "left").select(KEY, F.coalesce("attended", V.zeros(DIM)).alias("attended"))
 
 
 def retrieve_multi(spark: SparkSession, folder: str, k: int = 50, recent: int = 16) -> DataFrame:
     """Hamming searches by target, recent-mean and overall-mean signatures; results oldest first."""
-    base, ex = _long(spark, folder, ("n",), signatures=True, dense_positions=True)
+    base = E.attach_vector(samples(spark, folder).select(KEY, "item_index"), E.vector_lookup(vectors(spark, folder)), "item_index", "t", DIM)
+    ex = _long(spark, folder, ("n",), signatures=True, dense_positions=True).where("id is not null")
     is_recent = F.col("pos") >= F.col("n") - F.lit(recent)
     means = ex.groupBy(KEY).agg(
         *[F.avg(V.elem("vec", d)).alias(f"_o{d}") for d in range(DIM)],
@@ -307,14 +295,22 @@ def retrieve_multi(spark: SparkSession, folder: str, k: int = 50, recent: int =
                       F.coalesce("recency", F.array().cast("array<int>")).alias("recency"))
 
 
-def long_sequence_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Recent window, dot-retrieved items, mean-pooled and attended history in one row per sample."""
-    rec = history_recent(spark, folder)
-    dot = retrieve_dot(spark, folder).select(KEY, "topk_items")
-    mean = pool_mean(spark, folder)
-    att = attend_target(spark, folder).select(KEY, "attended")
-    return rec.join(dot, KEY).join(mean, KEY).join(att, KEY).select(KEY, "recent", "distance", "topk_items", "mean_vec",
-                                                                     "attended")
+def long_sequence_features(spark: SparkSession, folder: str, k: int = 50, recent: int = 16) -> DataFrame:
+    """Recent window, dot-retrieved items, mean-pooled and attended history in one row per sample.
+
+    All four come from one pass over the exploded history; the two pooled vectors use its last ``MAX_LEN`` slots.
+    """
+    ex = _long(spark, folder, ("t", "n")).withColumn("s", V.dot("t", "vec", DIM))
+    window = F.when((F.col("id") != 0) & (F.col("pos") >= F.col("n") - MAX_LEN), F.struct("pos", "id", "vec"))
+    rows = ex.groupBy(KEY).agg(F.first("t").alias("t"), R.scored_items(F.col("s")).alias("_l"),
+                               F.array_sort(F.collect_list(window)).alias("H"))
+    ordered = F.array_sort(F.transform("_l", lambda x: F.struct(x["pos"].alias("pos"), x["id"].alias("id"))))
+    rows = rows.withColumn("_o", ordered)
+    last, distance = recent_window(F.col("_o.id"), recent)
+    mean = F.transform(E.vec_sum(F.col("H"), DIM), lambda x: x / (F.size("H") + F.lit(1e-12)))
+    return E.attend(rows, "t", "H", DIM, E.attention_scale(DIM)).select(
+        KEY, last.alias("recent"), distance.alias("distance"), R.best(F.col("_l"), k)["id"].alias("topk_items"),
+        mean.alias("mean_vec"), "attended")
 
 
 def score_two_tower(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import pytest
 
+from clickframe.operators.encode import SequenceColumn, encode_sequences
+from clickframe.operators.vocab import fit_vocab, token_counts
 from clickframe.plans.encoder import Encoder
 from clickframe.plans.spec import CATEGORICAL, SEQUENCE, DatasetSpec, Feature
 
@@ -64,3 +66,19 @@ def test_hash_buckets(spark):
 def test_buckets_are_for_categories():
     with pytest.raises(ValueError):
         Feature("f", SEQUENCE, bucket="hash")
+
+
+def test_rare_tokens_of_a_large_vocabulary_are_found_beside_frequent_ones(spark):
+    rows = spark.createDataFrame([(i, "^".join(["often", f"t{i}", "", f"t{i % 7}"]), f"c{i % 2}") for i in range(40)],
+                                 "k long, s string, c string")
+    vocab = fit_vocab(token_counts(rows, ["c"], {"s": "^"}))
+    later = rows.union(spark.createDataFrame([(40, "often^new", "new"), (41, None, None)], rows.schema))
+
+    def encoded(frequent_rows):
+        out = encode_sequences(later, vocab, "k", [SequenceColumn("s", "s", 5)], {"c": "c"}, frequent_rows)
+        return {r["k"]: (r["s"], r["c"]) for r in out.collect()}
+    ids = {r["token"]: r["id"] for r in vocab.of("s").collect()}
+    all_frequent, split = encoded(1000), encoded(6)
+    assert split == all_frequent and len(split) == 42
+    assert split[9] == ([0, ids["often"], ids["t9"], 0, ids["t2"]], 2)
+    assert split[40] == ([0, 0, 0, ids["often"], vocab.oov["s"]], 3) and split[41] == ([0] * 5, 3)
