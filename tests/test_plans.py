@@ -49,3 +49,8 @@ def test_pushdown_and_pruning(spark, small):
     text = ads.entity_lookup_heavy_user(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(userid), EqualTo(userid,999000001)]" in text
     assert re.search(r"ReadSchema: struct<sample_id:bigint,userid:string,click_sequence:string>", text)
+
+
+def test_recent_window_reads_a_history_once(spark, small):
+    plan = longhist.history_recent(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("filter(") == 1
