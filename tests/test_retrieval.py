@@ -6,7 +6,7 @@ import pytest
 from clickframe.operators import retrieval as R
 from clickframe.plans import longhist
 
-SEARCHES = [longhist.attend_topk, longhist.retrieve_dot, longhist.long_sequence_features]
+SEARCHES = [longhist.attend_topk, longhist.retrieve_dot, longhist.long_sequence_features, longhist.retrieve_hamming, longhist.pool_collisions]
 
 
 @pytest.mark.parametrize("fn", SEARCHES, ids=[f.__name__ for f in SEARCHES])
