@@ -6,7 +6,8 @@ import pytest
 from clickframe.operators import retrieval as R
 from clickframe.plans import longhist
 
-SEARCHES = [longhist.attend_topk, longhist.retrieve_dot, longhist.long_sequence_features, longhist.retrieve_hamming, longhist.pool_collisions]
+SEARCHES = [longhist.retrieve_dot, longhist.retrieve_hamming, longhist.pool_collisions, longhist.attend_topk,
+            longhist.retrieve_multi, longhist.long_sequence_features]
 
 
 @pytest.mark.parametrize("fn", SEARCHES, ids=[f.__name__ for f in SEARCHES])
