@@ -88,17 +88,18 @@ def user_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Share of out-of-vocabulary ids by UTC day and feature of the encoded ad log, to catch a stale vocabulary."""
     model, parts = build_ads(spark, folder)
     oov = {f.name: model.vocab.oov[model.vocab_name(f)] for f in model.spec.active() if f.name != "price"}
-    days = once(ads(spark, folder)).select("sample_id", F.date_from_unix_date(
+    days = once(ads(spark, folder).select("sample_id", "event_time")).select("sample_id", F.date_from_unix_date(
         F.floor(F.unix_seconds("event_time") / 86400).cast("int")).alias("day"))
 
     def counts(name: str) -> Column:
         ids = F.filter(name, lambda x: x != 0) if name.endswith("_sequence") else F.array(name)
-        return F.struct(F.lit(name).alias("feature"), F.size(ids).alias("n"), F.size(F.filter(ids, lambda x: x == oov[name])).alias("o"))
+        return F.struct(F.size(ids).alias("n"), F.size(F.filter(ids, lambda x: x == oov[name])).alias("o")).alias(name)
 
-    each = with_split(parts).select("sample_id", F.explode(F.array(*map(counts, oov))).alias("f")).select("sample_id", "f.*")
-    # Counts are summed for each impression's copies before the day joins them.
-    each = each.groupBy("sample_id", "feature").agg(F.sum("n").alias("n"), F.sum("o").alias("o"))
-    out = each.join(days, "sample_id").groupBy("day", "feature").agg(F.sum("n").alias("n_ids"), F.sum("o").alias("n_oov"))
+    # An impression's counts stay in one row until its day is known; only sums by day are shuffled for each feature.
+    dated = with_split(parts).select("sample_id", *map(counts, oov)).join(days, "sample_id")
+    sums = dated.groupBy("day").agg(*(F.sum(f"{name}.{c}").alias(f"{name}_{c}") for name in oov for c in "no"))
+    out = sums.select("day", F.explode(F.array(*(F.struct(
+        F.lit(name).alias("feature"), F.col(f"{name}_n").alias("n_ids"), F.col(f"{name}_o").alias("n_oov")) for name in oov))).alias("f")).select("day", "f.*")
     return out.withColumn("oov_share", F.when(F.col("n_ids") > 0, F.col("n_oov") / F.col("n_ids")))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickframe.plans import ads, evaluation, longhist, rawlog, slice
+from clickframe.plans import ads, evaluation, impressions, longhist, rawlog, slice
 
 QUERIES = [slice.click_rate_slice, ads.encode_click_sequences, ads.score_fm, ads.score_lr, ads.cross_fields,
            ads.fm_score_evaluate, rawlog.clean_id_lists, rawlog.profile_dense, longhist.history_asof,
@@ -54,3 +54,8 @@ def test_pushdown_and_pruning(spark, small):
 def test_recent_window_reads_a_history_once(spark, small):
     plan = longhist.history_recent(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("filter(") == 1
+
+
+def test_drift_keeps_an_impression_in_one_row(spark, small):
+    plan = impressions.user_feature_drift(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[sample_id#\d+L, feature#", plan)
