@@ -1,19 +1,26 @@
-"""Training with MLlib: logistic regression, factorization machines and a small MLP, one model per label.
+"""Logistic regression, factorization machines and a small MLP as MLlib models, one per label.
 
-Ids are hashed into a fixed number of features, so that neither the driver nor a model grows with the vocabulary.
+Ids are hashed into a fixed number of features, so that neither the driver nor a model grows with the vocabulary. MLlib fits the
+regression. Its network would store every feature of every row, so that and the machine are fitted on the features that rows have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark import RDD
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import FMClassifier, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import FMClassificationModel, LogisticRegression, MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickframe.operators import descent
+
 # Features of each kind of model. Every training step costs time in proportion; large vocabularies may ask for more.
 WIDTHS = {"lr": 2**14, "fm": 2**12, "mlp": 2**10}
 
@@ -37,13 +44,40 @@ def train(train_df: DataFrame, kind: str, label: str, categorical: Sequence[str]
     assembler = VectorAssembler(inputCols=["hashed"], outputCol="features")
     if kind == "lr":
         est = LogisticRegression(featuresCol="features", labelCol="_label", regParam=reg, maxIter=max_iter)
-    elif kind == "fm":
-        est = FMClassifier(featuresCol="features", labelCol="_label", regParam=reg, maxIter=max_iter, factorSize=4,
-                           stepSize=0.05, seed=seed)
-    else:
-        est = MultilayerPerceptronClassifier(featuresCol="features", labelCol="_label", layers=[width, 16, 2],
-                                             maxIter=max_iter, seed=seed)
-    return Pipeline(stages=[hasher, assembler, est]).fit(data)
+        return Pipeline(stages=[hasher, assembler, est]).fit(data)
+    hashed = assembler.transform(hasher.transform(data)).select("hashed", "features", "_label")
+    # The assembler may make vectors dense; those of the hasher are sparse.
+    blocks = descent.pack_rows(hashed, "hashed", "_label")
+    try:
+        fit = _fit_factors if kind == "fm" else _fit_network
+        return PipelineModel([hasher, assembler, fit(hashed, blocks, width, reg, max_iter, seed)])
+    finally:
+        blocks.unpersist()
+
+
+def _fit_factors(hashed: DataFrame, blocks: RDD, width: int, reg: float, max_iter: int, seed: int, factors: int = 4) -> FMClassificationModel:
+    loss = descent.factor_loss(width, factors)
+    table = np.random.default_rng(seed).normal(0, 0.01, (width, factors + 1))
+    table[:, factors] = 0
+    w = descent.adam(lambda w: descent.mean_loss(blocks, loss, w), np.append(table, 0.0), max_iter, 0.05, reg)
+    table = w[:-1].reshape(width, factors + 1)
+    sc = hashed.sparkSession.sparkContext
+    parts = Vectors.dense(table[:, factors]), DenseMatrix(width, factors, table[:, :factors].ravel(order="F"))
+    model = sc._jvm.org.apache.spark.ml.classification.FMClassificationModel(f"fm_{seed}", float(w[-1]), *(_py2java(sc, p) for p in parts))
+    return FMClassificationModel(model).setFeaturesCol("features")
+
+
+def _fit_network(hashed: DataFrame, blocks: RDD, width: int, reg: float, max_iter: int, seed: int,
+                 hidden: int = 16) -> MultilayerPerceptronClassificationModel:
+    loss = descent.network_loss(width, hidden)
+    draw = np.random.default_rng(seed).uniform
+    # Weights start within the square root of 6 / (inputs + outputs) of a layer.
+    start = [draw(-1, 1, (n + 1) * m) * (6 / (n + m)) ** 0.5 for n, m in ((width, hidden), (hidden, 2))]
+    w = descent.lbfgs(lambda w: descent.mean_loss(blocks, loss, w), np.concatenate(start), max_iter)
+    # Without further steps the classifier only takes over the weights.
+    holder = MultilayerPerceptronClassifier(featuresCol="features", labelCol="_label", layers=[width, hidden, 2], maxIter=0,
+                                            initialWeights=Vectors.dense(w))
+    return holder.fit(hashed.limit(1))
 
 
 def predict_proba(model: PipelineModel, df: DataFrame, numeric: Sequence[str], keep: Sequence[str]) -> DataFrame:

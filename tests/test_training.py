@@ -4,9 +4,11 @@ import json
 import math
 import os
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from clickframe.operators import metrics
+from clickframe.operators import descent, metrics
 from clickframe.plans import ads, modeling
 
 
@@ -53,3 +55,19 @@ def test_grid_search_reports_every_combination(spark, small):
     assert all(r.valid_logloss > 0 and r.test_logloss > 0 and 0 <= (r.valid_auc or 0) <= 1 for r in rows)
     with pytest.raises(ValueError):
         modeling.expand({"depth": [1]})
+
+
+@pytest.mark.parametrize("loss, size", [(descent.factor_loss(9, 2), 28), (descent.network_loss(9, 3), 38)])
+def test_training_follows_the_slope_of_the_loss(loss, size):
+    draw = np.random.default_rng(1)
+    rows = draw.integers(0, 9, (20, 3)), draw.normal(size=(20, 3)), draw.integers(0, 2, 20).astype(float)
+    w, step = draw.normal(size=size), 1e-6 * np.eye(size)
+    slope = [(loss(w + s, *rows)[0] - loss(w - s, *rows)[0]) / 2e-6 for s in step]
+    assert loss(w, *rows)[1] == pytest.approx(slope, abs=1e-5)
+
+
+def test_training_keeps_only_the_features_that_rows_have(spark):
+    rows = [(Vectors.sparse(1024, {5: 1.0, 900: 2.5}), 1.0), (Vectors.sparse(1024, {7: 1.0}), 0.0), (Vectors.sparse(1024, {}), 0.0)]
+    blocks = descent.pack_rows(spark.createDataFrame(rows, ["features", "y"]).coalesce(1), "features", "y")
+    (at, x, y), = blocks.collect()
+    assert at.tolist() == [[5, 900], [7, 0], [0, 0]] and x.tolist() == [[1, 2.5], [1, 0], [0, 0]] and y.tolist() == [1, 0, 0]
