@@ -61,8 +61,8 @@ def mean_loss(blocks: RDD, loss: Loss, weights: np.ndarray) -> tuple[float, np.n
 
 
 def _by_feature(at: np.ndarray, parts: Iterator[np.ndarray], width: int) -> np.ndarray:
-    """Each part (rows x features of a row) summed by feature, one column for each part."""
-    flat = at.ravel().astype(np.intp)
+    """Each part (shaped like ``at``) summed by feature, one column for each part."""
+    flat = at.ravel().astype(np.intp, copy=False)
     return np.stack([np.bincount(flat, p.ravel(), width) for p in parts], axis=1)
 
 
@@ -73,13 +73,14 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 def factor_loss(width: int, factors: int) -> Loss:
     """Log loss of a factorization machine. Weights: for each feature its factors and its linear weight, then the intercept."""
     def loss(w, at, x, y):
-        table = w[:-1].reshape(width, factors + 1)
-        parts = [table[:, f][at] * x for f in range(factors + 1)]
-        sums = [p.sum(axis=1) for p in parts]
-        margin = w[-1] + sums[-1] + sum(s**2 - (p**2).sum(axis=1) for s, p in zip(sums[:-1], parts)) / 2
+        # A row has few features and there are many rows, so sums over features go along whole columns of rows.
+        at, x = at.T.astype(np.intp, order="C"), np.ascontiguousarray(x.T)
+        parts = [weights[at] * x for weights in np.ascontiguousarray(w[:-1].reshape(width, factors + 1).T)]
+        sums = [p.sum(axis=0) for p in parts]
+        margin = w[-1] + sums[-1] + sum(s**2 - np.einsum("ij,ij->j", p, p) for s, p in zip(sums[:-1], parts)) / 2
         off = _sigmoid(margin) - y
-        pull = x * off[:, None]
-        gradient = _by_feature(at, [*(pull * (s[:, None] - p) for s, p in zip(sums[:-1], parts)), pull], width)
+        pull = x * off
+        gradient = _by_feature(at, [*(pull * (s - p) for s, p in zip(sums[:-1], parts)), pull], width)
         return float((np.logaddexp(0, margin) - y * margin).sum()), np.append(gradient, off.sum())
 
     return loss

@@ -35,6 +35,12 @@ def clean_numeric(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
 def train(train_df: DataFrame, kind: str, label: str, categorical: Sequence[str], numeric: Sequence[str],
           reg: float = 0.0, max_iter: int = 30, seed: int = 7, width: int | None = None) -> PipelineModel:
     """Fit one model of ``kind`` on ``label`` from training rows only."""
+    return train_each(train_df, kind, label, categorical, numeric, [reg], max_iter, seed, width)[0]
+
+
+def train_each(train_df: DataFrame, kind: str, label: str, categorical: Sequence[str], numeric: Sequence[str],
+               regs: Sequence[float], max_iter: int = 30, seed: int = 7, width: int | None = None) -> list[PipelineModel]:
+    """:func:`train` for each regularization; networks and factorization machines share one packed copy of the rows."""
     if kind not in WIDTHS:
         raise ValueError(f"unknown model kind {kind!r}")
     width = width or WIDTHS[kind]
@@ -43,14 +49,14 @@ def train(train_df: DataFrame, kind: str, label: str, categorical: Sequence[str]
     # Factorization machines need the form of vectors that the assembler makes.
     assembler = VectorAssembler(inputCols=["hashed"], outputCol="features")
     if kind == "lr":
-        est = LogisticRegression(featuresCol="features", labelCol="_label", regParam=reg, maxIter=max_iter)
-        return Pipeline(stages=[hasher, assembler, est]).fit(data)
+        fits = [LogisticRegression(featuresCol="features", labelCol="_label", regParam=reg, maxIter=max_iter) for reg in regs]
+        return [Pipeline(stages=[hasher, assembler, est]).fit(data) for est in fits]
     hashed = assembler.transform(hasher.transform(data)).select("hashed", "features", "_label")
     # The assembler may make vectors dense; those of the hasher are sparse.
     blocks = descent.pack_rows(hashed, "hashed", "_label")
     try:
         fit = _fit_factors if kind == "fm" else _fit_network
-        return PipelineModel([hasher, assembler, fit(hashed, blocks, width, reg, max_iter, seed)])
+        return [PipelineModel([hasher, assembler, fit(hashed, blocks, width, reg, max_iter, seed)]) for reg in regs]
     finally:
         blocks.unpersist()
 

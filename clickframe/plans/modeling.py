@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.operators import metrics as M
-from clickframe.operators.training import linear_weights, predict_proba, score_linear, train
+from clickframe.operators.training import linear_weights, predict_proba, score_linear, train, train_each
 from clickframe.plans.ads import build_ads
 from clickframe.session import fresh_dir, stable_dir
 
@@ -82,14 +82,17 @@ def expand(space: dict) -> list[dict]:
 def grid_search(spark: SparkSession, folder: str, space: dict | None = None, label: str = "click") -> DataFrame:
     """Fit and evaluate every combination; datasets are encoded once per min_freq; results are appended."""
     trials = expand(space or GRID)
-    builds = {}
+    regs = sorted({float(s["regularization"]) for s in trials})
+    builds, fits = {}, {}
     rows = []
     for s in trials:
         mf = int(s["min_freq"])
         if mf not in builds:
             builds[mf] = build_ads(spark, folder, f"ads_mf{mf}", mf)[1]
         parts = builds[mf]
-        model = train(parts["train"], s["model"], label, FEATURES, NUMERIC, reg=float(s["regularization"]))
+        if (mf, s["model"]) not in fits:
+            fits[mf, s["model"]] = dict(zip(regs, train_each(parts["train"], s["model"], label, FEATURES, NUMERIC, regs)))
+        model = fits[mf, s["model"]][float(s["regularization"])]
         res = {}
         for split in ("valid", "test"):
             p = predict_proba(model, parts[split], NUMERIC, [label]).cache()

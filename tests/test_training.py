@@ -57,6 +57,13 @@ def test_grid_search_reports_every_combination(spark, small):
         modeling.expand({"depth": [1]})
 
 
+def test_grid_search_packs_rows_once_for_all_regularizations(spark, small, monkeypatch):
+    packed, pack = [], descent.pack_rows
+    monkeypatch.setattr(descent, "pack_rows", lambda *a: packed.append(a) or pack(*a))
+    rows = modeling.grid_search(spark, small, {"model": ["fm"], "regularization": [0.0, 0.1], "min_freq": [1]}).collect()
+    assert len(packed) == 1 and len({r.valid_logloss for r in rows}) == 2
+
+
 @pytest.mark.parametrize("loss, size", [(descent.factor_loss(9, 2), 28), (descent.network_loss(9, 3), 38)])
 def test_training_follows_the_slope_of_the_loss(loss, size):
     draw = np.random.default_rng(1)
